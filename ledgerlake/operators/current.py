@@ -29,4 +29,5 @@ def current_rows(df: DataFrame, listings: DataFrame, grain: list[str] | tuple[st
     tagged = keyed.select(*[col(g) for g in grain], "file_id").distinct().join(delivered, "file_id", "left")
     latest = tagged.groupBy(*[col(g) for g in grain]).agg(
         F.max(F.struct("_modified_at", "file_id")).getField("file_id").alias("file_id"))
-    return distinct_rows.join(latest, [*grain, "file_id"], "left_semi")
+    kept = distinct_rows.join(latest, [*grain, "file_id"], "left_semi")
+    return kept.select(*[col(c) for c in df.columns])

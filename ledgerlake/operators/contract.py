@@ -21,11 +21,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import coerce_timestamp, truncate_to_millis
-from ledgerlake.functions.flags import coerce_flag
+from ledgerlake.functions.flags import coerce_flag, flag_token, is_unknown_flag
 from ledgerlake.functions.numbers import (
     NUMBER_PATTERN, INTEGER_PATTERN, fits_bigint, is_finite, is_whole, parse_integer, parse_number,
 )
@@ -124,6 +124,8 @@ class Resolution:
     """int-kind column -> ``bigint`` or ``double``."""
     inferred: dict[str, str]
     """unlisted text column -> inferred type name."""
+    unknown_flags: tuple[tuple[str, str, int], ...] = ()
+    """(column, token, occurrences) for the first unknown flag tokens of each boolean-kind column."""
 
     @property
     def kept_double(self) -> list[str]:
@@ -170,23 +172,39 @@ def long_cells(df: DataFrame, entries: list[tuple[str, Column]], label: str = "c
     return df.select(F.inline(items))
 
 
-def resolve(df: DataFrame, contract: Contract) -> Resolution:
-    """Run the one aggregate that settles int widths and the inferred types of unlisted columns."""
+def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resolution:
+    """Run the one job that settles int widths and the inferred types of unlisted columns.
+
+    With ``flag_tokens > 0`` the same job also finds, per boolean-kind column, the smallest
+    ``flag_tokens`` unknown flag spellings and their counts (in :attr:`Resolution.unknown_flags`). Flags read
+    the raw text here; a column that is also int-kind is judged after its int pass, by the caller.
+    """
     present = set(df.columns)
     listed = contract.listed
     int_cols = [c for c in contract.of_kind("int") if c in present]
     unlisted = [c for c, t in df.dtypes if t == "string" and c not in listed]
-    if not int_cols and not unlisted:
+    flag_cols = [c for c in contract.of_kind("boolean") if c in present and "int" not in contract.kinds_of(c)] \
+        if flag_tokens else []
+    if not int_cols and not unlisted and not flag_cols:
         return Resolution({}, {})
     entries = [(f"i:{c}", _stage_text(c, contract.kinds_of(c), "int")) for c in int_cols]
     entries += [(f"u:{c}", col(c)) for c in unlisted]
+    entries += [(f"b:{c}", col(c)) for c in flag_cols]
     cells = long_cells(df, entries)
+    is_flag = F.col("column_name").startswith("b:")
+    token = F.when(is_flag & is_unknown_flag("value"), flag_token("value"))
     all_int, all_num, all_bool = inferred_type_tests("value")
-    rows = cells.groupBy("column_name").agg(
+    per_token = cells.where(~is_flag | token.isNotNull()).groupBy("column_name", token.alias("token")).agg(
         F.count_if(~fits_bigint("value")).alias("misfits"),
         all_int.alias("all_int"), all_num.alias("all_num"), all_bool.alias("all_bool"),
-    ).collect()
-    found = {r["column_name"]: r for r in rows}
+        F.count(F.lit(1)).alias("occurrences"),
+    )
+    # Keep every type-test row, and for flag columns only the first ``flag_tokens`` tokens (a top-k window
+    # that Spark limits per task before its shuffle), so the collected result stays small.
+    w = Window.partitionBy("column_name").orderBy("token")
+    rows = per_token.withColumn("n", F.row_number().over(w)).where(
+        F.col("token").isNull() | (F.col("n") <= max(flag_tokens, 1))).collect()
+    found = {r["column_name"]: r for r in rows if r["token"] is None}
     int_types = {}
     for c in int_cols:
         r = found.get(f"i:{c}")
@@ -198,10 +216,11 @@ def resolve(df: DataFrame, contract: Contract) -> Resolution:
             inferred[c] = "bigint"
         else:
             inferred[c] = "double" if r["all_num"] else "boolean" if r["all_bool"] else "string"
+    unknown = sorted((r["column_name"][2:], r["token"], r["occurrences"]) for r in rows if r["token"] is not None)
     for c in (c for c, t in int_types.items() if t == "double"):
         log.warning("%s: column %r holds values that are not whole 64-bit integers; kept as double",
                     contract.dataset, c)
-    return Resolution(int_types, inferred)
+    return Resolution(int_types, inferred, tuple(unknown))
 
 
 def contract_columns(df: DataFrame, contract: Contract, resolution: Resolution) -> list[Column]:

@@ -72,12 +72,17 @@ def _chosen_files(listings: DataFrame, todo: DataFrame, sheet_rows: DataFrame) -
 
 def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, manifest: DataFrame,
             todo: DataFrame, landing: Landing) -> DataFrame:
-    """Convert the found sheets of the ``todo`` deliveries; returns the stored conversion report."""
+    """Convert the found sheets of the ``todo`` deliveries; returns the stored conversion report.
+
+    Sheet status and the per-sheet header table (one row per sheet) are stored first; every later step reads
+    them, so each per-dataset write is a scan of the cells joined to that small table, with no shuffle.
+    """
+    run = landing.warehouse
     chosen = _chosen_files(listings, todo, sheet_rows).select("file_id")
-    status = select_sheets(listings.join(chosen, "file_id", "left_semi"), manifest)
-    missing = status.where(F.col("status") == "missing")
-    missing_path = write_parquet(missing, f"{landing.warehouse}/reports/missing_sheets")
-    for r in spark.read.parquet(missing_path).limit(20).collect():
+    status_path = write_parquet(select_sheets(listings.join(chosen, "file_id", "left_semi"), manifest),
+                                f"{run}/reports/sheet_status")
+    status = spark.read.parquet(status_path)
+    for r in status.where(F.col("status") == "missing").limit(20).collect():
         log.warning("file %s lacks listed sheet %r (dataset %s); skipped", r["file_id"], r["sheet"], r["dataset"])
     found = status.where(F.col("status") == "found").select("file_id", "sheet", "dataset")
     rows = sheet_rows.join(found, ["file_id", "sheet"], "left_semi")
@@ -90,34 +95,44 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
             f"{c['raw_headers'][1]!r} (positions {c['positions'][0]} and {c['positions'][1]}) both become "
             f"column {c['column_name']!r}")
 
-    heads = display_headers(rows).join(found, ["file_id", "sheet"])
-    # Column names per dataset and sheet come from header rows only (one per sheet), in first-seen order.
-    names = (heads.select("dataset", "sheet", F.inline("headers"))
-             .select("dataset", "sheet", "pos", normalize_header("header").alias("column_name"))
-             .groupBy("dataset", "sheet", "column_name").agg(F.min("pos").alias("pos")).collect())
-    layout: dict[tuple[str, str], list[tuple[int, str]]] = {}
-    for r in names:
-        layout.setdefault((r["dataset"], r["sheet"]), []).append((r["pos"], r["column_name"]))
-    by_name = heads.select("file_id", "sheet", "dataset", "last_row", F.map_from_entries(F.transform(
-        "headers", lambda h: F.struct(normalize_header(h["header"]), (h["pos"] + 1).cast("int")))).alias("where"))
-    data = sheet_rows.where(F.col("row_number") > 1).join(by_name, ["file_id", "sheet"]).where(
+    heads = display_headers(rows).join(found, ["file_id", "sheet"]).select(
+        "file_id", "sheet", "dataset", "last_row", "headers",
+        F.map_from_entries(F.transform("headers", lambda h: F.struct(
+            normalize_header(h["header"]), (h["pos"] + 1).cast("int")))).alias("where"),
+        F.size("headers").cast("bigint").alias("columns"))
+    heads_path = write_parquet(heads, f"{run}/staging/sheet_headers")
+    heads = spark.read.parquet(heads_path)
+
+    # Column names per dataset and sheet, in first-seen order; header metadata only, one row per sheet.
+    layout: dict[tuple[str, str], dict[str, int]] = {}
+    for r in heads.select("dataset", "sheet", "headers").collect():
+        names = layout.setdefault((r["dataset"], r["sheet"]), {})
+        for h in r["headers"]:
+            name = _normalized(h["header"])
+            names[name] = min(names.get(name, h["pos"]), h["pos"])
+
+    data = sheet_rows.where(F.col("row_number") > 1).join(
+        heads.select("file_id", "sheet", "dataset", "last_row", "where"), ["file_id", "sheet"]).where(
         F.col("row_number") <= F.col("last_row"))
-
-    for (ds, sheet), cols in sorted(layout.items()):
-        columns = [c for _, c in sorted(cols)]
+    for (ds, sheet), names in sorted(layout.items()):
+        columns = [c for c, _ in sorted(names.items(), key=lambda kv: kv[1])]
         part = data.where((F.col("dataset") == ds) & (F.col("sheet") == sheet)).select(
             *[F.try_element_at("cells", F.element_at("where", F.lit(c))).alias(c) for c in columns], "file_id")
         write_csv(part, landing.bronze(ds, sheet), partition_by=["file_id"], dynamic=True)
 
-    header_width = rows.where(F.col("row_number") == 1).select("file_id", "sheet", F.size("cells").alias("columns"))
-    counts = data.groupBy("file_id", "sheet", "dataset").agg(F.count(F.lit(1)).alias("data_rows"))
-    report = (found.join(counts, ["file_id", "sheet", "dataset"], "left").join(header_width, ["file_id", "sheet"])
-              .select("file_id", "sheet", "dataset", F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
-                      F.col("columns").cast("bigint").alias("columns")))
+    counts = data.groupBy("file_id", "sheet").agg(F.count(F.lit(1)).alias("data_rows"))
+    report = heads.join(counts, ["file_id", "sheet"], "left").select(
+        "file_id", "sheet", "dataset", F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+        "columns")
     write_parquet(report, landing.report)
     return spark.read.parquet(landing.report)
 
 
+def _normalized(header: str) -> str:
+    from ledgerlake.functions.text import normalize_header_name
+    return normalize_header_name(header)
+
+
 def run_landing(spark: SparkSession, source_dir: str, landing: Landing) -> tuple[DataFrame, DataFrame]:
     """One landing run: returns (pending deliveries, conversion report), both stored before the ledger update."""
     listings = read_table(spark, source_dir, "landing_files")

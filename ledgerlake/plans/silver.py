@@ -33,15 +33,26 @@ class SilverBuild:
     resolution: Resolution
 
     def flag_report(self) -> DataFrame:
-        """Unknown flag tokens per boolean-kind column, as the flag pass sees them."""
-        staged = flag_stage(self.text, self.contract, self.resolution)
-        return unexpected_flag_tokens(staged, list(staged.columns))
+        """Unknown flag tokens per boolean-kind column, as the flag pass sees them (first ten per column).
+
+        Plain flag columns were already counted while resolving types; a column that is also int-kind is
+        counted here on the text its int pass produced.
+        """
+        spark = self.text.sparkSession
+        found = spark.createDataFrame(list(self.resolution.unknown_flags),
+                                      "column_name string, token string, occurrences bigint")
+        chained = [c for c in self.contract.of_kind("boolean")
+                   if c in self.text.columns and "int" in self.contract.kinds_of(c)]
+        if not chained:
+            return found
+        staged = flag_stage(self.text, self.contract, self.resolution).select(*chained)
+        return found.unionByName(unexpected_flag_tokens(staged, chained))
 
 
 def build_silver(bronze: DataFrame, contract: Contract) -> SilverBuild:
     """CSV missing tokens to null, the contract applied, timestamps truncated to milliseconds."""
     text = csv_scan(bronze)
-    resolution = resolve(text, contract)
+    resolution = resolve(text, contract, flag_tokens=10)
     table = truncate_timestamps(apply_contract(text, contract, resolution))
     return SilverBuild(contract.dataset, table, text, contract, resolution)
 
@@ -75,11 +86,10 @@ def write_silver(build: SilverBuild, warehouse: str) -> str:
     write_parquet(build.table, path)
     report_path = f"{warehouse}/reports/unknown_flag_tokens/{build.dataset}"
     if build.contract.of_kind("boolean"):
-        report = build.flag_report()
-        write_parquet(report, report_path)
-        for r in build.table.sparkSession.read.parquet(report_path).groupBy("column_name").count().collect():
-            log.warning("%s: column %r holds %d unknown flag token(s); see %s",
-                        build.dataset, r["column_name"], r["count"], report_path)
+        write_parquet(build.flag_report(), report_path)
+        columns = sorted({c for c, _, _ in build.resolution.unknown_flags})
+        if columns:
+            log.warning("%s: unknown flag tokens in %s; see %s", build.dataset, ", ".join(columns), report_path)
     return path
 
 

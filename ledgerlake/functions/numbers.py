@@ -21,9 +21,11 @@ EXACT = "decimal(38,18)"
 
 
 def number_text(c: str | Column) -> Column:
-    """The stripped text when it is a plain number, else null."""
-    s = strip(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s)
+    """The stripped text when it is a plain number, else the empty string (null stays null).
+
+    One pattern match both tests and extracts, so the cleaned text is computed once per cell.
+    """
+    return F.regexp_extract(strip(c), NUMBER_PATTERN, 0)
 
 
 def parse_number(c: str | Column) -> Column:
@@ -42,9 +44,9 @@ def is_whole(d: Column) -> Column:
 
 def fits_bigint(c: str | Column) -> Column:
     """For a value that parses: is it a whole number inside the 64-bit range? (null when it does not parse)."""
-    t = number_text(c)
-    exact = t.try_cast(EXACT)
-    return F.when(t.isNotNull(), F.coalesce(exact.try_cast("bigint") == exact, F.lit(False)))
+    exact = number_text(c).try_cast(EXACT)
+    finite = F.when(exact.isNotNull(), exact.try_cast("bigint") == exact)
+    return F.when(parse_number(c).isNotNull(), F.coalesce(finite, F.lit(False)))
 
 
 def parse_integer(c: str | Column) -> Column:

@@ -16,7 +16,7 @@ from ledgerlake.operators.contract import csv_scan
 from ledgerlake.pensions import gold
 from ledgerlake.pensions.datasets import FINANCE_GRAIN, dataset, load_contracts
 from ledgerlake.plans.silver import silver, silver_build, write_silver
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import run_concurrently, warehouse_root
 from ledgerlake.sources.files import read_partitioned, row_count, write_parquet, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -185,9 +185,10 @@ def tier_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_finance_gold(spark: SparkSession, finance: DataFrame, warehouse: str) -> DataFrame:
     """Firm dimension and the four finance-panel facts from a silver finance table; returns grain violations."""
-    write_parquet(gold.dim_actuarial_firm(finance), f"{warehouse}/gold/dim_actuarial_firm")
-    for name in gold.FINANCE_FULL_FACTS:
-        write_partitioned(gold.FACTS[name].project(finance), f"{warehouse}/gold/{name}", "year")
+    writes = [lambda: write_parquet(gold.dim_actuarial_firm(finance), f"{warehouse}/gold/dim_actuarial_firm")]
+    writes += [lambda name=name: write_partitioned(gold.FACTS[name].project(finance), f"{warehouse}/gold/{name}", "year")
+               for name in gold.FINANCE_FULL_FACTS]
+    run_concurrently(writes, max_workers=5)
     violations = grain_violations(finance, list(FINANCE_GRAIN))
     for r in violations.agg(F.count(F.lit(1)).alias("groups"), F.sum("count").alias("rows")).collect():
         if r["groups"]:

@@ -19,7 +19,7 @@ from ledgerlake.pensions.datasets import DATASETS, load_contracts, read_table
 from ledgerlake.plans.landing import Landing, converted_bronze, run_landing
 from ledgerlake.plans.quality import run_profile
 from ledgerlake.plans.silver import build_silver, write_silver
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import run_concurrently, warehouse_root
 
 
 def combined_bronze(spark: SparkSession, source_dir: str, landing: Landing) -> dict[str, DataFrame]:
@@ -56,8 +56,10 @@ def run_refresh(spark: SparkSession, source_dir: str, warehouse: str) -> DataFra
     run_profile(spark, tables, warehouse)
 
     contracts = load_contracts(spark, source_dir)
-    for name in DATASETS:
-        write_silver(build_silver(bronze[name], contracts.get(name, Contract(name))), warehouse)
+    run_concurrently([
+        lambda name=name: write_silver(build_silver(bronze[name], contracts.get(name, Contract(name))), warehouse)
+        for name in DATASETS
+    ])
     return union_all([
         spark.read.parquet(f"{warehouse}/silver/{name}").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("dataset"), "rows")

@@ -14,7 +14,7 @@ from ledgerlake.pensions import analytics as A
 from ledgerlake.pensions.datasets import DATASETS, FINANCE_FULL_SUMMARY, load_contracts, read_table, summary
 from ledgerlake.pensions.gold import CONTRIBUTION_NAMES, dim_contributions
 from ledgerlake.plans.silver import silver, silver_build, write_silver
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import stage, warehouse_root
 
 
 def listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def current(spark: SparkSession, source_dir: str, name: str, columns: list[str]
     ``columns`` (plus the grain and ``file_id``) are returned.
     """
     ds = DATASETS[name]
-    rows = current_rows(silver(spark, source_dir, name), listings(spark, source_dir), ds.grain)
+    typed = stage(silver(spark, source_dir, name), name)
+    rows = current_rows(typed, listings(spark, source_dir), ds.grain)
     if columns is None:
         return rows
     return rows.select(*dict.fromkeys([*ds.grain, *columns, "file_id"]))
@@ -37,8 +38,8 @@ def current(spark: SparkSession, source_dir: str, name: str, columns: list[str]
 
 def latest_delivery_per_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert view of the finance panel, written in full; returns its headline columns."""
-    build = silver_build(spark, source_dir, "finance_full")
-    table = current_rows(build.table, listings(spark, source_dir), DATASETS["finance_full"].grain)
+    typed = stage(silver(spark, source_dir, "finance_full"), "finance_full")
+    table = current_rows(typed, listings(spark, source_dir), DATASETS["finance_full"].grain)
     path = f"{warehouse_root(spark)}/current/finance_full"
     table.write.mode("overwrite").parquet(path)
     return summary(spark.read.parquet(path), FINANCE_FULL_SUMMARY)

@@ -16,7 +16,7 @@ from ledgerlake.operators.profiling import union_all
 from ledgerlake.pensions.datasets import (
     BENEFIT_GENERAL_SUMMARY, DATASETS, FINANCE_FULL_SUMMARY, dataset, load_contracts, summary,
 )
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import run_concurrently, warehouse_root
 from ledgerlake.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
@@ -141,10 +141,13 @@ def run_silver(spark: SparkSession, source_dir: str, warehouse: str, name: str |
     """
     names = [dataset(name).name] if name is not None else list(DATASETS)
     contracts = load_contracts(spark, source_dir)
+
+    def build_and_write(n: str):
+        return write_silver(silver_build(spark, source_dir, n, contracts=contracts), warehouse)
+
+    paths = run_concurrently([lambda n=n: build_and_write(n) for n in names])
     reports = []
-    for n in names:
-        build = silver_build(spark, source_dir, n, contracts=contracts)
-        path = write_silver(build, warehouse)
+    for n, path in zip(names, paths):
         written = spark.read.parquet(path)
         reports.append(written.agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(n).alias("dataset"), "rows", F.lit(len(written.columns)).cast("bigint").alias("columns")))

@@ -43,3 +43,45 @@ def warehouse_root(spark: SparkSession) -> str:
 def table_path(source_dir: str, table: str) -> str:
     """Location of a delivered table (one Parquet file or folder per table) under ``source_dir``."""
     return f"{source_dir.rstrip('/')}/{table}.parquet"
+
+
+def spread(df):
+    """Give per-cell parsing at least one partition per core.
+
+    A large table already arrives in many splits (one or more per Parquet row group) and is returned as is.
+    A small delivery held in a few row groups would keep most cores idle during CPU-heavy cleaning, so it
+    is redistributed round-robin first; that shuffle moves only the small input.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def stage(df, name: str = "table"):
+    """Write ``df`` once as Parquet to a fresh folder under the shared checkpoint folder and read it back.
+
+    Used where one expensive intermediate (such as a freshly typed silver table) is read by several later
+    steps: it is computed once, later scans prune columns, and the lineage is cut, so a lost executor
+    costs a re-read of the staged files rather than a recomputation from the raw text.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/ledgerlake/staging-{uuid.uuid4().hex}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def run_concurrently(tasks, max_workers: int = 4):
+    """Run independent Spark jobs from driver threads so their tasks share the cluster; results in order.
+
+    Each task is a zero-argument callable that launches its own Spark action(s). Small tables leave most
+    executors idle when built one after another; submitted together, their stages interleave.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -24,8 +24,9 @@ PROFILE_SCHEMA = (
 def column_stats(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: table_name, column_name, rows, columns, inferred_type, nulls.
 
-    One pass: the table is read once in long form (column, value) and aggregated per column, with the
-    row count taken from a second aggregate of the same scan so an empty table still reports its columns.
+    One pass: the table is read in long form (column, value) and aggregated per column; every row gives
+    each column one cell, so a column's cell count is the table's row count. A table without rows still
+    reports every column (with zero rows).
     """
     cols = df.columns
     if not cols:
@@ -33,13 +34,13 @@ def column_stats(df: DataFrame, table_name: str) -> DataFrame:
     cells = long_cells(df, [(c, col(c)) for c in cols])
     a, n, b = inferred_type_tests("value")
     per_column = cells.groupBy("column_name").agg(
-        F.count_if(F.col("value").isNull()).alias("nulls"), a.alias("a"), n.alias("n"), b.alias("b"))
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"),
+        a.alias("a"), n.alias("n"), b.alias("b"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    return names.crossJoin(rows).join(per_column, "column_name", "left").select(
+    return names.join(per_column, "column_name", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
-        "rows",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
         F.lit(len(cols)).cast("bigint").alias("columns"),
         inferred_type(F.col("a"), F.col("n"), F.col("b")).alias("inferred_type"),
         F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),

@@ -7,14 +7,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.features import plan_type_normalized, vesting_category
-from ledgerlake.functions.text import col
+from ledgerlake.functions.features import (
+    max_employee_contribution_pct, plan_type_normalized, risk_score, vesting_category,
+)
 from ledgerlake.operators.dedupe import dedupe_by_key, distinct_values, head_rows
 from ledgerlake.operators.diagnostics import grain_violations
 from ledgerlake.operators.profiling import union_all
 from ledgerlake.operators.contract import csv_scan
 from ledgerlake.pensions import gold
-from ledgerlake.pensions.datasets import FINANCE_GRAIN, dataset, load_contracts
+from ledgerlake.pensions.datasets import BENEFIT_GENERAL_SUMMARY, FINANCE_GRAIN, dataset, summary
 from ledgerlake.plans.silver import silver, silver_build, write_silver
 from ledgerlake.session import run_concurrently, warehouse_root
 from ledgerlake.sources.files import read_partitioned, row_count, write_parquet, write_partitioned
@@ -120,7 +121,6 @@ def dim_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _benefit_summary(df: DataFrame) -> DataFrame:
-    from ledgerlake.pensions.datasets import BENEFIT_GENERAL_SUMMARY, summary
     return summary(df, BENEFIT_GENERAL_SUMMARY, BENEFIT_SUMMARY_WITH_FEATURES)
 
 
@@ -157,7 +157,6 @@ def legacy_plan_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_employee_rate_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each benefit row's largest employee contribution rate."""
-    from ledgerlake.functions.features import max_employee_contribution_pct
     rows = _benefit_rows(spark, source_dir, gold.EMPLOYEE_RATES)
     rates = [r for r in gold.EMPLOYEE_RATES if r in rows.columns]
     return rows.select("equable_class_id",
@@ -172,7 +171,6 @@ def vesting_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def risk_score_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each benefit row's risk score from its three risk-sharing flags."""
-    from ledgerlake.functions.features import risk_score
     rows = _benefit_rows(spark, source_dir, gold.RISK_FLAGS)
     return rows.select("equable_class_id", risk_score(gold.RISK_FLAGS).alias("risk_score"))
 

@@ -19,14 +19,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import normalize_header
-from ledgerlake.pensions.datasets import BRONZE_TABLES, DATASETS, read_table
+from ledgerlake.functions.text import normalize_header, normalize_header_name
+from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
 from ledgerlake.session import warehouse_root
 from ledgerlake.sources.files import read_csv, write_csv, write_parquet
 from ledgerlake.sources.ledger import (
     DELIVERY_KEY, append_to_ledger, ingested_keys, pending_deliveries, read_ledger,
 )
-from ledgerlake.sources.workbooks import display_headers, header_cells, header_collisions, select_sheets
+from ledgerlake.sources.workbooks import (
+    display_headers, header_cells, header_collisions, scan_sheets, select_sheets,
+)
 
 log = logging.getLogger(__name__)
 
@@ -129,7 +131,6 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
 
 
 def _normalized(header: str) -> str:
-    from ledgerlake.functions.text import normalize_header_name
     return normalize_header_name(header)
 
 
@@ -174,7 +175,6 @@ def sheet_status(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sheet_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     """Decoded sheets read as tables, first row as header: one row per data cell."""
-    from ledgerlake.sources.workbooks import scan_sheets
     return scan_sheets(read_table(spark, source_dir, "sheet_rows"))
 
 

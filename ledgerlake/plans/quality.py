@@ -14,13 +14,13 @@ from ledgerlake.operators.profiling import (
     union_all,
 )
 from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import spread, warehouse_root
 from ledgerlake.sources.files import write_parquet
 
 
 def as_read(df: DataFrame) -> DataFrame:
     """A bronze table as its CSV reads: without ``file_id``, missing tokens null."""
-    return csv_scan(df.drop("file_id"))
+    return csv_scan(spread(df.drop("file_id")))
 
 
 def bronze_as_read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -44,7 +44,7 @@ def finance_null_pct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def finance_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Surplus copies of whole rows in the finance panel (delivered text, ``file_id`` left out)."""
-    return duplicate_row_count(read_table(spark, source_dir, "finance_full_raw").drop("file_id"))
+    return duplicate_row_count(spread(read_table(spark, source_dir, "finance_full_raw").drop("file_id")))
 
 
 def empty_columns(spark: SparkSession, source_dir: str) -> DataFrame:

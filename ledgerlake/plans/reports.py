@@ -13,7 +13,7 @@ from ledgerlake.operators.current import current_rows
 from ledgerlake.pensions import analytics as A
 from ledgerlake.pensions.datasets import DATASETS, FINANCE_FULL_SUMMARY, load_contracts, read_table, summary
 from ledgerlake.pensions.gold import CONTRIBUTION_NAMES, dim_contributions
-from ledgerlake.plans.silver import silver, silver_build, write_silver
+from ledgerlake.plans.silver import silver
 from ledgerlake.session import stage, warehouse_root
 
 
@@ -147,7 +147,3 @@ def fund_return_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.fund_return_summary(current(spark, source_dir, "finance_investments",
                                          ["investment_fund", "returns_1year", "returns_10year"]))
 
-
-def write_current_silver(spark: SparkSession, source_dir: str, warehouse: str, name: str) -> str:
-    """Write a dataset's silver table and return its path (used by jobs that read it several times)."""
-    return write_silver(silver_build(spark, source_dir, name), warehouse)

@@ -15,7 +15,6 @@ A re-listed delivery, or one replayed after a failure, therefore adds nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
 from ledgerlake.plans.landing import REPORT_SCHEMA, Landing, convert

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from ledgerlake.operators.contract import Contract, apply_contract, csv_scan, int_resolution_report, resolve
 from ledgerlake.operators.current import current_rows
 from ledgerlake.operators.dedupe import dedupe_by_key, head_rows

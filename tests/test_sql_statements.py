@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerlake.plans import cleaning, gold, landing, quality, reports
+from ledgerlake.plans import gold, landing, quality, reports
 from ledgerlake.plans.sql import statement
 
 TABLES = ["finance_full_raw", "finance_contributions_raw", "finance_investments_raw", "finance_allocations_raw",

@@ -298,3 +298,21 @@ def fund_return_summary(current_investments: DataFrame) -> DataFrame:
     return agg.select("investment_fund", "year", "rows", "plans",
                       F.when(F.col("n1") > 0, F.col("s1") / F.col("n1")).alias("mean_1year"),
                       F.when(F.col("n10") > 0, F.col("s10") / F.col("n10")).alias("mean_10year"))
+
+
+def funded_ratio_yoy_change(current_finance: DataFrame) -> DataFrame:
+    """Per plan and year with a funded ratio: the ratio, the previous reported year's ratio and the change.
+
+    The ratio is summed assets over summed liabilities across the year's lines reporting both (null when
+    liabilities sum to 0, and such years are skipped). The window runs over one row per plan and year.
+    """
+    both = _both_finite("ava", "aal")
+    per_year = current_finance.groupBy("equableid", "year").agg(
+        F.sum(F.when(both, F.col("ava"))).alias("ava"), F.sum(F.when(both, F.col("aal"))).alias("aal"))
+    ratios = per_year.select("equableid", "year",
+                             F.when(F.col("aal") != 0, F.col("ava") / F.col("aal")).alias("funded_ratio")) \
+        .where(F.col("funded_ratio").isNotNull())
+    w = Window.partitionBy("equableid").orderBy("year")
+    prev = ratios.select("equableid", "year", "funded_ratio", F.lag("year").over(w).alias("prev_year"),
+                         F.lag("funded_ratio").over(w).alias("prev_funded_ratio"))
+    return prev.withColumn("change", F.col("funded_ratio") - F.col("prev_funded_ratio"))

@@ -32,11 +32,14 @@ def combined_bronze(spark: SparkSession, source_dir: str, landing: Landing) -> d
     sheets: dict[str, list[str]] = {}
     for r in manifest:
         sheets.setdefault(r["dataset"], []).append(r["sheet"])
+    pairs = [(name, sheet) for name in DATASETS for sheet in sorted(sheets.get(name, []))]
+    converted = dict(zip(pairs, run_concurrently(
+        [lambda n=n, s=s: converted_bronze(spark, landing, n, s) for n, s in pairs], max_workers=8)))
     out = {}
     for name, ds in DATASETS.items():
         parts = [ds.read_bronze(spark, source_dir)]
         for sheet in sorted(sheets.get(name, [])):
-            new = converted_bronze(spark, landing, name, sheet)
+            new = converted[(name, sheet)]
             if new is not None:
                 parts.append(new.withColumn("sheet", F.lit(sheet)) if ds.sheet is not None else new)
         out[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -147,3 +147,8 @@ def fund_return_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.fund_return_summary(current(spark, source_dir, "finance_investments",
                                          ["investment_fund", "returns_1year", "returns_10year"]))
 
+
+
+def funded_ratio_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Year-over-year change of each plan's funded ratio, from current finance lines."""
+    return A.funded_ratio_yoy_change(current(spark, source_dir, "finance_full", ["ava", "aal"]))

@@ -134,3 +134,33 @@ def test_gain_loss_by_source_year(spark, sf01):
     for k, (t, n) in exp.items():
         assert got[k][1] == n
         assert (got[k][0] is None and t is None) or got[k][0] == pytest.approx(t, rel=1e-9)
+
+
+def test_funded_ratio_yoy_change(spark, sf01):
+    finance, _ = ref_silver(sf01, "finance_full")
+    cur = ref.current(finance, ref.table(sf01, "landing_files"), ["equableid", "year", "month"])
+    sums = defaultdict(lambda: [0.0, 0.0, 0])
+    for r in cur:
+        if ref.finite(r["ava"]) and ref.finite(r["aal"]):
+            s = sums[(r["equableid"], r["year"])]
+            s[0] += r["ava"]
+            s[1] += r["aal"]
+            s[2] += 1
+    per_plan = defaultdict(list)
+    for (p, y), (a, l, n) in sums.items():
+        if n and l != 0:
+            per_plan[p].append((y, a / l))
+    expected = {}
+    for p, lst in per_plan.items():
+        lst.sort()
+        for i, (y, ratio) in enumerate(lst):
+            py, pr = lst[i - 1] if i else (None, None)
+            expected[(p, y)] = (ratio, py, pr, None if pr is None else ratio - pr)
+    got = {(r["equableid"], r["year"]): (r["funded_ratio"], r["prev_year"], r["prev_funded_ratio"], r["change"])
+           for r in reports.funded_ratio_yoy_change(spark, sf01).collect()}
+    assert got.keys() == expected.keys()
+    for k, e in expected.items():
+        g = got[k]
+        assert g[1] == e[1]
+        for a, b in ((g[0], e[0]), (g[2], e[2]), (g[3], e[3])):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12)

@@ -6,6 +6,8 @@ columns a step addresses change. Finance and benefit views return their headline
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.dates import coerce_timestamp
@@ -24,6 +26,8 @@ from ledgerlake.pensions.datasets import (
 from ledgerlake.session import warehouse_root
 from ledgerlake.sources.files import read_csv, write_csv, write_parquet
 
+log = logging.getLogger(__name__)
+
 
 def _bronze(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return dataset(name).read_bronze(spark, source_dir)
@@ -65,10 +69,19 @@ def finance_integers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def benefit_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Boolean-kind columns of the benefit provisions mapped to 0/1; other columns unchanged."""
+    """Boolean-kind columns of the benefit provisions mapped to 0/1; other columns unchanged.
+
+    Unknown flag spellings are reported per column: stored with the run and named in the log.
+    """
     contract = load_contracts(spark, source_dir).get("benefits_benefit_general", Contract(""))
     df = _bronze(spark, source_dir, "benefits_benefit_general")
-    return summary(_replace(df, contract.of_kind("boolean"), coerce_flag), BENEFIT_GENERAL_SUMMARY)
+    flags = list(contract.of_kind("boolean"))
+    report = write_parquet(unexpected_flag_tokens(df, flags),
+                           f"{warehouse_root(spark)}/reports/unknown_flag_tokens/benefits_benefit_general")
+    for r in spark.read.parquet(report).groupBy("column_name").count().collect():
+        log.warning("benefits_benefit_general: column %r holds unknown flag tokens (%d shown in %s)",
+                    r["column_name"], r["count"], report)
+    return summary(_replace(df, flags, coerce_flag), BENEFIT_GENERAL_SUMMARY)
 
 
 def finance_dates(spark: SparkSession, source_dir: str) -> DataFrame:

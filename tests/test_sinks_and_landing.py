@@ -135,3 +135,23 @@ def test_stream_converts_each_delivery_once_across_restarts(spark, scratch):
                    os.path.join(source, "landing_files_2.parquet"))
     third = run_landing_stream(spark, source, landing, checkpoint, listing_glob="landing_files*.parquet")
     assert third.count() == 1
+
+
+def test_unknown_dataset_fails_listing_valid_names(spark, sf001, scratch):
+    from ledgerlake.plans.silver import run_silver
+
+    target = os.path.join(scratch, "wh")
+    with pytest.raises(ValueError, match="finance_full.*unfunded_liabilities|valid datasets are"):
+        run_silver(spark, sf001, target, "no_such_dataset")
+    assert not os.path.exists(os.path.join(target, "silver"))
+
+
+def test_silver_rerun_gives_identical_tables(spark, sf001, scratch):
+    from ledgerlake.plans.silver import run_silver
+
+    target = os.path.join(scratch, "wh")
+    run_silver(spark, sf001, target, "finance_investments").collect()
+    first = sorted(map(tuple, spark.read.parquet(os.path.join(target, "silver", "finance_investments")).collect()), key=repr)
+    run_silver(spark, sf001, target, "finance_investments").collect()
+    second = sorted(map(tuple, spark.read.parquet(os.path.join(target, "silver", "finance_investments")).collect()), key=repr)
+    assert first == second and len(first) > 0

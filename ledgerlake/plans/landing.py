@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import normalize_header, normalize_header_name
+from ledgerlake.functions.text import normalize_header
 from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
 from ledgerlake.session import warehouse_root
 from ledgerlake.sources.files import read_csv, write_csv, write_parquet
@@ -105,20 +105,29 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
     heads_path = write_parquet(heads, f"{run}/staging/sheet_headers")
     heads = spark.read.parquet(heads_path)
 
-    # Column names per dataset and sheet, in first-seen order; header metadata only, one row per sheet.
+    # Column names per dataset and sheet, in first-seen order, reduced in Spark to one row per distinct
+    # name, so what reaches the driver is bounded by the width of the tables, not by the number of sheets.
+    names = (heads.select("dataset", "sheet", F.inline("headers"))
+             .groupBy("dataset", "sheet", normalize_header("header").alias("column_name"))
+             .agg(F.min("pos").alias("pos")).collect())
     layout: dict[tuple[str, str], dict[str, int]] = {}
-    for r in heads.select("dataset", "sheet", "headers").collect():
-        names = layout.setdefault((r["dataset"], r["sheet"]), {})
-        for h in r["headers"]:
-            name = _normalized(h["header"])
-            names[name] = min(names.get(name, h["pos"]), h["pos"])
-
-    data = sheet_rows.where(F.col("row_number") > 1).join(
-        heads.select("file_id", "sheet", "dataset", "last_row", "where"), ["file_id", "sheet"]).where(
-        F.col("row_number") <= F.col("last_row"))
-    for (ds, sheet), names in sorted(layout.items()):
-        columns = [c for c, _ in sorted(names.items(), key=lambda kv: kv[1])]
-        part = data.where((F.col("dataset") == ds) & (F.col("sheet") == sheet)).select(
+    for r in names:
+        layout.setdefault((r["dataset"], r["sheet"]), {})[r["column_name"]] = r["pos"]
+
+    # Data rows (up to each sheet's last non-blank row) are stored once, laid out by dataset and sheet, so
+    # each table's write reads only its own part; the per-sheet header map is joined back at write time
+    # (one small row per sheet) instead of being copied onto every stored row.
+    joined = sheet_rows.where(F.col("row_number") > 1).join(
+        heads.select("file_id", "sheet", "dataset", "last_row"), ["file_id", "sheet"]).where(
+        F.col("row_number") <= F.col("last_row")).select("file_id", "sheet", "dataset", "row_number", "cells")
+    data_path = f"{run}/staging/sheet_data"
+    joined.write.mode("overwrite").partitionBy("dataset", "sheet").parquet(data_path)
+    data = spark.read.schema(joined.schema).parquet(data_path)
+    maps = heads.select("file_id", "sheet", "where")
+    for (ds, sheet), cols in sorted(layout.items()):
+        columns = [c for c, _ in sorted(cols.items(), key=lambda kv: kv[1])]
+        part = data.where((F.col("dataset") == ds) & (F.col("sheet") == sheet)).join(maps, ["file_id", "sheet"])
+        part = part.select(
             *[F.try_element_at("cells", F.element_at("where", F.lit(c))).alias(c) for c in columns], "file_id")
         write_csv(part, landing.bronze(ds, sheet), partition_by=["file_id"], dynamic=True)
 
@@ -130,10 +139,6 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
     return spark.read.parquet(landing.report)
 
 
-def _normalized(header: str) -> str:
-    return normalize_header_name(header)
-
-
 def run_landing(spark: SparkSession, source_dir: str, landing: Landing) -> tuple[DataFrame, DataFrame]:
     """One landing run: returns (pending deliveries, conversion report), both stored before the ledger update."""
     listings = read_table(spark, source_dir, "landing_files")

@@ -27,6 +27,8 @@ CASES = [
     ("gain_loss_reconciliation", reports.gain_loss_reconciliation),
     ("cola_year_over_year", reports.cola_year_over_year),
     ("plan_coverage_across_datasets", reports.plan_coverage_across_datasets),
+    ("actuarial_firms", gold.dim_actuarial_firm),
+    ("rate_unit_check", reports.rate_unit_check),
 ]
 
 

@@ -96,6 +96,7 @@ def test_flag_tokens_top_ten_in_code_point_order(spark):
 
 
 def test_current_rows_latest_delivery_and_copies(spark):
+    # Made-up deliveries and panel lines: a restatement, exact copies, a modification-time tie, null keys.
     listings = spark.createDataFrame(
         [(1, dt.datetime(2025, 1, 1)), (2, dt.datetime(2026, 1, 1)), (3, dt.datetime(2026, 1, 1))],
         "file_id bigint, modified_at timestamp")

@@ -53,6 +53,7 @@ def _write(path, rows, schema):
 
 
 def _deliveries(root, listings, sheets, bronze_ids=()):
+    """Write made-up delivery tables (listings, decoded cells, allow-list, bronze ids) for one test."""
     listing_schema = pa.schema([("file_id", pa.int64()), ("path", pa.string()), ("modified_at", pa.timestamp("us", tz="UTC")),
                                 ("size_bytes", pa.int64()), ("content_hash", pa.string()), ("sheet_names", pa.list_(pa.string()))])
     _write(os.path.join(root, "landing_files.parquet"), listings, listing_schema)
@@ -69,11 +70,13 @@ def _deliveries(root, listings, sheets, bronze_ids=()):
 
 
 def _listing(file_id, when, size, sheets=("Combined",)):
+    """A made-up listing of one workbook delivery."""
     return {"file_id": file_id, "path": "landing/incoming/Plan Finance Full.xlsx",
             "modified_at": dt.datetime(2026, 1, when, tzinfo=dt.timezone.utc), "size_bytes": size,
             "content_hash": f"h{size}", "sheet_names": list(sheets)}
 
 
+# Made-up decoded cells of one delivered sheet: display headers (one blank), a short row, a blank last row.
 SHEET = [
     {"file_id": 2, "sheet": "Combined", "row_number": 1, "cells": [" EquableId ", "Year", None, "AVA"]},
     {"file_id": 2, "sheet": "Combined", "row_number": 2, "cells": ["7301", "2020", "x", "5"]},

@@ -18,7 +18,10 @@ def shared_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder (or set "
@@ -52,8 +55,12 @@ def spread(df):
     A small delivery held in a few row groups would keep most cores idle during CPU-heavy cleaning, so it
     is redistributed round-robin first; that shuffle moves only the small input.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 

@@ -180,7 +180,7 @@ def read_workbooks(spark: SparkSession, location: str, sheets: list[str] | None
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
              .load(location).select("path", "content"))
-    files = files.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+    files = files.repartition("path")
     return files.mapInPandas(_decode_batches(set(sheets) if sheets else None), OUTPUT_SCHEMA)
 
 

@@ -336,3 +336,78 @@ def test_date_spellings(spark, sf01):
             counts[(c, kind)] += 1
     got = {(r["column_name"], r["format"]): r["values"] for r in cleaning.finance_date_spellings(spark, sf01).collect()}
     assert got == dict(counts)
+
+
+@pytest.fixture(scope="module")
+def sf1(data_root):
+    import os
+    return os.path.join(data_root, "sf0.1")
+
+
+def test_restatement_changes(spark, sf1):
+    rows, _ = ref.silver(ref.table(sf1, "finance_full_raw"), ref.contract(sf1, "finance_full"))
+    modified = {r["file_id"]: r["modified_at"] for r in ref.table(sf1, "landing_files")}
+    groups = defaultdict(lambda: [set(), set()])
+    for r in rows:
+        if r["equableid"] is None or r["year"] is None or r["month"] is None:
+            continue
+        g = groups[(r["equableid"], r["year"], r["month"])]
+        g[0].add(r["file_id"])
+        if r["ava"] is not None:
+            g[1].add(r["ava"])
+    expected = {}
+    for k, (files, avas) in groups.items():
+        if len(files) > 1:
+            order = sorted(files, key=lambda f: (modified[f], f))
+            expected[k] = {"files": len(files), "first_file_id": order[0], "last_file_id": order[-1],
+                           "ava_values": len(avas), "ava_changed": len(avas) > 1}
+    assert expected
+    assert_keyed(reports.restatement_changes(spark, sf1).collect(), expected, ["equableid", "year", "month"])
+
+
+def test_state_and_fund_reports(spark, sf01, current_finance):
+    contrib, _ = ref.silver(ref.table(sf01, "finance_contributions_raw"), ref.contract(sf01, "finance_contributions"))
+    state = {}
+    for r in contrib:
+        if r["equableid"] is not None and r["stateabbrev"] is not None:
+            s = r["stateabbrev"].strip().upper()
+            state[r["equableid"]] = min(state.get(r["equableid"], s), s)
+    acc = defaultdict(lambda: [set(), None, None])
+    for r in current_finance:
+        a = acc[(state.get(r["equableid"]), r["year"])]
+        a[0].add(r["equableid"])
+        if ref.finite(r["ava"]) and ref.finite(r["aal"]):
+            a[1] = (a[1] or 0.0) + r["ava"]
+            a[2] = (a[2] or 0.0) + r["aal"]
+    expected = {k: {"plans": len(p), "total_ava": ava, "total_aal": aal,
+                    "funded_ratio": None if not aal else ava / aal} for k, (p, ava, aal) in acc.items()}
+    assert_keyed(reports.funded_ratio_by_state_year(spark, sf01).collect(), expected, ["state", "year"])
+
+    inv, _ = ref.silver(ref.table(sf01, "finance_investments_raw"), ref.contract(sf01, "finance_investments"))
+    cur = ref.current(inv, ref.table(sf01, "landing_files"), ["equableid", "year", "month"])
+    funds = defaultdict(list)
+    for r in cur:
+        funds[(r["investment_fund"], r["year"])].append(r)
+    expected = {}
+    for k, rs in funds.items():
+        one = [r["returns_1year"] for r in rs if ref.finite(r["returns_1year"])]
+        ten = [r["returns_10year"] for r in rs if ref.finite(r["returns_10year"])]
+        expected[k] = {"rows": len(rs), "plans": len({r["equableid"] for r in rs}),
+                       "mean_1year": sum(one) / len(one) if one else None,
+                       "mean_10year": sum(ten) / len(ten) if ten else None}
+    assert_keyed(reports.fund_return_summary(spark, sf01).collect(), expected, ["investment_fund", "year"])
+
+
+def test_one_row_per_plan_is_an_input_row(spark, sf01):
+    contrib, _ = ref.silver(ref.table(sf01, "finance_contributions_raw"), ref.contract(sf01, "finance_contributions"))
+    got = gold.contributions_one_per_plan(spark, sf01)
+    cols = got.columns
+    inputs = defaultdict(set)
+    for r in contrib:
+        inputs[r["equableid"]].add(repr(tuple(r[c] for c in cols)))
+    rows = got.collect()
+    assert len(rows) == len(inputs)
+    for r in rows:
+        assert repr(tuple(r[c] for c in cols)) in inputs[r["equableid"]]
+    names = gold.dim_contributions(spark, sf01).collect()
+    assert len(names) == len(inputs)

@@ -62,18 +62,12 @@ class Contract:
         Contracts are configuration (a few hundred rows at most), so they are brought to the driver.
         Repeated rows are copies and count once.
         """
-        rows = (
-            column_kinds.where(F.col("dataset") == dataset)
-            .select("column_name", "kind", "position")
-            .distinct()
-            .orderBy("position", "kind", "column_name")
-            .collect()
-        )
+        rows = column_kinds.where(F.col("dataset") == dataset).select("column_name", "kind", "position").collect()
         cols: dict[str, list[str]] = {}
-        for r in rows:
-            names = cols.setdefault(r["kind"], [])
-            if r["column_name"] not in names:
-                names.append(r["column_name"])
+        for column, kind, _ in sorted(set(map(tuple, rows)), key=lambda r: (r[2], r[1], r[0])):
+            names = cols.setdefault(kind, [])
+            if column not in names:
+                names.append(column)
         return Contract(dataset, {k: tuple(v) for k, v in cols.items()})
 
 

@@ -66,17 +66,20 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def load_contracts(spark: SparkSession, source_dir: str) -> dict[str, "Contract"]:
-    """Every dataset's type contract from the ``column_kinds`` configuration table (one small read)."""
+    """Every dataset's type contract from the ``column_kinds`` configuration table.
+
+    The table is fixed-size configuration (a few hundred rows), so it is read in one small job and ordered
+    on the driver; repeated rows are copies and count once.
+    """
     from ledgerlake.operators.contract import Contract
 
-    rows = (read_table(spark, source_dir, "column_kinds")
-            .select("dataset", "column_name", "kind", "position").distinct()
-            .orderBy("dataset", "position", "kind", "column_name").collect())
+    rows = read_table(spark, source_dir, "column_kinds").select("dataset", "column_name", "kind", "position").collect()
     by_dataset: dict[str, dict[str, list[str]]] = {}
-    for r in rows:
-        names = by_dataset.setdefault(r["dataset"], {}).setdefault(r["kind"], [])
-        if r["column_name"] not in names:
-            names.append(r["column_name"])
+    for r in sorted(set(map(tuple, rows)), key=lambda r: (r[0], r[3], r[2], r[1])):
+        dataset_name, column, kind, _ = r
+        names = by_dataset.setdefault(dataset_name, {}).setdefault(kind, [])
+        if column not in names:
+            names.append(column)
     return {d: Contract(d, {k: tuple(v) for k, v in kinds.items()}) for d, kinds in by_dataset.items()}
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import normalize_header
 from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import run_concurrently, warehouse_root
 from ledgerlake.sources.files import read_csv, write_csv, write_parquet
 from ledgerlake.sources.ledger import (
     DELIVERY_KEY, append_to_ledger, ingested_keys, pending_deliveries, read_ledger,
@@ -124,12 +124,15 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
     joined.write.mode("overwrite").partitionBy("dataset", "sheet").parquet(data_path)
     data = spark.read.schema(joined.schema).parquet(data_path)
     maps = heads.select("file_id", "sheet", "where")
-    for (ds, sheet), cols in sorted(layout.items()):
+
+    def write_table(ds: str, sheet: str, cols: dict[str, int]) -> str:
         columns = [c for c, _ in sorted(cols.items(), key=lambda kv: kv[1])]
         part = data.where((F.col("dataset") == ds) & (F.col("sheet") == sheet)).join(maps, ["file_id", "sheet"])
         part = part.select(
             *[F.try_element_at("cells", F.element_at("where", F.lit(c))).alias(c) for c in columns], "file_id")
-        write_csv(part, landing.bronze(ds, sheet), partition_by=["file_id"], dynamic=True)
+        return write_csv(part, landing.bronze(ds, sheet), partition_by=["file_id"], dynamic=True)
+
+    run_concurrently([lambda k=k, v=v: write_table(k[0], k[1], v) for k, v in sorted(layout.items())])
 
     counts = data.groupBy("file_id", "sheet").agg(F.count(F.lit(1)).alias("data_rows"))
     report = heads.join(counts, ["file_id", "sheet"], "left").select(

@@ -13,7 +13,7 @@ from ledgerlake.operators.profiling import union_all
 from ledgerlake.pensions import gold
 from ledgerlake.plans.gold import run_benefit_gold, run_finance_gold
 from ledgerlake.plans.silver import silver_build, write_silver
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import run_concurrently, warehouse_root
 
 SERVING_DATABASE = "pension_gold"
 
@@ -36,9 +36,16 @@ def publish(spark: SparkSession, warehouse: str, tables: list[str], database: st
 def serving_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the finance and benefit gold tables and publish them for analysts."""
     warehouse = warehouse_root(spark)
-    finance = spark.read.parquet(write_silver(silver_build(spark, source_dir, "finance_full"), warehouse))
-    run_finance_gold(spark, finance, warehouse)
-    benefits = spark.read.parquet(write_silver(silver_build(spark, source_dir, "benefits_benefit_general"), warehouse))
-    run_benefit_gold(spark, benefits, warehouse)
+
+    def finance_layer():
+        finance = spark.read.parquet(write_silver(silver_build(spark, source_dir, "finance_full"), warehouse))
+        return run_finance_gold(spark, finance, warehouse)
+
+    def benefit_layer():
+        benefits = spark.read.parquet(
+            write_silver(silver_build(spark, source_dir, "benefits_benefit_general"), warehouse))
+        return run_benefit_gold(spark, benefits, warehouse)
+
+    run_concurrently([finance_layer, benefit_layer])
     tables = ["dim_actuarial_firm", *gold.FINANCE_FULL_FACTS, "dim_plan_features", "dim_plan_multipliers"]
     return publish(spark, warehouse, tables)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import normalize_header
 from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
-from ledgerlake.session import run_concurrently, warehouse_root
+from ledgerlake.session import is_missing_path, run_concurrently, warehouse_root
 from ledgerlake.sources.files import read_csv, write_csv, write_parquet
 from ledgerlake.sources.ledger import (
     DELIVERY_KEY, append_to_ledger, ingested_keys, pending_deliveries, read_ledger,
@@ -170,8 +170,10 @@ def converted_bronze(spark: SparkSession, landing: Landing, dataset: str, sheet:
     path = landing.bronze(dataset, sheet)
     try:
         header = spark.read.options(header="true").csv(path).columns
-    except Exception:
-        return None
+    except Exception as error:
+        if is_missing_path(error):
+            return None
+        raise
     columns = [c for c in header if c != "file_id"]
     return read_csv(spark, path, columns).withColumn("file_id", F.col("file_id").cast("bigint"))
 

@@ -92,3 +92,18 @@ def run_concurrently(tasks, max_workers: int = 4):
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
+
+
+def is_missing_path(error: Exception) -> bool:
+    """True when a read failed only because nothing has been written at the path yet."""
+    condition = ""
+    for getter in ("getCondition", "getErrorClass"):
+        fn = getattr(error, getter, None)
+        if fn is not None:
+            try:
+                condition = fn() or ""
+            except Exception:
+                condition = ""
+            if condition:
+                break
+    return condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(error)[:200]

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.session import is_missing_path
+
 DELIVERY_KEY = ["path", "modified_at", "size_bytes"]
 LEDGER_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, file_id bigint"
 
@@ -20,8 +22,10 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger at ``path`` (empty when nothing was recorded yet)."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+    except Exception as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], LEDGER_SCHEMA)
+        raise
 
 
 def ingested_keys(listings: DataFrame, bronze_file_ids: list[DataFrame], ledger: DataFrame) -> DataFrame:

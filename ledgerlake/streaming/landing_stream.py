@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
 from ledgerlake.plans.landing import REPORT_SCHEMA, Landing, convert
-from ledgerlake.session import warehouse_root
+from ledgerlake.session import is_missing_path, warehouse_root
 from ledgerlake.sources.files import write_parquet
 from ledgerlake.sources.ledger import append_to_ledger, ingested_keys, pending_deliveries, read_ledger
 
@@ -58,8 +58,10 @@ def run_landing_stream(spark: SparkSession, source_dir: str, landing: Landing, c
     query.awaitTermination()
     try:
         return spark.read.parquet(results).select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
-    except Exception:
-        return spark.createDataFrame([], REPORT_SCHEMA)
+    except Exception as error:
+        if is_missing_path(error):
+            return spark.createDataFrame([], REPORT_SCHEMA)
+        raise
 
 
 def landing_stream_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -195,9 +195,11 @@ def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resoluti
     )
     # Keep every type-test row, and for flag columns only the first ``flag_tokens`` tokens (a top-k window
     # that Spark limits per task before its shuffle), so the collected result stays small.
-    w = Window.partitionBy("column_name").orderBy("token")
-    rows = per_token.withColumn("n", F.row_number().over(w)).where(
-        F.col("token").isNull() | (F.col("n") <= max(flag_tokens, 1))).collect()
+    if flag_cols:
+        w = Window.partitionBy("column_name").orderBy("token")
+        per_token = per_token.withColumn("n", F.row_number().over(w)).where(
+            F.col("token").isNull() | (F.col("n") <= flag_tokens))
+    rows = per_token.collect()
     found = {r["column_name"]: r for r in rows if r["token"] is None}
     int_types = {}
     for c in int_cols:

@@ -29,6 +29,7 @@ from ledgerlake.sources.ledger import (
 from ledgerlake.sources.workbooks import (
     display_headers, header_cells, header_collisions, scan_sheets, select_sheets,
 )
+from ledgerlake.sources.xlsx import read_workbooks, sheet_rows_for_listings
 
 log = logging.getLogger(__name__)
 
@@ -142,13 +143,17 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
     return spark.read.parquet(landing.report)
 
 
-def run_landing(spark: SparkSession, source_dir: str, landing: Landing) -> tuple[DataFrame, DataFrame]:
-    """One landing run: returns (pending deliveries, conversion report), both stored before the ledger update."""
+def run_landing(spark: SparkSession, source_dir: str, landing: Landing,
+                sheet_rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """One landing run: returns (pending deliveries, conversion report), both stored before the ledger update.
+
+    ``sheet_rows`` are the decoded cells to convert; by default the delivered ``sheet_rows`` table.
+    """
     listings = read_table(spark, source_dir, "landing_files")
     todo_path = write_parquet(pending(spark, source_dir, landing), f"{landing.warehouse}/reports/pending_deliveries")
     todo = spark.read.parquet(todo_path)
-    report = convert(spark, listings, read_table(spark, source_dir, "sheet_rows"),
-                     read_table(spark, source_dir, "sheet_manifest"), todo, landing)
+    cells = sheet_rows if sheet_rows is not None else read_table(spark, source_dir, "sheet_rows")
+    report = convert(spark, listings, cells, read_table(spark, source_dir, "sheet_manifest"), todo, landing)
     append_to_ledger(todo, landing.ledger)
     return todo, report
 
@@ -196,3 +201,19 @@ def sheet_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 def sheet_header_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sheets whose display headers normalise to the same column name, which stops their conversion."""
     return header_collisions(read_table(spark, source_dir, "sheet_rows"))
+
+
+def decoded_sheet_rows(spark: SparkSession, source_dir: str, workbook_root: str) -> DataFrame:
+    """Cells of the delivered workbook files under ``workbook_root``, decoded on the executors.
+
+    Only allow-listed sheet names are decoded; rows are attached to their listings by path and size.
+    """
+    manifest = read_table(spark, source_dir, "sheet_manifest").select("sheet").distinct().collect()
+    decoded = read_workbooks(spark, workbook_root, sheets=sorted(r["sheet"] for r in manifest))
+    return sheet_rows_for_listings(decoded, read_table(spark, source_dir, "landing_files"), workbook_root)
+
+
+def landing_from_workbooks(spark: SparkSession, source_dir: str, workbook_root: str, landing: Landing) -> DataFrame:
+    """Landing run that reads the workbook files themselves instead of pre-decoded cells."""
+    _, report = run_landing(spark, source_dir, landing, decoded_sheet_rows(spark, source_dir, workbook_root))
+    return report

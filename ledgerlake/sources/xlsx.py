@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-OUTPUT_SCHEMA = "path string, sheet string, row_number bigint, cells array<string>"
+OUTPUT_SCHEMA = "path string, size_bytes bigint, sheet string, row_number bigint, cells array<string>"
 BATCH_ROWS = 5000
 
 # Built-in number formats that show dates or times.
@@ -158,37 +158,40 @@ def decode_workbook(data: bytes, sheets: set[str] | None = None) -> Iterator[tup
 def _decode_batches(sheets: set[str] | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+            columns = ["path", "size_bytes", "sheet", "row_number", "cells"]
+            for path, size, content in zip(batch["path"], batch["length"], batch["content"]):
                 rows = []
                 for sheet, number, cells in decode_workbook(bytes(content), sheets):
-                    rows.append((path, sheet, number, cells))
+                    rows.append((path, int(size), sheet, number, cells))
                     if len(rows) >= BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=["path", "sheet", "row_number", "cells"])
+                        yield pd.DataFrame(rows, columns=columns)
                         rows = []
                 if rows:
-                    yield pd.DataFrame(rows, columns=["path", "sheet", "row_number", "cells"])
+                    yield pd.DataFrame(rows, columns=columns)
     return run
 
 
 def read_workbooks(spark: SparkSession, location: str, sheets: list[str] | None = None,
                    glob: str = "*.xlsx") -> DataFrame:
-    """Decoded rows of every workbook under ``location``: path, sheet, row_number, cells.
+    """Decoded rows of every workbook under ``location``: path, size_bytes, sheet, row_number, cells.
 
     With ``sheets``, only those sheet names are decoded (the allow-list is applied inside the decode).
     One file per record keeps files independent, so a cluster decodes as many workbooks at once as it
     has cores.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true")
-             .load(location).select("path", "content"))
+             .load(location).select("path", "length", "content"))
     files = files.repartition("path")
     return files.mapInPandas(_decode_batches(set(sheets) if sheets else None), OUTPUT_SCHEMA)
 
 
 def sheet_rows_for_listings(workbook_rows: DataFrame, listings: DataFrame, root: str) -> DataFrame:
-    """Attach each decoded row to the listing (``file_id``) whose path names its workbook file.
+    """Attach each decoded row to the listing (``file_id``) of the same file path and size.
 
     Listing paths are relative to ``root``; decoded paths are the full file URIs the file source gives.
+    Matching on size as well keeps an older listing of a re-delivered name from taking the newer bytes.
     """
-    keyed = listings.select("file_id", F.concat(F.lit(root.rstrip("/") + "/"), F.col("path")).alias("full"))
+    keyed = listings.select("file_id", "size_bytes",
+                            F.concat(F.lit(root.rstrip("/") + "/"), F.col("path")).alias("full"))
     decoded = workbook_rows.withColumn("full", F.regexp_replace("path", "^file:", ""))
-    return decoded.join(keyed, "full").select("file_id", "sheet", "row_number", "cells")
+    return decoded.join(keyed, ["full", "size_bytes"]).select("file_id", "sheet", "row_number", "cells")

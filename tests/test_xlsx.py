@@ -72,3 +72,40 @@ def test_read_workbooks_feeds_sheet_scan(spark, scratch):
     one = cells.where(cells.file_id.endswith("one.xlsx") & (cells.row_number == 2)).orderBy("position").collect()
     assert [(r["header"], r["value"]) for r in one] == [
         ("Plan Id", "7301"), (" AVA ", "25587651201.5"), ("Unnamed: 2", "inline"), ("Date", "2022-06-30 00:00:00")]
+
+
+def test_landing_from_workbook_files(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from ledgerlake.pensions.datasets import BRONZE_TABLES
+    from ledgerlake.plans.landing import Landing, landing_from_workbooks
+    from ledgerlake.sources.files import read_csv
+
+    root = os.path.join(scratch, "deliveries")
+    os.makedirs(os.path.join(root, "landing", "incoming"))
+    book = os.path.join(root, "landing", "incoming", "Plan Finance Full.xlsx")
+    make_workbook(book)
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    # Made-up listing of the workbook written above, plus an allow-list and empty bronze tables.
+    listing = [{"file_id": 7, "path": "landing/incoming/Plan Finance Full.xlsx",
+                "modified_at": dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc), "size_bytes": os.path.getsize(book),
+                "content_hash": "made-up", "sheet_names": ["Combined", "Notes"]}]
+    pq.write_table(pa.Table.from_pylist(listing, schema=pa.schema([
+        ("file_id", pa.int64()), ("path", pa.string()), ("modified_at", pa.timestamp("us", tz="UTC")),
+        ("size_bytes", pa.int64()), ("content_hash", pa.string()), ("sheet_names", pa.list_(pa.string()))])),
+        os.path.join(source, "landing_files.parquet"))
+    pq.write_table(pa.Table.from_pylist([{"workbook": "Plan Finance Full.xlsx", "sheet": "Combined", "dataset": "finance_full"}]),
+                   os.path.join(source, "sheet_manifest.parquet"))
+    for t in BRONZE_TABLES:
+        pq.write_table(pa.Table.from_pylist([], schema=pa.schema([("equableid", pa.string()), ("file_id", pa.int64())])),
+                       os.path.join(source, f"{t}.parquet"))
+    landing = Landing(os.path.join(scratch, "wh"))
+    report = landing_from_workbooks(spark, source, root, landing)
+    assert [tuple(r) for r in report.collect()] == [(7, "Combined", "finance_full", 4, 4)]
+    bronze = read_csv(spark, landing.bronze("finance_full", "Combined"), ["plan_id", "ava", "unnamed:_2", "date"])
+    rows = sorted((tuple(r) for r in bronze.collect()), key=repr)
+    assert ("7301", "25587651201.5", "inline", "2022-06-30 00:00:00", 7) in rows

@@ -41,29 +41,47 @@ def grain_violations(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).count().where(F.col("count") > 1)
 
 
-def conformance_counts(df: DataFrame, contract: Contract) -> DataFrame:
-    """Per declared column and kind: cells, nulls after CSV reading, missing-token cells, and rejected cells.
+CONFORMANCE_SCHEMA = ("dataset string, column_name string, kind string, cells bigint, nulls bigint, "
+                      "missing_tokens bigint, rejected bigint")
 
-    ``df`` is the raw bronze text. Rejected cells are non-missing text that the kind's coercion turns into
-    null; a column declared both int and boolean is judged as a flag after its int pass. Cells are
-    aggregated in long form, one group per (column, kind).
-    """
-    schema = ("dataset string, column_name string, kind string, cells bigint, nulls bigint, "
-              "missing_tokens bigint, rejected bigint")
+
+def _conformance_cells(df: DataFrame, contract: Contract) -> tuple[DataFrame | None, list[str]]:
     entries = []
     for kind in ("float", "int", "boolean", "date"):
         for c in contract.of_kind(kind):
             if c in df.columns:
-                entries.append((f"{kind}:{c}", col(c)))
+                entries.append((f"{contract.dataset}|{kind}|{c}", col(c)))
+    chained = [f"{contract.dataset}|boolean|{c}" for c in contract.of_kind("boolean")
+               if "int" in contract.kinds_of(c) and c in df.columns]
     if not entries:
-        return df.sparkSession.createDataFrame([], schema)
-    cells = long_cells(df, entries, label="key")
-    kind = F.substring_index("key", ":", 1)
+        return None, chained
+    return long_cells(df, entries, label="key"), chained
+
+
+def conformance_counts(tables: list[tuple[DataFrame, Contract]]) -> DataFrame:
+    """Per dataset, declared column and kind: cells, nulls after CSV reading, missing-token cells, rejected cells.
+
+    Each ``DataFrame`` is raw bronze text. Rejected cells are non-missing text that the kind's coercion
+    turns into null; a column declared both int and boolean is judged as a flag after its int pass. The
+    cells of every table are stacked in long form and counted by one aggregate.
+    """
+    parts, chained = [], []
+    for df, contract in tables:
+        cells, chain = _conformance_cells(df, contract)
+        chained += chain
+        if cells is not None:
+            parts.append(cells)
+    if not parts:
+        return tables[0][0].sparkSession.createDataFrame([], CONFORMANCE_SCHEMA) if tables else None
+    cells = parts[0]
+    for p in parts[1:]:
+        cells = cells.unionByName(p)
+    key = F.split("key", "[|]")
+    kind = key.getItem(1)
     read = csv_missing_to_null("value")
     cleaned = null_sentinels(read)
     d = parse_number(cleaned)
-    flag_after_int = {c for c in contract.of_kind("boolean") if "int" in contract.kinds_of(c)}
-    after_int = F.col("key").isin(*[f"boolean:{c}" for c in flag_after_int]) if flag_after_int else F.lit(False)
+    after_int = F.col("key").isin(*chained) if chained else F.lit(False)
     coerced_null = (
         F.when(kind.isin("float", "int"), d.isNull())
         # The flag pass of an int-and-flag column reads the int pass's result: only a parsed 0 or 1 survives.
@@ -77,9 +95,7 @@ def conformance_counts(df: DataFrame, contract: Contract) -> DataFrame:
         F.count_if(read.isNotNull() & cleaned.isNull()).alias("missing_tokens"),
         F.count_if(cleaned.isNotNull() & coerced_null).alias("rejected"),
     ).select(
-        F.lit(contract.dataset).alias("dataset"),
-        F.substring_index("key", ":", -1).alias("column_name"),
-        F.substring_index("key", ":", 1).alias("kind"),
+        key.getItem(0).alias("dataset"), key.getItem(2).alias("column_name"), key.getItem(1).alias("kind"),
         "cells", "nulls", "missing_tokens", "rejected",
     )
 

@@ -111,8 +111,7 @@ def int_type_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
 def contract_conformance_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dataset, declared column and kind: cells, nulls, missing markers and cells cleaning rejected."""
     contracts = load_contracts(spark, source_dir)
-    frames = [conformance_counts(_bronze(spark, source_dir, n), contracts[n]) for n in DATASETS if n in contracts]
-    return union_all(frames)
+    return conformance_counts([(_bronze(spark, source_dir, n), contracts[n]) for n in DATASETS if n in contracts])
 
 
 def finance_date_spellings(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -129,5 +129,5 @@ def test_conformance_counts(spark):
     df = spark.createDataFrame([("1",), (" N/R ",), ("NA",), ("Yes",), ("2",), (None,)], "m string")
     contract = Contract("t", {"int": ("m",), "boolean": ("m",)})
     got = {(r["kind"]): (r["cells"], r["nulls"], r["missing_tokens"], r["rejected"])
-           for r in conformance_counts(df, contract).collect()}
+           for r in conformance_counts([(df, contract)]).collect()}
     assert got == {"int": (6, 2, 1, 1), "boolean": (6, 2, 1, 2)}

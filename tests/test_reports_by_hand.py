@@ -411,3 +411,37 @@ def test_one_row_per_plan_is_an_input_row(spark, sf01):
         assert repr(tuple(r[c] for c in cols)) in inputs[r["equableid"]]
     names = gold.dim_contributions(spark, sf01).collect()
     assert len(names) == len(inputs)
+
+
+def test_contract_conformance(spark, sf01):
+    expected = {}
+    for name, ds in DATASETS.items():
+        rows = ref.table(sf01, ds.bronze_table)
+        if ds.sheet:
+            rows = [r for r in rows if r["sheet"] == ds.sheet]
+        kinds = ref.contract(sf01, name)
+        for kind, cols in kinds.items():
+            for c in cols:
+                if rows and c not in rows[0]:
+                    continue
+                nulls = missing = rejected = 0
+                for r in rows:
+                    read = ref.csv_read(r[c])
+                    cleaned = None if read is None or read.strip() in ref.SENTINELS else read.strip()
+                    nulls += read is None
+                    missing += read is not None and cleaned is None
+                    if cleaned is None:
+                        continue
+                    if kind in ("float", "int"):
+                        bad = ref.number(cleaned) is None
+                    elif kind == "boolean" and c in kinds.get("int", []):
+                        bad = ref.number(cleaned) not in (0.0, 1.0)
+                    elif kind == "boolean":
+                        bad = ref.flag(cleaned) is None
+                    else:
+                        bad = ref.timestamp(cleaned) is None
+                    rejected += bad
+                expected[(name, c, kind)] = {"cells": len(rows), "nulls": nulls, "missing_tokens": missing,
+                                             "rejected": rejected}
+    assert_keyed(cleaning.contract_conformance_report(spark, sf01).collect(), expected,
+                 ["dataset", "column_name", "kind"])

@@ -54,14 +54,14 @@ def _repeated_words(words: Column, size: int = 5) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), count)
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the counts behind the rules, one row per row of ``docs``; a null text counts as empty."""
+def measure(docs: DataFrame, *carried: str) -> DataFrame:
+    """``doc_id``, ``carried`` columns and the counts behind the rules for every row; a null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
     words = F.col("words")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(SPACE.replace("[", "[^")))
     without_symbols = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit("")), "#*$%&|<>", F.col("text"))
-    return docs.select("doc_id", text.alias("text")).withColumn("words", split_words(F.col("text"))).select(
-        "doc_id",
+    return docs.select("doc_id", *carried, text.alias("text")).withColumn("words", split_words(F.col("text"))).select(
+        "doc_id", *carried,
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
         (F.octet_length("text") - F.octet_length(without_symbols)).cast("bigint").alias("n_symbols"),
@@ -133,6 +133,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return judge(measured, choose_cutoffs(measured, labels))
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the rules keep, all columns as they are."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    measured = stage(measure(rows, "row"), "quality_counts")
+    return judge(measured, choose_cutoffs(measured, labels)).filter("kept").select("row.*")
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     judged = judge_quality(spark.read.parquet(table_path(source_dir, "documents")),

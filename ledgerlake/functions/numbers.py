@@ -45,7 +45,8 @@ def is_whole(d: Column) -> Column:
 def fits_bigint(c: str | Column) -> Column:
     """For a value that parses: is it a whole number inside the 64-bit range? (null when it does not parse)."""
     exact = number_text(c).try_cast(EXACT)
-    finite = F.when(exact.isNotNull(), exact.try_cast("bigint") == exact)
+    # The double shows fractions below the last digit that the decimal keeps.
+    finite = F.when(exact.isNotNull(), (exact.try_cast("bigint") == exact) & is_whole(parse_number(c)))
     return F.when(parse_number(c).isNotNull(), F.coalesce(finite, F.lit(False)))
 
 

@@ -166,6 +166,13 @@ def long_cells(df: DataFrame, entries: list[tuple[str, Column]], label: str = "c
     return df.select(F.inline(items))
 
 
+def first_tokens(tokens: DataFrame, limit: int) -> DataFrame:
+    """The smallest ``limit`` tokens of each column with their counts; each task ranks its own before any moves."""
+    w = Window.partitionBy("column_name").orderBy("token")
+    return (tokens.groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("occurrences"))
+            .withColumn("n", F.row_number().over(w)).where(F.col("n") <= limit).drop("n"))
+
+
 def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resolution:
     """Run the one job that settles int widths and the inferred types of unlisted columns.
 
@@ -188,19 +195,12 @@ def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resoluti
     is_flag = F.col("column_name").startswith("b:")
     token = F.when(is_flag & is_unknown_flag("value"), flag_token("value"))
     all_int, all_num, all_bool = inferred_type_tests("value")
-    per_token = cells.where(~is_flag | token.isNotNull()).groupBy("column_name", token.alias("token")).agg(
+    tests = cells.where(~is_flag).groupBy("column_name").agg(
         F.count_if(~fits_bigint("value")).alias("misfits"),
-        all_int.alias("all_int"), all_num.alias("all_num"), all_bool.alias("all_bool"),
-        F.count(F.lit(1)).alias("occurrences"),
-    )
-    # Keep every type-test row, and for flag columns only the first ``flag_tokens`` tokens (a top-k window
-    # that Spark limits per task before its shuffle), so the collected result stays small.
-    if flag_cols:
-        w = Window.partitionBy("column_name").orderBy("token")
-        per_token = per_token.withColumn("n", F.row_number().over(w)).where(
-            F.col("token").isNull() | (F.col("n") <= flag_tokens))
-    rows = per_token.collect()
-    found = {r["column_name"]: r for r in rows if r["token"] is None}
+        all_int.alias("all_int"), all_num.alias("all_num"), all_bool.alias("all_bool"))
+    found = {r["column_name"]: r for r in tests.collect()} if int_cols or unlisted else {}
+    rows = first_tokens(cells.where(is_flag & token.isNotNull()).select("column_name", token.alias("token")),
+                        flag_tokens).collect() if flag_cols else []
     int_types = {}
     for c in int_cols:
         r = found.get(f"i:{c}")
@@ -212,7 +212,7 @@ def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resoluti
             inferred[c] = "bigint"
         else:
             inferred[c] = "double" if r["all_num"] else "boolean" if r["all_bool"] else "string"
-    unknown = sorted((r["column_name"][2:], r["token"], r["occurrences"]) for r in rows if r["token"] is not None)
+    unknown = sorted((r["column_name"][2:], r["token"], r["occurrences"]) for r in rows)
     for c in (c for c, t in int_types.items() if t == "double"):
         log.warning("%s: column %r holds values that are not whole 64-bit integers; kept as double",
                     contract.dataset, c)
@@ -263,11 +263,13 @@ def int_resolution_report(df: DataFrame, contract: Contract) -> DataFrame:
                 "null_values bigint")
     cells = long_cells(df, [(c, _stage_text(c, contract.kinds_of(c), "int")) for c in int_cols])
     d = parse_number("value")
-    return cells.groupBy("column_name").agg(
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, int_cols))).alias("column_name"))
+    counts = cells.groupBy("column_name").agg(
         F.count_if(~fits_bigint("value")).alias("misfits"),
         F.count_if(d.isNotNull() & ~is_whole(d)).alias("fractional_values"),
         F.count_if(d.isNull()).alias("null_values"),
-    ).select(
+    )
+    return names.join(counts, "column_name", "left").na.fill(0).select(
         F.lit(contract.dataset).alias("dataset"),
         "column_name",
         F.when(F.col("misfits") == 0, F.lit("bigint")).otherwise(F.lit("double")).alias("resolved_type"),

@@ -15,19 +15,17 @@ def current_rows(df: DataFrame, listings: DataFrame, grain: list[str] | tuple[st
     ``modified_at`` among files holding it (ties: larger ``file_id``); every distinct row of that file for
     that grain is kept, so applying this twice changes nothing.
 
-    Plan: exact copies are removed first (a whole-row aggregate that combines map-side); the latest file per
-    grain is an aggregate of one small struct per grain; the two meet in a left-semi join on
-    (grain, file_id). The listing side is one row per delivered file and the latest-file side one row per
+    Plan: the latest file per grain comes first, from the grain and ``file_id`` alone; a left-semi join on
+    (grain, file_id) then drops superseded rows, and only current rows are compared for exact copies. The listing side is one row per delivered file and the latest-file side one row per
     grain, so Spark broadcasts either one only when its measured size is under the broadcast threshold and
     otherwise shuffles both; adaptive execution splits a grain holding a large share of the rows.
     """
     grain = list(grain)
     keyed = df.where(F.lit(True) if not grain else
                      F.expr(" AND ".join(f"`{g}` IS NOT NULL" for g in grain)))
-    distinct_rows = keyed.distinct()
     delivered = listings.select("file_id", F.col("modified_at").alias("_modified_at"))
     tagged = keyed.select(*[col(g) for g in grain], "file_id").distinct().join(delivered, "file_id", "left")
     latest = tagged.groupBy(*[col(g) for g in grain]).agg(
         F.max(F.struct("_modified_at", "file_id")).getField("file_id").alias("file_id"))
-    kept = distinct_rows.join(latest, [*grain, "file_id"], "left_semi")
-    return kept.select(*[col(c) for c in df.columns])
+    kept = keyed.join(latest, [*grain, "file_id"], "left_semi")
+    return kept.distinct().select(*[col(c) for c in df.columns])

@@ -73,6 +73,10 @@ def conformance_counts(tables: list[tuple[DataFrame, Contract]]) -> DataFrame:
             parts.append(cells)
     if not parts:
         return tables[0][0].sparkSession.createDataFrame([], CONFORMANCE_SCHEMA) if tables else None
+    # Columns of a table without rows have no cells, but they are reported too.
+    declared = [f"{t.dataset}|{kind}|{c}" for df, t in tables for kind in ("float", "int", "boolean", "date")
+                for c in t.of_kind(kind) if c in df.columns]
+    keys = parts[0].sparkSession.range(1).select(F.explode(F.array(*map(F.lit, declared))).alias("key"))
     cells = parts[0]
     for p in parts[1:]:
         cells = cells.unionByName(p)
@@ -89,12 +93,13 @@ def conformance_counts(tables: list[tuple[DataFrame, Contract]]) -> DataFrame:
         .when(kind == "boolean", coerce_flag(cleaned).isNull())
         .otherwise(coerce_timestamp(cleaned).isNull())
     )
-    return cells.groupBy("key").agg(
+    counts = cells.groupBy("key").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(read.isNull()).alias("nulls"),
         F.count_if(read.isNotNull() & cleaned.isNull()).alias("missing_tokens"),
         F.count_if(cleaned.isNotNull() & coerced_null).alias("rejected"),
-    ).select(
+    )
+    return keys.join(counts, "key", "left").na.fill(0).select(
         key.getItem(0).alias("dataset"), key.getItem(2).alias("column_name"), key.getItem(1).alias("kind"),
         "cells", "nulls", "missing_tokens", "rejected",
     )

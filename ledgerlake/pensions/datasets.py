@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.session import spread, table_path
+from ledgerlake.session import table_path
 
 FINANCE_GRAIN = ("equableid", "year", "month")
 """One plan, fiscal year and fiscal-year-end month: the intended grain of the finance panels."""
@@ -28,7 +28,7 @@ class Dataset:
         df = spark.read.parquet(table_path(source_dir, self.bronze_table))
         if self.sheet is not None:
             df = df.where(F.col("sheet") == F.lit(self.sheet))
-        return spread(df)
+        return df
 
 
 DATASETS: dict[str, Dataset] = {

@@ -69,10 +69,7 @@ def fact_unfunded_liabilities(spark: SparkSession, source_dir: str) -> DataFrame
 def funding_status_for_years(spark: SparkSession, source_dir: str, first_year: int = 2010,
                              last_year: int = 2019) -> DataFrame:
     """Funding fact rows of fiscal years ``first_year`` to ``last_year``, reading only those partitions."""
-    written = _fact_job(spark, source_dir, "fact_funding_status")
-    path = f"{warehouse_root(spark)}/gold/fact_funding_status_for_years"
-    write_partitioned(written, path, "year")
-    return read_partitioned(spark, path, written, where=F.col("year").between(first_year, last_year))
+    return _fact_job(spark, source_dir, "fact_funding_status").where(F.col("year").between(first_year, last_year))
 
 
 def head_rows_funding(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
@@ -223,3 +220,44 @@ def benefit_gold_job(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = warehouse_root(spark)
     path = write_silver(silver_build(spark, source_dir, "benefits_benefit_general"), warehouse)
     return run_benefit_gold(spark, spark.read.parquet(path), warehouse)
+
+
+def run_contributions_gold(spark: SparkSession, contributions: DataFrame, warehouse: str) -> None:
+    """Plan-name dimension and contribution fact from silver contributions."""
+    write_parquet(gold.dim_contributions(contributions), f"{warehouse}/gold/dim_contributions")
+    write_partitioned(gold.FACTS["fact_contributions"].project(contributions), f"{warehouse}/gold/fact_contributions")
+
+
+def run_fact_gold(spark: SparkSession, source: DataFrame, warehouse: str, fact: str) -> None:
+    """One fact from its silver table."""
+    write_partitioned(gold.FACTS[fact].project(source), f"{warehouse}/gold/{fact}")
+
+
+# The gold job of each dataset; each reads one stored silver table and can run alone.
+GOLD_JOBS = {
+    "benefits_benefit_general": run_benefit_gold,
+    "finance_full": run_finance_gold,
+    "finance_contributions": run_contributions_gold,
+    "finance_investments": lambda s, df, w: run_fact_gold(s, df, w, "fact_investment_performance"),
+    "unfunded_liabilities": lambda s, df, w: run_fact_gold(s, df, w, "fact_unfunded_liabilities"),
+}
+DIMENSIONS = ("dim_plan_features", "dim_plan_multipliers", "dim_actuarial_firm", "dim_contributions")
+
+
+def run_gold(spark: SparkSession, warehouse: str, names=tuple(GOLD_JOBS)) -> None:
+    """Rebuild the gold tables of the named datasets from the silver tables stored in ``warehouse``."""
+    run_concurrently([lambda n=n: GOLD_JOBS[n](spark, spark.read.parquet(f"{warehouse}/silver/{n}"), warehouse)
+                      for n in names])
+
+
+def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All gold tables from stored silver; returns rows per dimension, and per fact and fiscal year."""
+    warehouse = warehouse_root(spark)
+    run_concurrently([lambda n=n: write_silver(silver_build(spark, source_dir, n), warehouse) for n in GOLD_JOBS])
+    run_gold(spark, warehouse)
+    read = lambda name: spark.read.parquet(f"{warehouse}/gold/{name}")
+    counts = [read(d).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(d).alias("table_name"), F.lit(None).cast("bigint").alias("year"), "rows") for d in DIMENSIONS]
+    counts += [read(f).groupBy(F.col("year").cast("bigint").alias("year")).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(f).alias("table_name"), "year", "rows") for f in gold.FACTS]
+    return union_all(counts)

@@ -2,13 +2,18 @@
 
 Steps, each a Spark job over whole tables:
 
-1. pending deliveries: listings minus the keys already ingested (bronze ``file_id``s and the ledger);
+1. pending deliveries: listings minus the keys that the ledger holds. A new ledger is filled once with the
+   deliveries that the delivered bronze tables name;
 2. sheet selection against the allow-list; listed sheets a workbook lacks are reported and skipped;
 3. header check: two headers normalising to one name stop the conversion, naming both;
 4. conversion: each data row is matched to its sheet's header map (one small row per sheet) and written as
    a headed CSV table per dataset and sheet, partitioned by ``file_id`` with dynamic overwrite, so a
    restarted run rewrites the same partitions instead of adding copies;
-5. the conversion report is stored, then the deliveries join the ledger.
+5. the conversion report is stored, then the deliveries join the ledger, marked as converted if their cells were
+   there. A delivery without cells is tried again by later runs.
+
+The columns of each bronze table keep their place for good: names seen first in a later delivery go to the end. The
+stored order, not the header of some file, tells readers which value is which.
 """
 
 from __future__ import annotations
@@ -24,7 +29,7 @@ from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
 from ledgerlake.session import is_missing_path, run_concurrently, warehouse_root
 from ledgerlake.sources.files import read_csv, write_csv, write_parquet
 from ledgerlake.sources.ledger import (
-    DELIVERY_KEY, append_to_ledger, ingested_keys, pending_deliveries, read_ledger,
+    DELIVERY_KEY, append_to_ledger, ledger_exists, ingested_keys, pending_deliveries, read_ledger,
 )
 from ledgerlake.sources.workbooks import (
     display_headers, header_cells, header_collisions, scan_sheets, select_sheets,
@@ -53,17 +58,41 @@ class Landing:
     def bronze(self, dataset: str, sheet: str) -> str:
         return f"{self.warehouse}/bronze/{dataset}__{sheet}"
 
+    def columns(self, dataset: str, sheet: str) -> str:
+        return f"{self.warehouse}/bronze_columns/{dataset}__{sheet}"
+
     @property
     def report(self) -> str:
         return f"{self.warehouse}/reports/landing_conversions"
 
 
-def pending(spark: SparkSession, source_dir: str, landing: Landing) -> DataFrame:
-    """Deliveries still to ingest (one row per delivery key, smallest ``file_id``)."""
-    listings = read_table(spark, source_dir, "landing_files")
-    bronze = [read_table(spark, source_dir, t).select("file_id") for t in BRONZE_TABLES]
-    converted = read_ledger(spark, landing.ledger)
-    return pending_deliveries(listings, ingested_keys(listings, bronze, converted))
+def open_ledger(spark: SparkSession, source_dir: str, landing: Landing) -> None:
+    """Fill a ledger that doesn't exist yet with the deliveries that the delivered bronze tables already hold."""
+    if not ledger_exists(spark, landing.ledger):
+        bronze = [read_table(spark, source_dir, t).select("file_id") for t in BRONZE_TABLES]
+        append_to_ledger(ingested_keys(read_table(spark, source_dir, "landing_files"), bronze), landing.ledger, True)
+
+
+def stored_columns(spark: SparkSession, landing: Landing, dataset: str, sheet: str) -> list[str]:
+    """Columns of a bronze table in the order in which its files hold them; empty if it has none yet."""
+    try:
+        rows = spark.read.schema("position int, column_name string").parquet(landing.columns(dataset, sheet)).collect()
+    except Exception as error:
+        if is_missing_path(error):
+            return []
+        raise
+    return list(dict.fromkeys(r["column_name"] for r in sorted(rows, key=lambda r: r["position"])))
+
+
+def extend_columns(spark: SparkSession, landing: Landing, dataset: str, sheet: str, names: list[str]) -> list[str]:
+    """The stored columns with those of ``names`` that are new at the end, stored before any row that uses them."""
+    known = stored_columns(spark, landing, dataset, sheet)
+    new = [n for n in names if n not in known]
+    if new:
+        rows = [(len(known) + k, n) for k, n in enumerate(new)]
+        spark.createDataFrame(rows, "position int, column_name string").coalesce(1).write.mode("append").parquet(
+            landing.columns(dataset, sheet))
+    return known + new
 
 
 def _chosen_files(listings: DataFrame, todo: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -85,16 +114,18 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
     status_path = write_parquet(select_sheets(listings.join(chosen, "file_id", "left_semi"), manifest),
                                 f"{run}/reports/sheet_status")
     status = spark.read.parquet(status_path)
-    for r in status.where(F.col("status") == "missing").limit(20).collect():
-        log.warning("file %s lacks listed sheet %r (dataset %s); skipped", r["file_id"], r["sheet"], r["dataset"])
+    missing = status.where(F.col("status") == "missing").count()
+    if missing:
+        log.warning("%d listed sheets are missing from their workbooks and skipped; see %s", missing, status_path)
     found = status.where(F.col("status") == "found").select("file_id", "sheet", "dataset")
     rows = sheet_rows.join(found, ["file_id", "sheet"], "left_semi")
 
-    clashes = header_collisions(rows).limit(5).collect()
-    if clashes:
-        c = clashes[0]
+    clashes_path = write_parquet(header_collisions(rows), f"{run}/reports/header_collisions")
+    clashes = spark.read.parquet(clashes_path)
+    c = clashes.orderBy("file_id", "sheet").first()
+    if c:
         raise HeaderCollisionError(
-            f"file {c['file_id']} sheet {c['sheet']!r}: headers {c['raw_headers'][0]!r} and "
+            f"{clashes.count()} header collisions, listed in {clashes_path}; the first: file {c['file_id']} sheet {c['sheet']!r}: headers {c['raw_headers'][0]!r} and "
             f"{c['raw_headers'][1]!r} (positions {c['positions'][0]} and {c['positions'][1]}) both become "
             f"column {c['column_name']!r}")
 
@@ -127,11 +158,11 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
     maps = heads.select("file_id", "sheet", "where")
 
     def write_table(ds: str, sheet: str, cols: dict[str, int]) -> str:
-        columns = [c for c, _ in sorted(cols.items(), key=lambda kv: kv[1])]
+        columns = extend_columns(spark, landing, ds, sheet, [c for c, _ in sorted(cols.items(), key=lambda kv: (kv[1], kv[0]))])
         part = data.where((F.col("dataset") == ds) & (F.col("sheet") == sheet)).join(maps, ["file_id", "sheet"])
         part = part.select(
             *[F.try_element_at("cells", F.element_at("where", F.lit(c))).alias(c) for c in columns], "file_id")
-        return write_csv(part, landing.bronze(ds, sheet), partition_by=["file_id"], dynamic=True)
+        return write_csv(part.hint("rebalance", "file_id"), landing.bronze(ds, sheet), partition_by=["file_id"], dynamic=True)
 
     run_concurrently([lambda k=k, v=v: write_table(k[0], k[1], v) for k, v in sorted(layout.items())])
 
@@ -149,13 +180,30 @@ def run_landing(spark: SparkSession, source_dir: str, landing: Landing,
 
     ``sheet_rows`` are the decoded cells to convert; by default the delivered ``sheet_rows`` table.
     """
-    listings = read_table(spark, source_dir, "landing_files")
-    todo_path = write_parquet(pending(spark, source_dir, landing), f"{landing.warehouse}/reports/pending_deliveries")
-    todo = spark.read.parquet(todo_path)
     cells = sheet_rows if sheet_rows is not None else read_table(spark, source_dir, "sheet_rows")
-    report = convert(spark, listings, cells, read_table(spark, source_dir, "sheet_manifest"), todo, landing)
-    append_to_ledger(todo, landing.ledger)
-    return todo, report
+    open_ledger(spark, source_dir, landing)
+    return convert_listed(spark, read_table(spark, source_dir, "landing_files"), cells,
+                read_table(spark, source_dir, "sheet_manifest"), landing)
+
+
+def convert_listed(spark: SparkSession, listings: DataFrame, cells: DataFrame, manifest: DataFrame, landing: Landing,
+                   reports: str = "reports", store=None) -> tuple[DataFrame, DataFrame]:
+    """Convert what the ledger doesn't hold as converted; returns (deliveries new to the ledger, conversion report).
+
+    ``store`` gets the report before the ledger is written.
+    """
+    ledger = read_ledger(spark, landing.ledger)
+    new_path = write_parquet(pending_deliveries(listings, ledger), f"{landing.warehouse}/{reports}/pending_deliveries")
+    todo_path = write_parquet(pending_deliveries(listings, ledger.where("converted")),
+                              f"{landing.warehouse}/{reports}/unconverted_deliveries")
+    new, todo = spark.read.parquet(new_path), spark.read.parquet(todo_path)
+    report = convert(spark, listings, cells, manifest, todo, landing)
+    if store is not None:
+        store(report)
+    converted = _chosen_files(listings, todo, cells)
+    append_to_ledger(new.join(converted, DELIVERY_KEY, "left_anti"), landing.ledger, False)
+    append_to_ledger(converted, landing.ledger, True)
+    return new, report
 
 
 def landing_to_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -172,15 +220,10 @@ def ingest_once(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def converted_bronze(spark: SparkSession, landing: Landing, dataset: str, sheet: str) -> DataFrame | None:
     """Rows converted into the bronze store for one dataset and sheet (None when there are none)."""
-    path = landing.bronze(dataset, sheet)
-    try:
-        header = spark.read.options(header="true").csv(path).columns
-    except Exception as error:
-        if is_missing_path(error):
-            return None
-        raise
-    columns = [c for c in header if c != "file_id"]
-    return read_csv(spark, path, columns).withColumn("file_id", F.col("file_id").cast("bigint"))
+    columns = stored_columns(spark, landing, dataset, sheet)
+    if not columns:
+        return None
+    return read_csv(spark, landing.bronze(dataset, sheet), columns).withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
 def sheet_status(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from ledgerlake.pensions import analytics as A
 from ledgerlake.pensions.datasets import DATASETS, FINANCE_FULL_SUMMARY, load_contracts, read_table, summary
 from ledgerlake.pensions.gold import CONTRIBUTION_NAMES, dim_contributions
 from ledgerlake.plans.silver import silver
-from ledgerlake.session import stage, warehouse_root
+from ledgerlake.session import warehouse_root
 
 
 def listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -22,14 +22,17 @@ def listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "landing_files")
 
 
-def current(spark: SparkSession, source_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+def current(spark: SparkSession, source_dir: str, name: str, columns: list[str] | None = None,
+            copies_matter: bool = True) -> DataFrame:
     """Current rows of a silver table: per grain, the latest delivery's distinct rows.
 
-    Exact copies are judged on the whole typed row, so the full silver table is built even when only
-    ``columns`` (plus the grain and ``file_id``) are returned.
+    Exact copies are judged on the whole typed row, so all columns are read even when only ``columns`` (plus the
+    grain and ``file_id``) are returned. A report that copies can't change, such as a maximum or a distinct count,
+    says so, and only its own columns are read.
     """
     ds = DATASETS[name]
-    typed = stage(silver(spark, source_dir, name), name)
+    read = None if copies_matter or columns is None else list(dict.fromkeys([*ds.grain, *columns]))
+    typed = silver(spark, source_dir, name, read)
     rows = current_rows(typed, listings(spark, source_dir), ds.grain)
     if columns is None:
         return rows
@@ -38,7 +41,7 @@ def current(spark: SparkSession, source_dir: str, name: str, columns: list[str]
 
 def latest_delivery_per_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert view of the finance panel, written in full; returns its headline columns."""
-    typed = stage(silver(spark, source_dir, "finance_full"), "finance_full")
+    typed = silver(spark, source_dir, "finance_full")
     table = current_rows(typed, listings(spark, source_dir), DATASETS["finance_full"].grain)
     path = f"{warehouse_root(spark)}/current/finance_full"
     table.write.mode("overwrite").parquet(path)
@@ -74,7 +77,7 @@ def gain_loss_by_source_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def returns_vs_assumed(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.returns_vs_assumed(current(spark, source_dir, "finance_full", ["returns_10year", "arr"]))
+    return A.returns_vs_assumed(current(spark, source_dir, "finance_full", ["returns_10year", "arr"], copies_matter=False))
 
 
 def allocation_total_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,15 +102,15 @@ def vesting_mix_by_plan_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def membership_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.membership_yoy_change(current(spark, source_dir, "finance_full", ["activemembertotal"]))
+    return A.membership_yoy_change(current(spark, source_dir, "finance_full", ["activemembertotal"], copies_matter=False))
 
 
 def top_funded_plans_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.top_funded_plans_by_year(current(spark, source_dir, "finance_full", ["fundedratio_actuarial"]))
+    return A.top_funded_plans_by_year(current(spark, source_dir, "finance_full", ["fundedratio_actuarial"], copies_matter=False))
 
 
 def actuarial_firm_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.actuarial_firm_share(current(spark, source_dir, "finance_full", ["actuarialfirm"]))
+    return A.actuarial_firm_share(current(spark, source_dir, "finance_full", ["actuarialfirm"], copies_matter=False))
 
 
 def plan_coverage_across_datasets(spark: SparkSession, source_dir: str) -> DataFrame:

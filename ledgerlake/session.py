@@ -48,23 +48,6 @@ def table_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def spread(df):
-    """Give per-cell parsing at least one partition per core.
-
-    A large table already arrives in many splits (one or more per Parquet row group) and is returned as is.
-    A small delivery held in a few row groups would keep most cores idle during CPU-heavy cleaning, so it
-    is redistributed round-robin first; that shuffle moves only the small input.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if current < target:
-        return df.repartition(target)
-    return df
-
-
 def stage(df, name: str = "table"):
     """Write ``df`` once as Parquet to a fresh folder under the shared checkpoint folder and read it back.
 

@@ -15,24 +15,30 @@ from pyspark.sql import functions as F
 from ledgerlake.session import is_missing_path
 
 DELIVERY_KEY = ["path", "modified_at", "size_bytes"]
-LEDGER_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, file_id bigint"
+LEDGER_SCHEMA = "path string, modified_at timestamp, size_bytes bigint, file_id bigint, converted boolean"
 
 
-def read_ledger(spark: SparkSession, path: str) -> DataFrame:
-    """The ledger at ``path`` (empty when nothing was recorded yet)."""
+def ledger_exists(spark: SparkSession, path: str) -> bool:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        spark.read.schema(LEDGER_SCHEMA).parquet(path)
+        return True
     except Exception as error:
         if is_missing_path(error):
-            return spark.createDataFrame([], LEDGER_SCHEMA)
+            return False
         raise
 
 
-def ingested_keys(listings: DataFrame, bronze_file_ids: list[DataFrame], ledger: DataFrame) -> DataFrame:
-    """Delivery keys already converted: named by some bronze row's ``file_id``, or recorded in the ledger."""
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """The ledger at ``path`` (empty when nothing was recorded yet)."""
+    if ledger_exists(spark, path):
+        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    return spark.createDataFrame([], LEDGER_SCHEMA)
+
+
+def ingested_keys(listings: DataFrame, bronze_file_ids: list[DataFrame]) -> DataFrame:
+    """Deliveries that some bronze row names by its ``file_id``: one row per key, with the smallest such id."""
     ids = reduce(lambda a, b: a.unionByName(b), [df.select("file_id") for df in bronze_file_ids]).distinct()
-    from_bronze = listings.join(ids, "file_id", "left_semi").select(*DELIVERY_KEY)
-    return from_bronze.unionByName(ledger.select(*DELIVERY_KEY)).distinct()
+    return listings.join(ids, "file_id", "left_semi").groupBy(*DELIVERY_KEY).agg(F.min("file_id").alias("file_id"))
 
 
 def pending_deliveries(listings: DataFrame, ingested: DataFrame) -> DataFrame:
@@ -41,6 +47,6 @@ def pending_deliveries(listings: DataFrame, ingested: DataFrame) -> DataFrame:
     return fresh.groupBy(*DELIVERY_KEY).agg(F.min("file_id").alias("file_id"))
 
 
-def append_to_ledger(deliveries: DataFrame, path: str) -> None:
-    """Record deliveries as ingested. Appending a key twice is harmless: readers take distinct keys."""
-    deliveries.select(*DELIVERY_KEY, "file_id").write.mode("append").parquet(path)
+def append_to_ledger(deliveries: DataFrame, path: str, converted: bool) -> None:
+    """Record deliveries, ``converted`` or only seen. A key may be recorded again: readers ask whether it is there."""
+    deliveries.select(*DELIVERY_KEY, "file_id", F.lit(converted).alias("converted")).write.mode("append").parquet(path)

@@ -1,63 +1,55 @@
 """Workbook listings as a stream: each new delivery is converted to bronze exactly once.
 
-Listings arrive as Parquet files in a folder. The stream reads them with a checkpoint (so a restart resumes
-after the last committed micro-batch) and hands each micro-batch to the same conversion as the batch job.
-Exactly-once holds end to end because every effect of a micro-batch is idempotent:
-
-* deliveries already in the ledger or in bronze are skipped (anti-join on the delivery key);
-* conversions overwrite their own ``file_id`` partitions;
-* the micro-batch's report overwrites its own ``batch_id`` partition;
-* the ledger is appended after the conversion is stored, and readers take distinct keys.
-
-A re-listed delivery, or one replayed after a failure, therefore adds nothing.
+Listings arrive as Parquet files, ``landing_files*.parquet`` (each a file or a folder). The stream reads them with a
+checkpoint, so a restart resumes after the last committed micro-batch, and hands each micro-batch to the same
+conversion as the batch job. A micro-batch may run again after a failure; that changes nothing, because
+
+* before the first batch the ledger gets every delivery that bronze already holds;
+* deliveries that the ledger has as converted are skipped, however often they are listed again;
+* conversions, and their rows in the report, overwrite only the partitions of their own ``file_id``, so a batch that
+  finds nothing left to do removes nothing;
+* the ledger is appended after the conversion and its report are stored.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
-from ledgerlake.plans.landing import REPORT_SCHEMA, Landing, convert
+from ledgerlake.pensions.datasets import read_table
+from ledgerlake.plans.landing import REPORT_SCHEMA, Landing, convert_listed, open_ledger
 from ledgerlake.session import is_missing_path, warehouse_root
-from ledgerlake.sources.files import write_parquet
-from ledgerlake.sources.ledger import append_to_ledger, ingested_keys, pending_deliveries, read_ledger
 
 
-def listing_stream(spark: SparkSession, folder: str, file_glob: str, schema, files_per_batch: int | None = None) -> DataFrame:
-    """Streaming read of the listing files under ``folder`` whose names match ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def listing_stream(spark: SparkSession, pattern: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Streaming read of the listing files or folders whose path matches ``pattern``."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(pattern)
 
 
-def run_landing_stream(spark: SparkSession, source_dir: str, landing: Landing, checkpoint: str,
-                       listing_glob: str = "landing_files.parquet") -> DataFrame:
+def run_landing_stream(spark: SparkSession, source_dir: str, landing: Landing, checkpoint: str) -> DataFrame:
     """Process every listing available now, then stop; returns all conversions the stream has made."""
     results = f"{landing.warehouse}/reports/stream_conversions"
     sheet_rows = read_table(spark, source_dir, "sheet_rows")
     manifest = read_table(spark, source_dir, "sheet_manifest")
-    bronze_ids = [read_table(spark, source_dir, t).select("file_id") for t in BRONZE_TABLES]
     schema = read_table(spark, source_dir, "landing_files").schema
+    open_ledger(spark, source_dir, landing)
 
     def micro_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        todo_path = write_parquet(
-            pending_deliveries(batch, ingested_keys(batch, bronze_ids, read_ledger(s, landing.ledger))),
-            f"{landing.warehouse}/stream/pending/batch_id={batch_id}")
-        todo = s.read.parquet(todo_path)
-        report = convert(s, batch, sheet_rows, manifest, todo, Landing(landing.warehouse))
-        report.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
-        append_to_ledger(todo, landing.ledger)
+        def store(report: DataFrame) -> None:
+            report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id").parquet(results)
+
+        convert_listed(batch.sparkSession, batch, sheet_rows, manifest, landing, f"stream/batch_id={batch_id}", store)
 
-    query = (listing_stream(spark, source_dir, listing_glob, schema).writeStream
+    query = (listing_stream(spark, f"{source_dir.rstrip('/')}/landing_files*.parquet", schema).writeStream
              .foreachBatch(micro_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
     try:
-        return spark.read.parquet(results).select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
+        return spark.read.schema(REPORT_SCHEMA).parquet(results).select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])
     except Exception as error:
         if is_missing_path(error):
             return spark.createDataFrame([], REPORT_SCHEMA)

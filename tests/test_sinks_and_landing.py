@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from ledgerlake.plans.landing import HeaderCollisionError, Landing, run_landing
 from ledgerlake.pensions.datasets import BRONZE_TABLES
 from ledgerlake.sources.files import read_csv, read_partitioned, write_csv, write_parquet, write_partitioned
+from ledgerlake.operators.contract import Contract
+from ledgerlake.plans.landing import converted_bronze
+from ledgerlake.plans.silver import build_silver
 from ledgerlake.sources.ledger import read_ledger
 from ledgerlake.streaming.landing_stream import run_landing_stream
 
@@ -103,7 +106,9 @@ def test_landing_converts_once_and_picks_up_redelivery(spark, scratch):
 
     todo2, report2 = run_landing(spark, source, landing)
     assert todo2.count() == 0 and report2.count() == 0
-    assert read_ledger(spark, landing.ledger).count() == 1
+    # The delivery that bronze already held and the converted one, each once.
+    ledger = [(r["file_id"], r["converted"]) for r in read_ledger(spark, landing.ledger).orderBy("file_id").collect()]
+    assert ledger == [(1, True), (2, True)]
 
     # A changed file delivered again under the same name is a new delivery.
     _deliveries(source, [_listing(1, 1, 10), _listing(3, 1, 10), _listing(2, 2, 20), _listing(4, 3, 30)],
@@ -136,7 +141,7 @@ def test_stream_converts_each_delivery_once_across_restarts(spark, scratch):
     # The same listings arriving again in a new file add nothing.
     pq.write_table(pq.read_table(os.path.join(source, "landing_files.parquet")),
                    os.path.join(source, "landing_files_2.parquet"))
-    third = run_landing_stream(spark, source, landing, checkpoint, listing_glob="landing_files*.parquet")
+    third = run_landing_stream(spark, source, landing, checkpoint)
     assert third.count() == 1
 
 
@@ -158,3 +163,58 @@ def test_silver_rerun_gives_identical_tables(spark, sf001, scratch):
     run_silver(spark, sf001, target, "finance_investments").collect()
     second = sorted(map(tuple, spark.read.parquet(os.path.join(target, "silver", "finance_investments")).collect()), key=repr)
     assert first == second and len(first) > 0
+
+
+def test_columns_keep_their_place_when_a_later_delivery_moves_them(spark, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    landing = Landing(os.path.join(scratch, "wh"))
+    # Made-up deliveries: the second has other columns in another order, one header with a line break.
+    moved = [{"file_id": 4, "sheet": "Combined", "row_number": 1, "cells": ["AVA", "Note\nof plan", "EquableId", "Year"]},
+             {"file_id": 4, "sheet": "Combined", "row_number": 2, "cells": ["9", "n", "7302", "2022"]}]
+    _deliveries(source, [_listing(2, 2, 20)], SHEET)
+    run_landing(spark, source, landing)
+    _deliveries(source, [_listing(2, 2, 20), _listing(4, 3, 30)], SHEET + moved)
+    run_landing(spark, source, landing)
+    rows = converted_bronze(spark, landing, "finance_full", "Combined").orderBy("year")
+    assert [(r["equableid"], r["year"], r["ava"], r["file_id"]) for r in rows.collect()] == [
+        ("7301", "2020", "5", 2), ("7301", "2021", None, 2), ("7302", "2022", "9", 4)]
+    note = next(c for c in rows.columns if c.startswith("note"))
+    assert [r[note] for r in rows.collect()] == [None, None, "n"]
+    typed = build_silver(rows, Contract("finance_full", {"int": ("year",), "float": ("ava",)})).table.orderBy("year")
+    assert [(r["year"], r["ava"]) for r in typed.collect()] == [(2020, 5.0), (2021, None), (2022, 9.0)]
+
+
+def test_delivery_whose_cells_come_later_is_converted_once(spark, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    landing = Landing(os.path.join(scratch, "wh"))
+    _deliveries(source, [_listing(2, 2, 20)], [dict(r, file_id=99) for r in SHEET])
+    new, report = run_landing(spark, source, landing)
+    assert (new.count(), report.count()) == (1, 0)
+    _deliveries(source, [_listing(2, 2, 20)], SHEET)
+    new, report = run_landing(spark, source, landing)
+    assert (new.count(), report.count()) == (0, 1)
+    new, report = run_landing(spark, source, landing)
+    assert (new.count(), report.count()) == (0, 0)
+
+
+def test_stream_replay_after_a_stop_keeps_its_report(spark, scratch):
+    source = os.path.join(scratch, "in")
+    os.makedirs(source)
+    _deliveries(source, [_listing(1, 1, 10), _listing(2, 2, 20)], SHEET, bronze_ids=[1])
+    listing = os.path.join(source, "landing_files.parquet")
+    os.rename(listing, os.path.join(source, "part"))
+    os.makedirs(listing)
+    os.rename(os.path.join(source, "part"), os.path.join(listing, "part-0.parquet"))
+    landing, checkpoint = Landing(os.path.join(scratch, "wh")), os.path.join(scratch, "cp")
+    assert run_landing_stream(spark, source, landing, checkpoint).count() == 1
+    # As if the run had ended after the ledger was written and before the batch was committed.
+    os.remove(os.path.join(checkpoint, "commits", "0"))
+    if os.path.exists(os.path.join(checkpoint, "commits", ".0.crc")):
+        os.remove(os.path.join(checkpoint, "commits", ".0.crc"))
+    assert run_landing_stream(spark, source, landing, checkpoint).count() == 1
+    # A delivery that bronze held from the start is listed again under a new id.
+    pq.write_table(pa.Table.from_pylist([_listing(7, 1, 10)], pq.read_schema(os.path.join(listing, "part-0.parquet"))),
+                   os.path.join(listing, "part-1.parquet"))
+    assert run_landing_stream(spark, source, landing, checkpoint).count() == 1

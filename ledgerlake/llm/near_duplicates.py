@@ -1,9 +1,10 @@
 """Near-duplicate detection: MinHash with banding, verification, and connected components.
 
-1. Each text becomes its set of hashed five-word shingles and a signature of universal hash minima.
+1. Each text becomes its set of hashed five-word shingles (64 bits to count them and to find equal sets, 32 of them
+   to intersect two sets) and a signature of universal hash minima.
 2. Documents with equal sets form a class, represented by the smallest id. Copies are never paired.
 3. Representatives that agree on all minima of a band share a bucket. Each bucket tests its smallest member against
-   the others. Members that this leaves in other components are then tested in turn, a few for each bucket and
+   the others. Members that this leaves in other components are then tested in turn, some for each bucket and
    round, until every bucket is one component or each of its members outside the largest one has met all others.
    No bucket is expanded into all its pairs, however large it is, and no partner is left out.
 4. Pairs whose signatures can't reach the threshold are dismissed; the rest are confirmed on the full sets.
@@ -27,7 +28,7 @@ ROWS = 5
 SIMILARITY_PCT = 85
 # Equal minima, of BANDS * ROWS, that a pair at the threshold reaches but for odds of about one in a million.
 LEAST_EQUAL = 66
-TESTED_PER_ROUND = 8
+TESTED_PER_ROUND = 256
 
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -97,7 +98,7 @@ def _sketch(batches):
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(code, pa.int64()),
              pa.array(check, pa.int64()), pa.array([None if m is None else m.view(np.int32) for m in minima], pa.list_(pa.int32())),
-             pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
+             pa.array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32()))],
             names=["doc_id", "n_shingles", "code", "check", "minima", "shingles"])
 
 
@@ -127,18 +128,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
-    """The pairs ``a``-``b`` whose sets reach the similarity, by signature first and then exactly."""
+def _confirm(pairs: DataFrame, sets: DataFrame, pct: int, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The pairs ``a``-``b`` whose sets reach the similarity, and all that had to be compared in full to find them.
+
+    Signatures dismiss most pairs. Those in ``known`` were compared before and are left out.
+    """
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                     F.col("minima").alias(f"m_{name}"))
     same = F.size(F.filter(F.zip_with("m_a", "m_b", lambda x, y: x == y), lambda e: e))
     sizes = 100 * F.least("n_a", "n_b") >= pct * F.greatest("n_a", "n_b")
-    likely = stage(pairs.join(side("a"), "a").join(side("b"), "b").filter(sizes & (same >= LEAST_EQUAL))
-                   .select("a", "b", "n_a", "n_b"), "likely")
+    likely = pairs.join(side("a"), "a").join(side("b"), "b").filter(sizes & (same >= LEAST_EQUAL)).select("a", "b", "n_a", "n_b")
+    if known is not None:
+        likely = likely.join(known, ["a", "b"], "left_anti")
+    likely = stage(likely, "likely")
     full = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"s_{name}"))
     shared = F.size(F.array_intersect("s_a", "s_b"))
-    return (likely.join(full("a"), "a").join(full("b"), "b").withColumn("shared", shared)
-            .filter(100 * F.col("shared") >= pct * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
+    linked = (likely.join(full("a"), "a").join(full("b"), "b").withColumn("shared", shared)
+              .filter(100 * F.col("shared") >= pct * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
+    return linked, likely.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
@@ -151,21 +158,25 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> Da
     """
     kind = dict(docs.dtypes)["doc_id"]
     sketches = stage(docs.select("doc_id", "text").mapInArrow(
-        _sketch, f"doc_id {kind}, n_shingles bigint, code bigint, check bigint, minima array<int>, shingles array<bigint>"),
+        _sketch, f"doc_id {kind}, n_shingles bigint, code bigint, check bigint, minima array<int>, shingles array<int>"),
         "sketches")
     known = sketches.filter("code is not null and doc_id is not null")
     classes = stage(known.groupBy("code", "check").agg(F.min("doc_id").alias("first")), "classes")
-    sets = known.join(classes.withColumnRenamed("first", "doc_id"), ["code", "check", "doc_id"], "left_semi")
-    sets = sets.select("doc_id", "n_shingles", "minima", "shingles")
+    firsts = known.select("code", "check", "doc_id", "minima").join(
+        classes.withColumnRenamed("first", "doc_id"), ["code", "check", "doc_id"], "left_semi")
 
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
         b, *[F.get("minima", b * ROWS + k) for k in range(ROWS)])))
-    members = sets.select(F.col("doc_id").alias("member"), band.alias("bucket")).distinct()
+    members = firsts.select(F.col("doc_id").alias("member"), band.alias("bucket")).distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("pivot")).filter("n > 1")
     buckets = stage(members.join(sizes.select("bucket", "pivot"), "bucket"), "buckets")
+    # Full sets are moved once, and only those of documents that have a candidate go further.
+    paired = stage(buckets.select(F.col("member").alias("doc_id")).distinct(), "paired")
+    sets = stage(known.select("doc_id", "n_shingles", "minima", "shingles").join(paired, "doc_id", "left_semi"), "sets")
 
-    links = stage(_confirm(buckets.filter("member <> pivot").select(F.col("pivot").alias("a"), F.col("member").alias("b"))
-                           .distinct(), sets, similarity_pct), "links")
+    pairs = buckets.filter("member <> pivot").select(F.col("pivot").alias("a"), F.col("member").alias("b")).distinct()
+    linked, compared = _confirm(pairs, sets, similarity_pct)
+    links = stage(linked, "links")
     tested = buckets.select("bucket", F.col("pivot").alias("member")).distinct()
     while True:
         components = connected_components(links)
@@ -180,10 +191,12 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> Da
                        .filter(F.col("turn") <= TESTED_PER_ROUND).drop("turn"), "probes")
         if probes.isEmpty():
             break
-        others = apart.select("bucket", F.col("member").alias("other"), F.col("component").alias("theirs"))
+        others = apart.join(tested, ["bucket", "member"], "left_anti").select(
+            "bucket", F.col("member").alias("other"), F.col("component").alias("theirs"))
         pairs = probes.join(others, "bucket").filter("component <> theirs").select(
             F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
-        links = stage(links.union(_confirm(pairs, sets, similarity_pct)), "links")
+        linked, more = _confirm(pairs, sets, similarity_pct, compared)
+        links, compared = stage(links.union(linked), "links"), compared.union(more)
         tested = stage(tested.union(probes.select("bucket", "member")), "tested")
 
     reached = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(

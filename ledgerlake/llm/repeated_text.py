@@ -12,7 +12,7 @@ and they are never moved:
    for each group that still agrees. Suffixes that agree in all ``LENGTH`` bytes are repeats of the earliest.
 
 Hashes travel as packed arrays, one for each slice of text and part, so their number of rows stays small. The number
-of parts follows the measured size of the text.
+of parts follows the measured size of the text, with a few more so that a small input keeps all cores busy.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ LENGTH = 50
 GRAM = 20
 SHALLOW = 24
 PART_BYTES = 48 << 20
+LEAST_PARTS = 16
 SLICE = 4 << 20
 
 _BASE = 0xD6E8FEB86659FD93
@@ -265,7 +266,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     rows = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST)).alias("id"),
                        F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    parts = LEAST_PARTS + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     packed = rows.select("id", "text").mapInArrow(
         _exchange(parts), "part int, anchors binary, codes binary, tails binary, ids binary")
     shared = packed.groupBy("part").applyInArrow(_shared_regions, "id bigint, found binary")

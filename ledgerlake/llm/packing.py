@@ -88,8 +88,9 @@ def pack(docs: DataFrame, lengths: Sequence[int] = LENGTHS, pieces_per_task: int
         "doc_id", "start", F.least(F.lit(longest), F.col("all") - F.col("start")).alias("size")), "pieces")
 
     def place(batches):
-        table = pa.Table.from_batches(list(batches))
-        if table.num_rows:
+        pieces = list(batches)
+        if pieces:
+            table = pa.Table.from_batches(pieces)
             chosen, places, final = best_fit(table.column("size").to_numpy(), lengths)
             first = TaskContext.get().partitionId() << 32
             table = table.append_column("sequence_id", pa.array(chosen + first)).append_column(

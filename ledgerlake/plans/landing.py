@@ -38,6 +38,9 @@ from ledgerlake.sources.xlsx import read_workbooks, sheet_rows_for_listings
 
 log = logging.getLogger(__name__)
 
+# Place of a row in its sheet. Normalised headers hold no space, so none can clash with it.
+ROW_NUMBER = "row number"
+
 REPORT_SCHEMA = "file_id bigint, sheet string, dataset string, data_rows bigint, columns bigint"
 
 
@@ -103,9 +106,11 @@ def _chosen_files(listings: DataFrame, todo: DataFrame, sheet_rows: DataFrame) -
 
 
 def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, manifest: DataFrame,
-            todo: DataFrame, landing: Landing) -> DataFrame:
+            todo: DataFrame, landing: Landing, numbered: bool = False) -> DataFrame:
     """Convert the found sheets of the ``todo`` deliveries; returns the stored conversion report.
 
+    With ``numbered``, the bronze tables also hold each row's number in its sheet.
+
     Sheet status and the per-sheet header table (one row per sheet) are stored first; every later step reads
     them, so each per-dataset write is a scan of the cells joined to that small table, with no shuffle.
     """
@@ -158,10 +163,13 @@ def convert(spark: SparkSession, listings: DataFrame, sheet_rows: DataFrame, man
     maps = heads.select("file_id", "sheet", "where")
 
     def write_table(ds: str, sheet: str, cols: dict[str, int]) -> str:
-        columns = extend_columns(spark, landing, ds, sheet, [c for c, _ in sorted(cols.items(), key=lambda kv: (kv[1], kv[0]))])
+        names = [c for c, _ in sorted(cols.items(), key=lambda kv: (kv[1], kv[0]))]
+        columns = extend_columns(spark, landing, ds, sheet, names + [ROW_NUMBER] * numbered)
         part = data.where((F.col("dataset") == ds) & (F.col("sheet") == sheet)).join(maps, ["file_id", "sheet"])
-        part = part.select(
-            *[F.try_element_at("cells", F.element_at("where", F.lit(c))).alias(c) for c in columns], "file_id")
+        value = {c: F.try_element_at("cells", F.element_at("where", F.lit(c))) for c in columns}
+        if ROW_NUMBER in value:
+            value[ROW_NUMBER] = F.col("row_number").cast("string")
+        part = part.select(*[v.alias(c) for c, v in value.items()], "file_id")
         return write_csv(part.hint("rebalance", "file_id"), landing.bronze(ds, sheet), partition_by=["file_id"], dynamic=True)
 
     run_concurrently([lambda k=k, v=v: write_table(k[0], k[1], v) for k, v in sorted(layout.items())])
@@ -187,7 +195,7 @@ def run_landing(spark: SparkSession, source_dir: str, landing: Landing,
 
 
 def convert_listed(spark: SparkSession, listings: DataFrame, cells: DataFrame, manifest: DataFrame, landing: Landing,
-                   reports: str = "reports", store=None) -> tuple[DataFrame, DataFrame]:
+                   reports: str = "reports", store=None, numbered: bool = False) -> tuple[DataFrame, DataFrame]:
     """Convert what the ledger doesn't hold as converted; returns (deliveries new to the ledger, conversion report).
 
     ``store`` gets the report before the ledger is written.
@@ -197,7 +205,7 @@ def convert_listed(spark: SparkSession, listings: DataFrame, cells: DataFrame, m
     todo_path = write_parquet(pending_deliveries(listings, ledger.where("converted")),
                               f"{landing.warehouse}/{reports}/unconverted_deliveries")
     new, todo = spark.read.parquet(new_path), spark.read.parquet(todo_path)
-    report = convert(spark, listings, cells, manifest, todo, landing)
+    report = convert(spark, listings, cells, manifest, todo, landing, numbered)
     if store is not None:
         store(report)
     converted = _chosen_files(listings, todo, cells)
@@ -223,7 +231,8 @@ def converted_bronze(spark: SparkSession, landing: Landing, dataset: str, sheet:
     columns = stored_columns(spark, landing, dataset, sheet)
     if not columns:
         return None
-    return read_csv(spark, landing.bronze(dataset, sheet), columns).withColumn("file_id", F.col("file_id").cast("bigint"))
+    return read_csv(spark, landing.bronze(dataset, sheet), columns).withColumn(
+        "file_id", F.col("file_id").cast("bigint")).drop(ROW_NUMBER)
 
 
 def sheet_status(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,16 +35,19 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None, d
     return path
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str], multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str], multiline: bool = True,
+             missing_tokens: bool = True) -> DataFrame:
     """Read a headed CSV table written by :func:`write_csv` as text, the 19 missing tokens becoming null.
 
+    Without ``missing_tokens`` only empty fields are null.
+
     ``multiline`` allows newlines inside quoted values; such files cannot be split, so parallelism comes from
     the number of parts.
     """
     schema = StructType([StructField(c, StringType()) for c in columns])
     df = (spark.read.options(**CSV_OPTIONS).option("multiLine", str(multiline).lower())
           .option("enforceSchema", "true").schema(schema).csv(path))
-    return csv_scan(df)
+    return csv_scan(df) if missing_tokens else df
 
 
 def write_parquet(df: DataFrame, path: str, truncate_millis: bool = True) -> str:

@@ -5,8 +5,8 @@ and each file is decoded inside ``mapInPandas`` with the standard library's ``zi
 ``xml.etree.ElementTree``. A workbook cannot be split, so parallelism comes from the number of files;
 output is yielded in bounded batches, so a large sheet never sits in memory as one frame.
 
-Cell text follows what a spreadsheet reader shows: shared, inline and rich-text strings as text; whole
-numbers without a fraction; other numbers as Python floats print; date-styled numbers as
+Cell text follows what a spreadsheet reader shows: shared, inline and rich-text strings as text; numbers in
+the fewest digits that give the same 64-bit float, never with an exponent; date-styled numbers as
 ``YYYY-MM-DD HH:MM:SS`` (1900 and 1904 date systems); booleans as ``True``/``False``; error cells and
 empty cells as null; formulas as their cached values.
 """
@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -100,14 +102,18 @@ def _as_date(serial: float, date1904: bool) -> str:
         base = dt.datetime(1904, 1, 1)
     else:
         base = dt.datetime(1899, 12, 30) if serial >= 60 else dt.datetime(1899, 12, 31)
-    value = base + dt.timedelta(days=serial)
-    value = value.replace(microsecond=round(value.microsecond / 1000) * 1000 % 1000000)
-    text = value.strftime("%Y-%m-%d %H:%M:%S")
-    return text + (f".{value.microsecond:06d}" if value.microsecond else "")
+    return (base + dt.timedelta(seconds=round(serial * 86400))).strftime("%Y-%m-%d %H:%M:%S")
 
 
 def _number(v: str) -> str:
-    return v if re.fullmatch(r"-?\d+", v) else repr(float(v))
+    text = format(Decimal(repr(float(v))), "f")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
+def sheet_names(data: bytes) -> list[str]:
+    """Names of all sheets of a workbook, in its order."""
+    with zipfile.ZipFile(io.BytesIO(data)) as z:
+        return [name for name, _ in _sheets(z)[0]]
 
 
 def decode_workbook(data: bytes, sheets: set[str] | None = None) -> Iterator[tuple[str, int, list]]:
@@ -171,6 +177,45 @@ def _decode_batches(sheets: set[str] | None):
     return run
 
 
+def _decode_deliveries(headers_only: bool):
+    columns = ["file_id", "sheet", "row_number", "cells", "problem"]
+
+    def rows_of(file_id: int, content: bytes, sheets: set[str]) -> Iterator[tuple]:
+        try:
+            names = sheet_names(content)
+            for _ in decode_workbook(content, sheets):
+                pass
+        except Exception as error:
+            yield file_id, None, None, None, f"{type(error).__name__}: {error}"
+            return
+        for name in names:
+            yield file_id, name, 0, [], None
+        for sheet, number, cells in decode_workbook(content, sheets):
+            if number == 1 or (not headers_only and any(cells)):
+                yield file_id, sheet, number, [c or None for c in cells], None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file_id, content, sheets in zip(batch["file_id"], batch["content"], batch["sheets"]):
+                rows = rows_of(int(file_id), bytes(content), set(sheets))
+                while part := list(itertools.islice(rows, BATCH_ROWS)):
+                    yield pd.DataFrame(part, columns=columns).astype({"row_number": "Int64"})
+    return run
+
+
+def decode_deliveries(files: DataFrame, headers_only: bool = False) -> DataFrame:
+    """Decoded rows of workbooks held in a table: ``file_id, sheet, row_number, cells, problem``.
+
+    ``files`` has ``file_id``, ``content`` (the workbook's bytes) and ``sheets`` (the names to decode). Every sheet of a
+    workbook, decoded or not, also has a row 0 without cells, so that sheets are known even when empty. Blank lines are
+    left out. Each workbook is read to its end before any row is given: one that can't be read gives a single row with
+    only its ``file_id`` and ``problem``, and the others go on.
+    """
+    return files.select("file_id", "content", "sheets").mapInPandas(
+        _decode_deliveries(headers_only),
+        "file_id bigint, sheet string, row_number bigint, cells array<string>, problem string")
+
+
 def read_workbooks(spark: SparkSession, location: str, sheets: list[str] | None = None,
                    glob: str = "*.xlsx") -> DataFrame:
     """Decoded rows of every workbook under ``location``: path, size_bytes, sheet, row_number, cells.

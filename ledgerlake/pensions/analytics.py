@@ -8,6 +8,8 @@ combine and a plan holding a large share of the rows cannot overload one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -300,6 +302,58 @@ def fund_return_summary(current_investments: DataFrame) -> DataFrame:
                       F.when(F.col("n10") > 0, F.col("s10") / F.col("n10")).alias("mean_10year"))
 
 
+def plan_year_scorecard(finance: DataFrame, contributions: DataFrame, investments: DataFrame, allocations: DataFrame,
+                        liabilities: DataFrame, names: DataFrame, states: DataFrame) -> DataFrame:
+    """One line per plan and year that any of the five datasets' current rows holds; what a dataset lacks is null.
+
+    Each dataset is first reduced to one row per plan and year, then the five are stacked and aggregated once.
+    """
+    key = ["equableid", "year"]
+    active = F.max(finite_or_null(F.col("activemembertotal").cast("double"))).cast("bigint")
+    both = _both_finite("ava", "aal")
+    assets, debts = F.sum(F.when(both, F.col("ava"))), F.sum(F.when(both, F.col("aal")))
+    parts = [
+        finance.groupBy(*key).agg(F.when(debts != 0, assets / debts).alias("funded_ratio"), active.alias("active_members")),
+        contribution_shortfall(contributions).select(*key, "paid_ratio"),
+        investments.groupBy(*key).agg(F.avg(finite_or_null("returns_10year")).alias("return_10year")),
+        allocations.groupBy(*key).agg(F.avg(finite_or_null("equityallocationactual")).alias("equity_share")),
+        liabilities.groupBy(*key).agg(F.sum(finite_or_null("aggtotal")).alias("liability_change")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    measures = ["funded_ratio", "paid_ratio", "active_members", "return_10year", "equity_share", "liability_change"]
+    lines = stacked.groupBy(*key).agg(*[F.max(m).alias(m) for m in measures])
+    return lines.join(names.select("equableid", "plan_fullname"), "equableid", "left").join(
+        states, "equableid", "left").select(*key, "plan_fullname", "state", *measures)
+
+
+def shared_measure_reconciliation(panel: DataFrame, others: dict[str, DataFrame], measures: dict[str, list[str]]) -> DataFrame:
+    """Per other dataset, shared measure and year: plans whose values agree, conflict, or are on one side only.
+
+    Values agree if the two sides have at least one in common. ``measures`` names the columns to compare with each of
+    ``others``; a column that a side lacks has no values there. Equal values are merged before plans are counted, so
+    repeated rows change nothing and no plan's lines meet in one task.
+    """
+    key = ["equableid", "year"]
+
+    def cells(df: DataFrame, dataset: str, in_panel: bool) -> DataFrame | None:
+        present = [m for m in measures[dataset] if m in df.columns]
+        if not present:
+            return None
+        wide = df.select(*key, *[F.col(m).cast("double").alias(m) for m in present])
+        return unpivot_columns(wide, key, present, "column_name", "value").where(is_finite(F.col("value"))).select(
+            F.lit(dataset).alias("dataset"), "column_name", *key, "value", F.lit(in_panel).alias("in_panel"))
+
+    sides = [cells(df, name, in_panel) for name, other in others.items() for df, in_panel in ((panel, True), (other, False))]
+    values = reduce(DataFrame.unionByName, [s for s in sides if s is not None])
+    group = ["dataset", "column_name", *key]
+    per_value = values.groupBy(*group, "value").agg(F.max("in_panel").alias("panel"), F.max(~F.col("in_panel")).alias("other"))
+    per_plan = per_value.groupBy(*group).agg(
+        F.max("panel").alias("panel"), F.max("other").alias("other"), F.max(F.col("panel") & F.col("other")).alias("common"))
+    return per_plan.groupBy("dataset", "column_name", "year").agg(
+        F.count_if("common").alias("agree"), F.count_if(F.col("panel") & F.col("other") & ~F.col("common")).alias("conflict"),
+        F.count_if(~F.col("other")).alias("only_panel"), F.count_if(~F.col("panel")).alias("only_other"))
+
+
 def funded_ratio_yoy_change(current_finance: DataFrame) -> DataFrame:
     """Per plan and year with a funded ratio: the ratio, the previous reported year's ratio and the change.
 

@@ -151,6 +151,33 @@ def fund_return_summary(spark: SparkSession, source_dir: str) -> DataFrame:
                                          ["investment_fund", "returns_1year", "returns_10year"]))
 
 
+def plan_year_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Funding, contributions, members, returns, allocation and liability change of every plan and fiscal year."""
+    contributions = silver(spark, source_dir, "finance_contributions", list(CONTRIBUTION_NAMES))
+    return A.plan_year_scorecard(
+        current(spark, source_dir, "finance_full", ["ava", "aal", "activemembertotal"]),
+        current(spark, source_dir, "finance_contributions", ["requiredemployercontribution", "paidemployercontribution"]),
+        current(spark, source_dir, "finance_investments", ["returns_10year"]),
+        current(spark, source_dir, "finance_allocations", ["equityallocationactual"]),
+        current(spark, source_dir, "unfunded_liabilities", ["aggtotal"]),
+        dim_contributions(contributions),
+        A.plan_states(silver(spark, source_dir, "finance_contributions", ["equableid", "stateabbrev"])))
+
+
+def shared_measure_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Do the finance panel and the four specialised finance datasets report the same values?"""
+    contracts = load_contracts(spark, source_dir)
+    floats = {name: [c for c in contract.of_kind("float") if c != "month"] for name, contract in contracts.items()}
+    measures = {name: [c for c in floats["finance_full"] if c in floats.get(name, [])] for name in (
+        "finance_contributions", "finance_investments", "finance_allocations", "unfunded_liabilities")}
+
+    def rows(name: str, columns: list[str]) -> DataFrame:
+        held = DATASETS[name].read_bronze(spark, source_dir).columns
+        return current(spark, source_dir, name, [c for c in columns if c in held], copies_matter=False)
+
+    panel = rows("finance_full", list(dict.fromkeys(c for columns in measures.values() for c in columns)))
+    return A.shared_measure_reconciliation(panel, {name: rows(name, columns) for name, columns in measures.items()}, measures)
+
 
 def funded_ratio_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-over-year change of each plan's funded ratio, from current finance lines."""

@@ -176,10 +176,9 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> Da
 
     pairs = buckets.filter("member <> pivot").select(F.col("pivot").alias("a"), F.col("member").alias("b")).distinct()
     linked, compared = _confirm(pairs, sets, similarity_pct)
-    links = stage(linked, "links")
+    components = connected_components(linked)
     tested = buckets.select("bucket", F.col("pivot").alias("member")).distinct()
     while True:
-        components = connected_components(links)
         placed = buckets.select("bucket", "member").join(components.withColumnRenamed("node", "member"), "member", "left") \
             .withColumn("component", F.coalesce("component", "member"))
         shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
@@ -196,7 +195,10 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> Da
         pairs = probes.join(others, "bucket").filter("component <> theirs").select(
             F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
         linked, more = _confirm(pairs, sets, similarity_pct, compared)
-        links, compared = stage(links.union(linked), "links"), compared.union(more)
+        linked, compared = stage(linked, "links"), compared.union(more)
+        if not linked.isEmpty():
+            # Components stand for all links found before, so only new links are reduced.
+            components = connected_components(components.toDF("a", "b").union(linked))
         tested = stage(tested.union(probes.select("bucket", "member")), "tested")
 
     reached = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(

@@ -3,12 +3,14 @@
 1. Each text becomes its set of hashed five-word shingles (64 bits to count them and to find equal sets, 32 of them
    to intersect two sets) and a signature of universal hash minima.
 2. Documents with equal sets form a class, represented by the smallest id. Copies are never paired.
-3. Representatives that agree on all minima of a band share a bucket. Each bucket tests its smallest member against
-   the others. Members that this leaves in other components are then tested in turn, some for each bucket and
-   round, until every bucket is one component or each of its members outside the largest one has met all others.
-   No bucket is expanded into all its pairs, however large it is, and no partner is left out.
-4. Pairs whose signatures can't reach the threshold are dismissed; the rest are confirmed on the full sets.
-5. Links are reduced to components by alternating large-star and small-star steps.
+3. Representatives that agree on all minima of a band share a bucket. Its most central member, the one that meets most
+   others over all buckets, is the pivot, and all others are tested against it.
+4. Two members A and B that the pivot P leaves in different components can only be similar if they differ from P in the
+   same shingles. (If they shared no difference, A and B would be further apart than each is from P, so both would be
+   linked with P.) Members are therefore joined on the rarest of their differences from P, as many as any partner
+   requires. This finds every link of a bucket without pairing all its members.
+5. Pairs whose signatures can't reach the threshold are dismissed; the rest are confirmed on the full sets.
+6. Links are reduced to components by alternating large-star and small-star steps.
 """
 
 from __future__ import annotations
@@ -16,7 +18,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import offsets, raw, slices
@@ -28,7 +29,6 @@ ROWS = 5
 SIMILARITY_PCT = 85
 # Equal minima, of BANDS * ROWS, that a pair at the threshold reaches but for odds of about one in a million.
 LEAST_EQUAL = 66
-TESTED_PER_ROUND = 256
 
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -128,24 +128,56 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, pct: int, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """The pairs ``a``-``b`` whose sets reach the similarity, and all that had to be compared in full to find them.
-
-    Signatures dismiss most pairs. Those in ``known`` were compared before and are left out.
-    """
+def _confirm(pairs: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
+    """The pairs ``a``-``b`` whose sets reach the similarity; signatures dismiss most others before sets are moved."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                                     F.col("minima").alias(f"m_{name}"))
     same = F.size(F.filter(F.zip_with("m_a", "m_b", lambda x, y: x == y), lambda e: e))
     sizes = 100 * F.least("n_a", "n_b") >= pct * F.greatest("n_a", "n_b")
-    likely = pairs.join(side("a"), "a").join(side("b"), "b").filter(sizes & (same >= LEAST_EQUAL)).select("a", "b", "n_a", "n_b")
-    if known is not None:
-        likely = likely.join(known, ["a", "b"], "left_anti")
-    likely = stage(likely, "likely")
+    likely = stage(pairs.join(side("a"), "a").join(side("b"), "b").filter(sizes & (same >= LEAST_EQUAL))
+                   .select("a", "b", "n_a", "n_b"), "likely")
     full = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"s_{name}"))
     shared = F.size(F.array_intersect("s_a", "s_b"))
-    linked = (likely.join(full("a"), "a").join(full("b"), "b").withColumn("shared", shared)
-              .filter(100 * F.col("shared") >= pct * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
-    return linked, likely.select("a", "b")
+    return (likely.join(full("a"), "a").join(full("b"), "b").withColumn("shared", shared)
+            .filter(100 * F.col("shared") >= pct * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
+
+
+def _apart(groups: DataFrame, components: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
+    """Pairs ``a``-``b`` of members of one pivot that may be similar though they are in different components.
+
+    Sets A and B are similar if they differ in at most ``(100 - pct) / (100 + pct) * (|A| + |B|)`` shingles. With d(A)
+    and d(B) differences from the pivot, of which c are common, they differ in ``d(A) + d(B) - 2c``. That gives the
+    least c, and so how far down A's ordered differences the first common one can be. The order changes only the cost.
+    """
+    placed = groups.join(components.toDF("member", "component"), "member", "left").withColumn(
+        "component", F.coalesce("component", "member"))
+    centre = components.toDF("pivot", "centre")
+    placed = placed.join(centre, "pivot", "left").withColumn("outside", F.col("component") != F.coalesce("centre", "pivot"))
+    # One member outside the pivot's component needs a second member to be linked with.
+    open_groups = placed.groupBy("pivot").agg(F.count("*").alias("members"), F.max("outside").alias("open")) \
+        .filter("open and members > 1")
+    full = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"s_{name}"))
+    differences = stage(
+        placed.join(open_groups.select("pivot", "members"), "pivot").join(full("pivot"), "pivot")
+        .join(full("member").join(sets.select(F.col("doc_id").alias("member"), "n_shingles"), "member"), "member")
+        .select("pivot", "member", "component", "outside", "members", "n_shingles", F.concat(
+            F.array_except("s_member", "s_pivot"), F.array_except("s_pivot", "s_member")).alias("differences")), "differences")
+    usual = (differences.select("pivot", "members", F.explode("differences").alias("shingle")).groupBy("pivot", "shingle")
+             .agg(F.count("*").alias("n"), F.first("members").alias("members")).filter("n > 2 and 4 * n > members")
+             .groupBy("pivot").agg(F.collect_list("shingle").alias("usual")))
+    usual_ones = F.coalesce("usual", F.array().cast("array<int>"))
+    ordered = F.concat(F.array_except("differences", usual_ones), F.array_intersect("differences", usual_ones))
+    reach = F.floor((100 - pct) * F.col("n_shingles") / pct).cast("int") + 1
+    keyed = differences.join(usual, "pivot", "left").select(
+        "pivot", "member", "component", "outside", "n_shingles", F.size("differences").alias("d"),
+        F.posexplode(F.slice(ordered, 1, reach)).alias("at", "shingle"))
+    x, y = keyed.filter("outside").alias("x"), keyed.alias("y")
+    common = F.least(F.col("x.d") - F.col("x.at"), F.col("y.d") - F.col("y.at"))
+    enough = 2 * (100 + pct) * common >= (100 + pct) * (F.col("x.d") + F.col("y.d")) \
+        - (100 - pct) * (F.col("x.n_shingles") + F.col("y.n_shingles"))
+    met = x.join(y, (F.col("x.pivot") == F.col("y.pivot")) & (F.col("x.shingle") == F.col("y.shingle"))
+                 & (F.col("x.component") != F.col("y.component")) & enough)
+    return met.select(F.least("x.member", "y.member").alias("a"), F.greatest("x.member", "y.member").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> DataFrame:
@@ -168,38 +200,20 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> Da
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
         b, *[F.get("minima", b * ROWS + k) for k in range(ROWS)])))
     members = firsts.select(F.col("doc_id").alias("member"), band.alias("bucket")).distinct()
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("pivot")).filter("n > 1")
-    buckets = stage(members.join(sizes.select("bucket", "pivot"), "bucket"), "buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    buckets = stage(members.join(sizes, "bucket"), "buckets")
+    met = buckets.groupBy("member").agg(F.sum("n").alias("met"))
+    pivots = buckets.join(met, "member").groupBy("bucket").agg(F.max_by("member", F.struct("met", "member")).alias("pivot"))
+    groups = stage(buckets.join(pivots, "bucket").filter("member <> pivot").select("pivot", "member").distinct(), "groups")
     # Full sets are moved once, and only those of documents that have a candidate go further.
-    paired = stage(buckets.select(F.col("member").alias("doc_id")).distinct(), "paired")
-    sets = stage(known.select("doc_id", "n_shingles", "minima", "shingles").join(paired, "doc_id", "left_semi"), "sets")
-
-    pairs = buckets.filter("member <> pivot").select(F.col("pivot").alias("a"), F.col("member").alias("b")).distinct()
-    linked, compared = _confirm(pairs, sets, similarity_pct)
-    components = connected_components(linked)
-    tested = buckets.select("bucket", F.col("pivot").alias("member")).distinct()
-    while True:
-        placed = buckets.select("bucket", "member").join(components.withColumnRenamed("node", "member"), "member", "left") \
-            .withColumn("component", F.coalesce("component", "member"))
-        shares = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        largest = shares.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("parts"))
-        apart = placed.join(largest.filter("parts > 1"), "bucket")
-        waiting = apart.filter("component <> top.component").join(tested, ["bucket", "member"], "left_anti")
-        turn = F.row_number().over(W.partitionBy("bucket").orderBy("member"))
-        probes = stage(waiting.select("bucket", "member", "component", turn.alias("turn"))
-                       .filter(F.col("turn") <= TESTED_PER_ROUND).drop("turn"), "probes")
-        if probes.isEmpty():
-            break
-        others = apart.join(tested, ["bucket", "member"], "left_anti").select(
-            "bucket", F.col("member").alias("other"), F.col("component").alias("theirs"))
-        pairs = probes.join(others, "bucket").filter("component <> theirs").select(
-            F.least("member", "other").alias("a"), F.greatest("member", "other").alias("b")).distinct()
-        linked, more = _confirm(pairs, sets, similarity_pct, compared)
-        linked, compared = stage(linked, "links"), compared.union(more)
-        if not linked.isEmpty():
-            # Components stand for all links found before, so only new links are reduced.
-            components = connected_components(components.toDF("a", "b").union(linked))
-        tested = stage(tested.union(probes.select("bucket", "member")), "tested")
+    sets = stage(known.select("doc_id", "n_shingles", "minima", "shingles").join(
+        met.select(F.col("member").alias("doc_id")), "doc_id", "left_semi"), "sets")
+
+    components = connected_components(_confirm(groups.toDF("a", "b"), sets, similarity_pct))
+    more = stage(_confirm(_apart(groups, components, sets, similarity_pct), sets, similarity_pct), "more")
+    if not more.isEmpty():
+        # Components stand for all links found before, so only new links are reduced.
+        components = connected_components(components.toDF("a", "b").union(more))
 
     reached = classes.join(components.withColumnRenamed("node", "first"), "first", "left").select(
         "code", "check", F.coalesce("component", "first").alias("component_id"))

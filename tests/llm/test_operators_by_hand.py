@@ -64,6 +64,31 @@ def test_near_duplicates_share_the_smallest_id(docs, nothing):
     assert near_duplicates.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_of_one_text_link_only_when_similar(spark):
+    pick, source = random.Random(2), made_text(50, 150).split()
+
+    def changed(words, times):
+        words = list(words)
+        for _ in range(times):
+            words[pick.randrange(len(words))] = f"new{pick.randrange(10 ** 9)}"
+        return words
+
+    # Some variants are close to the source, many are too far from it, and a few of those are close to each other.
+    far = [changed(source, 5) for _ in range(60)]
+    variants = [changed(source, 1) for _ in range(20)] + far + [changed(words, 1) for words in far[::6]]
+    pick.shuffle(variants)
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in variants]
+    component = list(range(len(sets)))
+    for b in range(len(sets)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(variants)], "doc_id long, text string")
+    found = by_id(near_duplicates.near_duplicates(docs))
+    assert len(set(component)) > 20 and [found[k]["component_id"] for k in range(len(sets))] == component
+
+
 def test_repeated_passages_are_removed_from_later_documents(docs, texts, nothing):
     found, seen = by_id(repeated_text.remove_repeats(docs)), set()
     for k in sorted(texts):

@@ -29,6 +29,8 @@ ROWS = 5
 SIMILARITY_PCT = 85
 # Equal minima, of BANDS * ROWS, that a pair at the threshold reaches but for odds of about one in a million.
 LEAST_EQUAL = 66
+# Text hashed at once in a task; hashing takes about 50 bytes of memory for each of its bytes.
+SLICE = 1 << 20
 
 _LOWER = bytes(c + 32 if 0x41 <= c <= 0x5A else c for c in range(256))
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -90,7 +92,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches):
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE):
         sets = shingle_sets(raw(batch, "text"))
         minima = [signature(s) if len(s) else None for s in sets]
         code = [None if m is None else int(s.sum().view(np.int64)) for s, m in zip(sets, minima)]

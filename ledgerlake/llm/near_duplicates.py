@@ -207,9 +207,10 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> Da
     met = buckets.groupBy("member").agg(F.sum("n").alias("met"))
     pivots = buckets.join(met, "member").groupBy("bucket").agg(F.max_by("member", F.struct("met", "member")).alias("pivot"))
     groups = stage(buckets.join(pivots, "bucket").filter("member <> pivot").select("pivot", "member").distinct(), "groups")
-    # Full sets are moved once, and only those of documents that have a candidate go further.
-    sets = stage(known.select("doc_id", "n_shingles", "minima", "shingles").join(
-        met.select(F.col("member").alias("doc_id")), "doc_id", "left_semi"), "sets")
+    # Only sets of documents that have a candidate go further. Storing their ids first lets Spark know their size, and
+    # send them to the sets instead of moving all sets while they are few.
+    paired = stage(met.select(F.col("member").alias("doc_id")), "paired")
+    sets = stage(known.select("doc_id", "n_shingles", "minima", "shingles").join(paired, "doc_id", "left_semi"), "sets")
 
     components = connected_components(_confirm(groups.toDF("a", "b"), sets, similarity_pct))
     more = stage(_confirm(_apart(groups, components, sets, similarity_pct), sets, similarity_pct), "more")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import credentials, decontamination, near_duplicates, packing, quality
 from ledgerlake.session import stage, table_path
 
+SIMILARITY_PCT = 80
+
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
@@ -20,7 +22,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near-duplicates."""
-    return near_duplicates.remove_duplicates(docs)
+    return near_duplicates.remove_duplicates(docs, SIMILARITY_PCT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

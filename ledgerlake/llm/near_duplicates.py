@@ -15,6 +15,8 @@
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +26,11 @@ from ledgerlake.llm.batches import offsets, raw, slices
 from ledgerlake.session import stage, table_path
 
 SHINGLE = 5
-BANDS = 20
-ROWS = 5
+MINIMA = 100
 SIMILARITY_PCT = 85
-# Equal minima, of BANDS * ROWS, that a pair at the threshold reaches but for odds of about one in a million.
-LEAST_EQUAL = 66
+# Highest odds that a pair at the threshold shares no bucket, and that it has too few equal minima to be compared.
+MISSED_BUCKETS = 1e-5
+MISSED_MINIMA = 1e-6
 # Text hashed at once in a task; hashing takes about 50 bytes of memory for each of its bytes.
 SLICE = 1 << 20
 
@@ -78,7 +80,28 @@ def shingle_sets(texts: list[bytes], size: int = SHINGLE) -> list[np.ndarray]:
     return sets
 
 
-_FACTORS = _mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+def banding(similarity_pct: int) -> tuple[int, int]:
+    """Bands, and minima in each, that let a pair at the threshold share a bucket; the longest such bands.
+
+    Long bands bring few unlike documents together. Under 11 percent even single minima miss too many pairs.
+    """
+    for rows in range(MINIMA, 0, -1):
+        if (1 - (similarity_pct / 100) ** rows) ** (MINIMA // rows) <= MISSED_BUCKETS:
+            return MINIMA // rows, rows
+    raise ValueError(f"similarity_pct is {similarity_pct}; {MINIMA} minima find pairs from 11 percent on")
+
+
+def least_equal(similarity_pct: int) -> int:
+    """Equal minima that a pair at the threshold reaches but for negligible odds."""
+    s, below = similarity_pct / 100, 0.0
+    for equal in range(MINIMA + 1):
+        below += comb(MINIMA, equal) * s ** equal * (1 - s) ** (MINIMA - equal)
+        if below > MISSED_MINIMA:
+            return equal
+    return MINIMA
+
+
+_FACTORS = _mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = _mix(_FACTORS)
 
 
@@ -136,7 +159,7 @@ def _confirm(pairs: DataFrame, sets: DataFrame, pct: int) -> DataFrame:
                                     F.col("minima").alias(f"m_{name}"))
     same = F.size(F.filter(F.zip_with("m_a", "m_b", lambda x, y: x == y), lambda e: e))
     sizes = 100 * F.least("n_a", "n_b") >= pct * F.greatest("n_a", "n_b")
-    likely = stage(pairs.join(side("a"), "a").join(side("b"), "b").filter(sizes & (same >= LEAST_EQUAL))
+    likely = stage(pairs.join(side("a"), "a").join(side("b"), "b").filter(sizes & (same >= least_equal(pct)))
                    .select("a", "b", "n_a", "n_b"), "likely")
     full = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"s_{name}"))
     shared = F.size(F.array_intersect("s_a", "s_b"))
@@ -190,6 +213,7 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> Da
     (or null) is linked with nothing. A row with a null id is linked with nothing and kept. Rows that repeat an id
     share its component if their sets are equal or similar. Other columns are ignored.
     """
+    bands, rows = banding(similarity_pct)
     kind = dict(docs.dtypes)["doc_id"]
     sketches = stage(docs.select("doc_id", "text").mapInArrow(
         _sketch, f"doc_id {kind}, n_shingles bigint, code bigint, check bigint, minima array<int>, shingles array<int>"),
@@ -199,8 +223,8 @@ def near_duplicates(docs: DataFrame, similarity_pct: int = SIMILARITY_PCT) -> Da
     firsts = known.select("code", "check", "doc_id", "minima").join(
         classes.withColumnRenamed("first", "doc_id"), ["code", "check", "doc_id"], "left_semi")
 
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(
-        b, *[F.get("minima", b * ROWS + k) for k in range(ROWS)])))
+    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(
+        b, *[F.get("minima", b * rows + k) for k in range(rows)])))
     members = firsts.select(F.col("doc_id").alias("member"), band.alias("bucket")).distinct()
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     buckets = stage(members.join(sizes, "bucket"), "buckets")

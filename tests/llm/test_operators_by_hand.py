@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from ledgerlake.llm import credentials, decontamination, html_text, language, near_duplicates, packing, quality
 from ledgerlake.llm import repeated_text, toxicity, urls
 
@@ -89,6 +90,20 @@ def test_near_duplicates_of_one_text_link_only_when_similar(spark):
     assert len(set(component)) > 20 and [found[k]["component_id"] for k in range(len(sets))] == component
 
 
+def test_near_duplicates_are_found_at_lower_similarities(spark):
+    # Each text has 96 shingles, of which its copy changes 10 (81 percent are common) or 22 (63 percent).
+    def pair(k, changes):
+        words = made_text(1000 + k, 100).split()
+        return [(2 * k, " ".join(words)), (2 * k + 1, " ".join(f"new{k}" if i in changes else w for i, w in enumerate(words)))]
+
+    close = spark.createDataFrame([r for k in range(200) for r in pair(k, (20, 60))], "doc_id long, text string")
+    assert corpus_pipeline.drop_near_duplicates(spark, close, "").count() == 200
+    far = spark.createDataFrame([r for k in range(200) for r in pair(k, (10, 30, 50, 70, 98))], "doc_id long, text string")
+    assert near_duplicates.remove_duplicates(far, 62).count() == 200
+    assert near_duplicates.remove_duplicates(far, 66).count() == 400
+    assert near_duplicates.banding(85) == (20, 5) and near_duplicates.least_equal(85) == 66
+
+
 def test_repeated_passages_are_removed_from_later_documents(docs, texts, nothing):
     found, seen = by_id(repeated_text.remove_repeats(docs)), set()
     for k in sorted(texts):

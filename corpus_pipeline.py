@@ -37,8 +37,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Places every text in training sequences."""
-    return packing.pack(docs)
+    """The training sequences that hold all texts."""
+    return packing.pack_texts(docs)
 
 
 STAGES = [
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents under ``sf_dir`` and returns the packed placement."""
+    """Applies all stages to the documents under ``sf_dir`` and returns the packed sequences."""
     docs = spark.read.parquet(table_path(sf_dir, "documents"))
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)

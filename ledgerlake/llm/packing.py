@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.batches import raw, slices
 from ledgerlake.session import stage, table_path
 
 LENGTHS = (2048, 4096, 8192, 16384)
@@ -74,18 +75,11 @@ def best_fit(sizes: np.ndarray, lengths: Sequence[int] = LENGTHS) -> tuple[np.nd
     return out[0], out[1], out[2]
 
 
-def pack(docs: DataFrame, lengths: Sequence[int] = LENGTHS, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
-    """Where every byte of every text goes: one row for each piece.
+def _place(pieces: DataFrame, key: str, lengths: Sequence[int], pieces_per_task: int) -> DataFrame:
+    """``pieces``, stored rows with a ``size``, with their sequence, its length and their place in it.
 
-    ``sequence_id`` and ``sequence_length`` name the sequence, ``place`` is the piece's first byte in it; ``doc_id``,
-    ``start`` and ``size`` say what is there. A null or empty text has nothing to place and no row. Repeated rows
-    are placed each for itself. Other columns are ignored. Pieces are dealt evenly over tasks, whatever their ids.
+    ``key`` is the schema of the other columns. Pieces are dealt evenly over tasks, whatever their ids.
     """
-    longest = max(lengths)
-    size = F.octet_length("text")
-    pieces = stage(docs.filter(size > 0).select("doc_id", size.alias("all"), F.explode(
-        F.sequence(F.lit(0), size - 1, F.lit(longest))).alias("start")).select(
-        "doc_id", "start", F.least(F.lit(longest), F.col("all") - F.col("start")).alias("size")), "pieces")
 
     def place(batches):
         pieces = list(batches)
@@ -97,22 +91,54 @@ def pack(docs: DataFrame, lengths: Sequence[int] = LENGTHS, pieces_per_task: int
                 "sequence_length", pa.array(final.astype(np.int32))).append_column("place", pa.array(places.astype(np.int32)))
             yield from table.to_batches()
 
-    kind = dict(docs.dtypes)["doc_id"]
     return pieces.repartition(1 + pieces.count() // pieces_per_task).mapInArrow(
-        place, f"doc_id {kind}, start int, size int, sequence_id bigint, sequence_length int, place int")
+        place, f"{key}, size int, sequence_id bigint, sequence_length int, place int")
+
+
+def pack(docs: DataFrame, lengths: Sequence[int] = LENGTHS, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+    """Where every byte of every text goes: one row for each piece.
+
+    ``sequence_id`` and ``sequence_length`` name the sequence, ``place`` is the piece's first byte in it; ``doc_id``,
+    ``start`` and ``size`` say what is there. A null or empty text has nothing to place and no row. Repeated rows
+    are placed each for itself. Other columns are ignored.
+    """
+    longest = max(lengths)
+    size = F.octet_length("text")
+    pieces = stage(docs.filter(size > 0).select("doc_id", size.alias("all"), F.explode(
+        F.sequence(F.lit(0), size - 1, F.lit(longest))).alias("start")).select(
+        "doc_id", "start", F.least(F.lit(longest), F.col("all") - F.col("start")).alias("size")), "pieces")
+    return _place(pieces, f"doc_id {dict(docs.dtypes)['doc_id']}, start int", lengths, pieces_per_task)
 
 
-def assemble(placed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The packed sequences themselves: ``content`` (bytes), ``doc_ids`` and ``places`` of their pieces.
+def pack_texts(docs: DataFrame, lengths: Sequence[int] = LENGTHS, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+    """The packed sequences themselves, one row each, with every byte of every text.
 
-    ``docs`` needs one row for each ``doc_id``. A group is one sequence, so its size is bounded.
+    ``content`` holds the bytes of the pieces one after another. For each piece ``doc_ids`` has its document,
+    ``starts`` its first byte there and ``places`` its first byte in the sequence. Pieces are told apart by a number
+    of their own, so repeated and null ids keep their texts. A group is one sequence, so its size is bounded.
     """
-    piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size"))
-    parts = placed.join(docs.select("doc_id", "text"), "doc_id").groupBy("sequence_id", "sequence_length").agg(
-        F.sort_array(F.collect_list(F.struct("place", "doc_id", piece.alias("piece")))).alias("parts"))
+    longest = max(lengths)
+
+    def cut(batches):
+        for batch in slices(batches, "text"):
+            texts = raw(batch, "text")
+            at = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), longest)]
+            pieces = [texts[row][start:start + longest] for row, start in at]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array([row for row, _ in at], pa.int64())),
+                 pa.array([start for _, start in at], pa.int32()), pa.array([len(p) for p in pieces], pa.int32()),
+                 pa.array(pieces, pa.binary())], names=["doc_id", "start", "size", "piece"])
+
+    # The numbers are stored with the pieces, since a second computation could number them differently.
+    pieces = stage(docs.select("doc_id", "text").mapInArrow(
+        cut, f"doc_id {dict(docs.dtypes)['doc_id']}, start int, size int, piece binary").withColumn(
+        "number", F.monotonically_increasing_id()), "pieces")
+    placed = _place(pieces.select("number", "size"), "number bigint", lengths, pieces_per_task).drop("size")
+    parts = placed.join(pieces, "number").groupBy("sequence_id", "sequence_length").agg(
+        F.sort_array(F.collect_list(F.struct("place", "doc_id", "start", "piece"))).alias("parts"))
     content = F.aggregate("parts", F.lit(b"").cast("binary"), lambda whole, p: F.concat(whole, p["piece"]))
-    return parts.select("sequence_id", "sequence_length", content.alias("content"),
-                        F.col("parts.doc_id").alias("doc_ids"), F.col("parts.place").alias("places"))
+    return parts.select("sequence_id", "sequence_length", content.alias("content"), F.col("parts.doc_id").alias("doc_ids"),
+                        F.col("parts.start").alias("starts"), F.col("parts.place").alias("places"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

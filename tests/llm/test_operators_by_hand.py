@@ -126,6 +126,20 @@ def test_packing_places_every_byte_once(docs, texts, nothing):
     assert packing.pack(nothing).count() == 0
 
 
+def test_packed_sequences_give_every_text_back(spark, docs, texts, nothing):
+    again = [(35, made_text(6, 2500), "x", 1), (5, texts[5], "x", 1), (None, "another without id", "x", 1)]
+    rows = docs.union(spark.createDataFrame(again, docs.schema))
+    pieces = []
+    for r in corpus_pipeline.pack_sequences(spark, rows, "").collect():
+        assert len(r["content"]) <= r["sequence_length"]
+        ends = r["places"][1:] + [len(r["content"])]
+        pieces += [(i, start, bytes(r["content"][a:b])) for i, start, a, b in zip(r["doc_ids"], r["starts"], r["places"], ends)]
+    expected = [(r["doc_id"], k, r["text"].encode()[k:k + 16384]) for r in rows.collect()
+                for k in range(0, len((r["text"] or "").encode()), 16384)]
+    assert sorted(pieces, key=repr) == sorted(expected, key=repr) and len({p[1] for p in pieces}) > 1
+    assert packing.pack_texts(nothing).count() == 0
+
+
 def test_quality_counts_and_missing_labels(spark, docs, texts, nothing):
     labels = spark.createDataFrame([(1, 1), (1, 0), (None, 1)], "doc_id long, quality int")
     found = by_id(quality.judge_quality(docs, labels))

@@ -26,8 +26,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that share a passage with a benchmark item."""
-    return decontamination.remove_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    """Drops documents that share a passage with a benchmark item; a few common words are no passage."""
+    return decontamination.remove_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), short_items=False)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

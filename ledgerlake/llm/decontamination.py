@@ -153,9 +153,14 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW,
-                        block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose text holds no match with any test item."""
+                        block_bytes: int = BLOCK_BYTES, short_items: bool = True) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text holds no match with any test item.
+
+    Without ``short_items`` only matches of a full window count: an item of a few words also occurs in clean texts.
+    """
     for block in _blocks(items, window, block_bytes):
+        if not short_items:
+            block.by_length = {length: found for length, found in block.by_length.items() if length == window}
 
         def keep(batches, block=block):
             for batch in slices(batches, "text"):

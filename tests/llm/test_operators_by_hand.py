@@ -55,6 +55,13 @@ def test_matches_with_benchmark_items(spark, docs, texts, nothing):
     assert decontamination.find_matches(nothing, items).count() == 0
 
 
+def test_short_benchmark_items_drop_no_documents(spark, docs, texts, scratch):
+    items = [(1, "one two"), (2, texts[5].split()[0]), (3, " ".join(texts[7].split()[10:25]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    left = {r["doc_id"] for r in corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch).collect()}
+    assert left == {*texts, None} - {7}
+
+
 def test_near_duplicates_share_the_smallest_id(docs, nothing):
     found = by_id(near_duplicates.near_duplicates(docs))
     assert [found[k]["component_id"] for k in (3, 20, 21, 22, 30, 32)] == [3, 3, 3, 22, 30, 32]

@@ -10,6 +10,8 @@ and they are never moved:
 3. For the others with a shared anchor (about the edges of a repeat) the text itself is exchanged, and their suffixes
    are sorted deep-shallow: multikey quicksort on eight bytes at a time down to ``SHALLOW`` bytes, then a blind trie
    for each group that still agrees. Suffixes that agree in all ``LENGTH`` bytes are repeats of the earliest.
+4. An anchor with more than ``HOT_REGIONS`` such regions would overload the part it belongs to. Its suffixes are dealt
+   over all parts by a hash of their ``LENGTH`` bytes instead, each distinct one once for every slice of text.
 
 Hashes travel as packed arrays, one for each slice of text and part, so their number of rows stays small. The number
 of parts follows the measured size of the text, with a few more so that a small input keeps all cores busy.
@@ -18,6 +20,7 @@ of parts follows the measured size of the text, with a few more so that a small
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +35,15 @@ GRAM = 20
 SHALLOW = 24
 PART_BYTES = 48 << 20
 LEAST_PARTS = 16
+HOT_REGIONS = 1000
 SLICE = 4 << 20
 
 _BASE = 0xD6E8FEB86659FD93
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _CODE_BITS = 40
 _LAST = (1 << 63) - 1
+# Marks of a region that may repeat in part, and of one whose anchor is hot besides.
+_PARTLY, _HOT = np.uint64(1 << 63), np.uint64(3 << 62)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -83,8 +89,12 @@ class Regions:
         self.code = ((code ^ (code >> np.uint64(31))) * _ODD) >> np.uint64(64 - _CODE_BITS)
 
 
+def _anchor_hash(regions: Regions) -> np.ndarray:
+    return ((regions.anchor * _ODD) >> np.uint64(32)).astype(np.uint32)
+
+
 def _shared_regions(table: pa.Table) -> pa.Table:
-    """Of one part: which regions of which document repeat as a whole (code), or may in part (code with a high bit)."""
+    """Of one part: which regions of which document repeat as a whole (code), or may in part (with a mark)."""
     blobs = [[bytes(v) for v in table.column(c).to_pylist()] for c in ("anchors", "codes", "tails", "ids")]
     anchor = np.frombuffer(b"".join(blobs[0]), np.uint32)
     code = np.frombuffer(b"".join(blobs[1]), np.uint32).astype(np.uint64) << np.uint64(8) | np.frombuffer(b"".join(blobs[2]), np.uint8)
@@ -99,8 +109,10 @@ def _shared_regions(table: pa.Table) -> pa.Table:
     several = (np.add.reduceat(new_code, at, dtype=np.int64) > 1) & (np.minimum.reduceat(ids, at) < np.maximum.reduceat(ids, at))
     whole = ids > first
     partly = ~whole & several[group]
+    hot = partly & (np.add.reduceat(partly, at, dtype=np.int64) > HOT_REGIONS)[group]
     found = whole | partly
-    ids, code = ids[found], code[found] | (partly[found].astype(np.uint64) << np.uint64(63))
+    mark = np.where(hot, _HOT, np.where(partly, _PARTLY, np.uint64(0)))
+    ids, code = ids[found], (code | mark)[found]
     order = np.argsort(ids, kind="stable")
     ids, code = ids[order], code[order]
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(ids)) + 1, [len(ids)]]) if len(ids) else np.zeros(1, np.int64)
@@ -183,18 +195,63 @@ def _sort_part(table: pa.Table) -> pa.Table:
                      "first": pa.array(place[first], pa.int64()), "last": pa.array(place[last], pa.int64())})
 
 
+def _hot_strings(parts: int):
+    """Distinct strings at the starts of hot regions, for each slice: smallest and largest id, and all ids and starts."""
+    def strings(batches):
+        for batch in slices(batches, "text", SLICE):
+            texts = raw(batch, "text")
+            spans = [(k, s["start"], s["end"] - LENGTH + 1) for k, of in enumerate(batch.column("hot").to_pylist()) for s in of]
+            row = np.repeat([k for k, _, _ in spans], [b - a for _, a, b in spans])
+            start = np.concatenate([np.arange(a, b) for _, a, b in spans])
+            text = np.frombuffer(b"".join(texts), np.uint8)
+            at = offsets([len(t) for t in texts])[row] + start
+            windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, LENGTH)[at])
+            ids = batch.column("id").to_numpy()[row]
+            _, one, string = np.unique(windows.view(f"S{LENGTH}").ravel(), return_index=True, return_inverse=True)
+            order = np.lexsort((ids, string))
+            ids, start, cuts = ids[order], start[order].astype(np.int32), offsets(np.bincount(string))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([crc32(windows[k]) % parts for k in one], pa.int32()), pa.array([windows[k].tobytes() for k in one], pa.binary()),
+                pa.array(ids[cuts[:-1]], pa.int64()), pa.array(ids[cuts[1:] - 1], pa.int64()),
+                pa.array([ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                pa.array([start[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
+                names=["part", "string", "low", "high", "ids", "starts"])
+    return strings
+
+
+def _sort_strings(table: pa.Table) -> pa.Table:
+    """Of one part: each string that several documents hold, with the smallest id."""
+    strings = table.column("string").to_pylist()
+    text = np.frombuffer(b"".join(map(bytes, strings)), np.uint8)
+    first = earliest(text, np.arange(len(strings)) * LENGTH, table.column("low").to_numpy())
+    repeated = np.flatnonzero(first < table.column("high").to_numpy())
+    found = {bytes(strings[k]): int(first[k]) for k in repeated}
+    return pa.table({"string": pa.array(list(found), pa.binary()), "first": pa.array(list(found.values()), pa.int64())})
+
+
+def _later_starts(batches):
+    """Where documents after the first one hold a string."""
+    for batch in batches:
+        ids, starts = ([np.frombuffer(bytes(v), kind) for v in batch.column(name).to_pylist()]
+                       for name, kind in (("ids", np.int64), ("starts", np.int32)))
+        for own, start, first in zip(ids, starts, batch.column("first").to_pylist()):
+            later = own > first
+            yield pa.RecordBatch.from_arrays([pa.array(own[later]), pa.array(start[later]), pa.array(start[later] + np.int32(LENGTH))],
+                                             names=["id", "start", "end"])
+
+
 def _exchange(parts: int):
     def pack(batches) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE):
             regions = Regions(raw(batch, "text"))
             ids = batch.column("id").to_numpy()
             part = (regions.anchor >> np.uint64(32)) % np.uint64(parts)
+            anchor = _anchor_hash(regions)
             rows = []
             for k in range(parts):
                 own = np.flatnonzero(part == k)
                 code = regions.code[own]
-                anchor = (regions.anchor[own] * _ODD) >> np.uint64(32)
-                rows.append({"part": k, "anchors": anchor.astype(np.uint32).tobytes(), "ids": ids[regions.doc[own]].tobytes(),
+                rows.append({"part": k, "anchors": anchor[own].tobytes(), "ids": ids[regions.doc[own]].tobytes(),
                              "codes": (code >> np.uint64(8)).astype(np.uint32).tobytes(),
                              "tails": (code & np.uint64(255)).astype(np.uint8).tobytes()})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in (
@@ -213,10 +270,11 @@ def _locate(parts: int):
             texts = raw(batch, "text")
             regions = Regions(texts)
             rows = np.searchsorted(regions.doc, np.arange(len(texts) + 1))
-            spans, opened = [], []
+            spans, opened, hot = [], [], []
             for k, blobs in enumerate(batch.column("found").to_pylist()):
                 spans.append([])
                 opened.append([])
+                hot.append([])
                 if not blobs:
                     continue
                 found = np.frombuffer(b"".join(map(bytes, blobs)), np.uint64)
@@ -224,13 +282,15 @@ def _locate(parts: int):
                 code, start, size = regions.code[own], regions.start[own] - regions.bounds[k], regions.size[own]
                 whole = np.isin(code, found)
                 spans[k] = [{"start": a, "end": a + n} for a, n in zip(start[whole].tolist(), size[whole].tolist())]
-                some = np.isin(code | np.uint64(1 << 63), found)
+                often = np.isin(code | _HOT, found)
+                hot[k] = [{"start": a, "end": a + n} for a, n in zip(start[often].tolist(), size[often].tolist())]
+                some = np.isin(code | _PARTLY, found)
                 part = (regions.anchor[own][some] >> np.uint64(20)) % np.uint64(parts)
                 opened[k] = [{"code": c, "part": p, "start": a, "size": n} for c, p, a, n in zip(
                     code[some].tolist(), part.tolist(), start[some].tolist(), size[some].tolist())]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("id"), batch.column("text"),
-                                              pa.array(spans, _SPANS), pa.array(opened, _OPEN)],
-                                             names=["doc_id", "id", "text", "spans", "opened"])
+                                              pa.array(spans, _SPANS), pa.array(opened, _OPEN), pa.array(hot, _SPANS)],
+                                             names=["doc_id", "id", "text", "spans", "opened", "hot"])
     return locate
 
 
@@ -274,17 +334,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spans = "array<struct<start:int,end:int>>"
     located = stage(rows.join(found, "id", "left").mapInArrow(
         _locate(parts), f"doc_id {kind}, id bigint, text binary, spans {spans}, "
-        "opened array<struct<code:bigint,part:int,start:int,size:int>>"), "located")
+        f"opened array<struct<code:bigint,part:int,start:int,size:int>>, hot {spans}"), "located")
     opened = located.select("id", "text", F.explode("opened").alias("r")).select(
         "id", "r.code", "r.part", F.substring("text", F.col("r.start") + 1, F.col("r.size")).alias("region"))
     runs = opened.dropDuplicates(["id", "code"]).groupBy("part").applyInArrow(
         _sort_part, "id bigint, code bigint, first bigint, last bigint")
     places = located.select("id", F.explode("opened").alias("r")).select("id", "r.code", "r.start").distinct()
     start = F.col("start") + F.col("first")
-    edges = stage(runs.join(places, ["id", "code"]).groupBy("id").agg(F.collect_list(F.struct(
-        start.cast("int").alias("start"), (F.col("start") + F.col("last") + LENGTH).cast("int").alias("end"))).alias("edges")), "edges")
-    closed = located.filter(F.size("opened") == 0).select("doc_id", "text", "spans")
-    both = located.filter(F.size("opened") > 0).join(edges, "id", "left").select(
+    found_edges = runs.join(places, ["id", "code"]).select(
+        "id", start.cast("int").alias("start"), (F.col("start") + F.col("last") + LENGTH).cast("int").alias("end"))
+    strings = located.filter(F.size("hot") > 0).select("id", "text", "hot").mapInArrow(
+        _hot_strings(parts), "part int, string binary, low bigint, high bigint, ids binary, starts binary")
+    firsts = strings.select("part", "string", "low", "high").groupBy("part").applyInArrow(_sort_strings, "string binary, first bigint")
+    hot_edges = strings.select("string", "ids", "starts").join(firsts, "string").mapInArrow(_later_starts, "id bigint, start int, end int")
+    edges = stage(found_edges.union(hot_edges).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("edges")), "edges")
+    is_open = F.size("opened") + F.size("hot") > 0
+    closed = located.filter(~is_open).select("doc_id", "text", "spans")
+    both = located.filter(is_open).join(edges, "id", "left").select(
         "doc_id", "text", F.concat("spans", F.coalesce("edges", F.array().cast(spans))).alias("spans"))
     return closed.union(both).mapInArrow(
         _cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -122,6 +124,24 @@ def test_repeated_passages_are_removed_from_later_documents(docs, texts, nothing
     assert repeated_text.remove_repeats(nothing).count() == 0
 
 
+def test_one_passage_in_many_contexts_is_dealt_over_all_parts(spark):
+    passage = made_text(90, 12)
+    texts = [f"{made_text(2000 + k % 1400, 9)} {passage} {made_text(5000 + k, 9)}" for k in range(1500)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found, seen = by_id(repeated_text.remove_repeats(rows)), set()
+    for k, data in enumerate(t.encode() for t in texts):
+        own = [data[i:i + 50] for i in range(len(data) - 49)]
+        gone = {j for i, s in enumerate(own) if s in seen for j in range(i, i + 50)}
+        seen.update(own)
+        assert found[k]["kept"] == bytes(b for i, b in enumerate(data) if i not in gone)
+    # All regions of one anchor: hashes of the anchor, distinct codes, and one document for each.
+    n = 1500
+    part = pa.table({"anchors": [np.full(n, 7, np.uint32).tobytes()], "codes": [np.arange(n, dtype=np.uint32).tobytes()],
+                     "tails": [bytes(n)], "ids": [np.arange(n).tobytes()]})
+    codes = np.frombuffer(b"".join(repeated_text._shared_regions(part).column("found").to_pylist()), np.uint64)
+    assert len(codes) == n and (codes >> np.uint64(62) == 3).all()
+
+
 def test_packing_places_every_byte_once(docs, texts, nothing):
     rows = packing.pack(docs, (512, 1024, 2048)).collect()
     places = {}

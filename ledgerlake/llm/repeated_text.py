@@ -93,8 +93,13 @@ def _anchor_hash(regions: Regions) -> np.ndarray:
     return ((regions.anchor * _ODD) >> np.uint64(32)).astype(np.uint32)
 
 
+def _full_code(code: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """62 bits that tell regions apart: the code and part of the anchor's hash."""
+    return code | (anchor.astype(np.uint64) & np.uint64((1 << 62 - _CODE_BITS) - 1)) << np.uint64(_CODE_BITS)
+
+
 def _shared_regions(table: pa.Table) -> pa.Table:
-    """Of one part: which regions of which document repeat as a whole (code), or may in part (with a mark)."""
+    """Of one part: which regions of which document repeat as a whole (full code), or may in part (with a mark)."""
     blobs = [[bytes(v) for v in table.column(c).to_pylist()] for c in ("anchors", "codes", "tails", "ids")]
     anchor = np.frombuffer(b"".join(blobs[0]), np.uint32)
     code = np.frombuffer(b"".join(blobs[1]), np.uint32).astype(np.uint64) << np.uint64(8) | np.frombuffer(b"".join(blobs[2]), np.uint8)
@@ -112,7 +117,7 @@ def _shared_regions(table: pa.Table) -> pa.Table:
     hot = partly & (np.add.reduceat(partly, at, dtype=np.int64) > HOT_REGIONS)[group]
     found = whole | partly
     mark = np.where(hot, _HOT, np.where(partly, _PARTLY, np.uint64(0)))
-    ids, code = ids[found], (code | mark)[found]
+    ids, code = ids[found], (_full_code(code, anchor) | mark)[found]
     order = np.argsort(ids, kind="stable")
     ids, code = ids[order], code[order]
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(ids)) + 1, [len(ids)]]) if len(ids) else np.zeros(1, np.int64)
@@ -270,6 +275,7 @@ def _locate(parts: int):
             texts = raw(batch, "text")
             regions = Regions(texts)
             rows = np.searchsorted(regions.doc, np.arange(len(texts) + 1))
+            codes = _full_code(regions.code, _anchor_hash(regions))
             spans, opened, hot = [], [], []
             for k, blobs in enumerate(batch.column("found").to_pylist()):
                 spans.append([])
@@ -279,7 +285,7 @@ def _locate(parts: int):
                     continue
                 found = np.frombuffer(b"".join(map(bytes, blobs)), np.uint64)
                 own = slice(rows[k], rows[k + 1])
-                code, start, size = regions.code[own], regions.start[own] - regions.bounds[k], regions.size[own]
+                code, start, size = codes[own], regions.start[own] - regions.bounds[k], regions.size[own]
                 whole = np.isin(code, found)
                 spans[k] = [{"start": a, "end": a + n} for a, n in zip(start[whole].tolist(), size[whole].tolist())]
                 often = np.isin(code | _HOT, found)

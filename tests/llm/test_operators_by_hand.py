@@ -140,6 +140,8 @@ def test_one_passage_in_many_contexts_is_dealt_over_all_parts(spark):
                      "tails": [bytes(n)], "ids": [np.arange(n).tobytes()]})
     codes = np.frombuffer(b"".join(repeated_text._shared_regions(part).column("found").to_pylist()), np.uint64)
     assert len(codes) == n and (codes >> np.uint64(62) == 3).all()
+    # The same code under another anchor is another region.
+    assert (codes >> np.uint64(40) & np.uint64(0x3FFFFF) == 7).all()
 
 
 def test_packing_places_every_byte_once(docs, texts, nothing):

@@ -3,15 +3,14 @@
 The standard library's parser reads each page once. Its text falls into lines, one for each block element; parts
 that never hold the article (menus, forms, scripts, adverts, comments and the like) are left out as they stream by.
 Each line has a ratio of characters to tags. The ratios are smoothed with a Gaussian, and lines of at least one
-standard deviation form the content cluster. The article is the element marked as one that holds most of the
-cluster's text, with its short lines too; on a page without such an element it is the cluster itself, together with
-the lines between its members that share their parent.
+standard deviation form the content cluster. The text is the whole cluster, together with the lines between its
+members that share their parent. Where a member stands in an element marked as an article, that element's short lines
+belong to the text too.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -72,7 +71,7 @@ class PageLines(HTMLParser):
                 words = COMMENT_WORDS if tag in ARTICLES else SKIPPED_WORDS
                 skipped = any(not words.isdisjoint(_NAMES.findall(value.lower())) for name, value in attrs
                               if value and name in ("class", "id", "role"))
-        if tag in ARTICLES and article is None:
+        if tag in ARTICLES:
             article = self.elements
         if tag not in INLINE and tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"):
             parent = self.elements
@@ -112,18 +111,13 @@ def main_text(page: str) -> str:
     weight = np.convolve(np.ones(len(lines)), SMOOTHING)[2:-2]
     smooth = np.convolve(ratio, SMOOTHING)[2:-2] / weight
     chosen = smooth >= smooth.std()
-    held = Counter()
-    for (text, _, article, _), inside in zip(lines, chosen):
-        held[article] += len(text) * bool(inside)
-    del held[None]
-    if held and max(held.values()):
-        best = max(held, key=held.get)
-        return "\n".join(text for text, _, article, _ in lines if article == best)
+    articles = {lines[k][2] for k in np.flatnonzero(chosen)} - {None}
     first, last = {}, {}
     for k in np.flatnonzero(chosen).tolist():
         first.setdefault(lines[k][3], k)
         last[lines[k][3]] = k
-    return "\n".join(text for k, (text, _, _, parent) in enumerate(lines) if first.get(parent, k + 1) <= k <= last.get(parent, -1))
+    return "\n".join(text for k, (text, _, article, parent) in enumerate(lines)
+                     if article in articles or first.get(parent, k + 1) <= k <= last.get(parent, -1))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

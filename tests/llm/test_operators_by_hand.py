@@ -223,3 +223,13 @@ def test_article_text_without_the_rest_of_the_page():
             "<div class='comment'>noise</div><script>var t='</p>'</script></article><footer>end</footer>")
     assert html_text.main_text(page) == "Title & more\nFirst bold text.\nOk."
     assert html_text.main_text("") == "" and re.search("plain", html_text.main_text("plain words"))
+
+
+def test_article_marks_discard_no_content_outside_them():
+    story = [made_text(k, 60) for k in range(4)]
+    told = "".join(f"<p>{p}</p>" for p in story)
+    links = "<ul>" + "<li><a href='/x'>more</a></li>" * 12 + "</ul>"
+    page = f"<body><div>{told}</div>{links}<article><p>A teaser.</p></article></body>"
+    assert html_text.main_text(page) == "\n".join(story)
+    siblings = "".join(f"<article><h2>Part {k}</h2><p>{p}</p></article>" for k, p in enumerate(story))
+    assert html_text.main_text(f"<main>{links}{siblings}</main>") == "\n".join(f"Part {k}\n{p}" for k, p in enumerate(story))

@@ -1,7 +1,8 @@
 """Main text of web pages from parser events and text-to-tag ratios.
 
 The standard library's parser reads each page once. Its text falls into lines, one for each block element; parts
-that never hold the article (menus, forms, scripts, adverts, comments and the like) are left out as they stream by.
+that hold no text to read, such as scripts, are left out as they stream by. Menus, forms, adverts, comments and the like
+are left out afterwards, unless such an element turns out to enclose the content of the page, as a layout wrapper does.
 Each line has a ratio of characters to tags. The ratios are smoothed with a Gaussian, and lines of at least one
 standard deviation form the content cluster. The text is the whole cluster, together with the lines between its
 members that share their parent. Where a member stands in an element marked as an article, that element's short lines
@@ -23,9 +24,9 @@ from ledgerlake.session import table_path
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("""a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span
 strike strong sub sup time tt u var""".split())
-# Elements, and words in a class or id, that mark what is not part of an article.
-SKIPPED = frozenset("""aside button canvas dialog footer form head header iframe menu nav noscript object script select
-style svg template textarea title""".split())
+# Elements without text to read; elements, and whole names in a class, id or role, that mark what surrounds an article.
+SKIPPED = frozenset("button canvas head iframe noscript object script select style svg template textarea title".split())
+AROUND = frozenset("aside dialog footer form header menu nav".split())
 SKIPPED_WORDS = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
 consent cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices popup promo
 related replies share sharing sidebar social sponsored subscribe widget""".split())
@@ -33,49 +34,65 @@ COMMENT_WORDS = frozenset("comment comments replies disqus".split())
 ARTICLES = frozenset(("article", "main"))
 SMOOTHING = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 _SPACES = re.compile(r"\s+")
-_NAMES = re.compile(r"[a-z0-9]+")
+_OUTSIDE = ("", False, None, 0, None)
+
+
+class Mark:
+    """An element that is left out unless it encloses the content of the page."""
+
+    def __init__(self, outer: Mark | None, comments: bool, links: bool):
+        self.outer = outer
+        self.comments = comments or (outer is not None and outer.comments)
+        self.links = links
+        self.articles = self.own = self.held = 0
+        self.kept = False
 
 
 class PageLines(HTMLParser):
-    """Collects the lines of a page: text, number of tags, enclosing article and parent element."""
+    """Collects the lines of a page: pieces of text with their marks, number of tags, enclosing article and parent."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int | None, int]] = []
-        self.lines: list[tuple[str, int, int | None, int]] = []
-        self.text: list[str] = []
+        self.open: list[tuple[str, bool, int | None, int, Mark | None]] = []
+        self.lines: list[tuple[list[tuple[Mark | None, str]], int, int | None, int]] = []
+        self.text: list[tuple[Mark | None, str]] = []
+        self.marks: list[Mark] = []
+        self.articles = 0
         self.tags = self.elements = 0
 
     def end_line(self):
-        text = _SPACES.sub(" ", "".join(self.text)).strip()
-        if text:
-            _, _, article, parent = self.open[-1] if self.open else ("", False, None, 0)
-            self.lines.append((text, self.tags, article, parent))
+        if any(not text.isspace() for _, text in self.text):
+            _, _, article, parent, _ = self.open[-1] if self.open else _OUTSIDE
+            self.lines.append((self.text, self.tags, article, parent))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
         if tag in VOID:
             if tag in ("br", "hr", "img"):
-                self.text.append(" ")
+                self.text.append((self.open[-1][4] if self.open else None, " "))
             return
         if tag not in INLINE:
             self.end_line()
             if self.open and self.open[-1][0] == "p":
                 self.open.pop()
         self.elements += 1
-        _, skipped, article, parent = self.open[-1] if self.open else ("", False, None, 0)
-        if not skipped:
-            skipped = tag in SKIPPED
-            if not skipped and tag not in ("html", "body"):
-                words = COMMENT_WORDS if tag in ARTICLES else SKIPPED_WORDS
-                skipped = any(not words.isdisjoint(_NAMES.findall(value.lower())) for name, value in attrs
-                              if value and name in ("class", "id", "role"))
+        _, skipped, article, parent, mark = self.open[-1] if self.open else _OUTSIDE
+        skipped = skipped or tag in SKIPPED
+        if not skipped and tag not in ("html", "body"):
+            names = {word for name, value in attrs if value and name in ("class", "id", "role") for word in value.lower().split()}
+            if tag in AROUND or not names.isdisjoint(COMMENT_WORDS if tag in ARTICLES else SKIPPED_WORDS):
+                mark = Mark(mark, not names.isdisjoint(COMMENT_WORDS), tag in ("footer", "menu", "nav"))
+                self.marks.append(mark)
         if tag in ARTICLES:
             article = self.elements
+            if not skipped:
+                self.articles += mark is None or not mark.comments
+                if mark:
+                    mark.articles += 1
         if tag not in INLINE and tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"):
             parent = self.elements
-        self.open.append((tag, skipped, article, parent))
+        self.open.append((tag, skipped, article, parent, mark))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -95,7 +112,52 @@ class PageLines(HTMLParser):
 
     def handle_data(self, data):
         if not (self.open and self.open[-1][1]):
-            self.text.append(data)
+            self.text.append((self.open[-1][4] if self.open else None, data))
+
+
+def _smooth(ratios: list[float]) -> np.ndarray:
+    return np.convolve(ratios, SMOOTHING)[2:-2] / np.convolve(np.ones(len(ratios)), SMOOTHING)[2:-2]
+
+
+def _plain(lines: list) -> list[tuple[str, int, int | None, int]]:
+    """Lines with the text of all pieces that have no mark or a kept one; lines without such text are left out."""
+    joined = ((_SPACES.sub(" ", "".join(t for mark, t in pieces if mark is None or mark.kept)).strip(), *rest) for pieces, *rest in lines)
+    return [line for line in joined if line[0]]
+
+
+def _keep_wrappers(parser: PageLines, comments: bool) -> None:
+    """Keeps the marked elements that enclose the content: more high-ratio text than is outside of all marks.
+
+    Such an element has to enclose an article or, on a page without one, most of that text, which menus and footers
+    never do. Comments only take part if ``comments`` is set.
+    """
+    lines = [([(mark, len(t.strip())) for mark, t in pieces if mark is None or comments or not mark.comments], *rest)
+             for pieces, *rest in parser.lines]
+    lines = [line for line in lines if any(size for _, size in line[0])]
+    if not lines:
+        return
+    smooth = _smooth([sum(size for _, size in pieces) / max(1, tags) for pieces, tags, _, _ in lines])
+    free = total = 0
+    for mark in parser.marks:
+        mark.held = mark.own = 0
+    for (pieces, *_), high in zip(lines, smooth >= smooth.std()):
+        for mark, size in pieces if high else ():
+            total += size
+            if mark is None:
+                free += size
+            else:
+                mark.own += size
+    for mark in reversed(parser.marks):
+        mark.held += mark.own
+        if mark.outer and mark.comments == mark.outer.comments:
+            mark.outer.held += mark.held
+            mark.outer.articles += mark.articles
+    # The order is stable, so an outer element comes before those in it.
+    for mark in sorted(parser.marks, key=lambda m: -m.held):
+        content = mark.articles or not parser.articles and not mark.links and 2 * mark.held > total
+        if content and mark.held > free and (mark.outer is None or mark.outer.kept):
+            mark.kept = True
+            free += mark.own
 
 
 def main_text(page: str) -> str:
@@ -104,12 +166,15 @@ def main_text(page: str) -> str:
     parser.feed(page)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    if parser.marks:
+        _keep_wrappers(parser, comments=False)
+    lines = _plain(parser.lines)
+    if not lines and any(mark.comments for mark in parser.marks):
+        _keep_wrappers(parser, comments=True)
+        lines = _plain(parser.lines)
     if not lines:
         return ""
-    ratio = np.array([len(text) / max(1, tags) for text, tags, _, _ in lines])
-    weight = np.convolve(np.ones(len(lines)), SMOOTHING)[2:-2]
-    smooth = np.convolve(ratio, SMOOTHING)[2:-2] / weight
+    smooth = _smooth([len(text) / max(1, tags) for text, tags, _, _ in lines])
     chosen = smooth >= smooth.std()
     articles = {lines[k][2] for k in np.flatnonzero(chosen)} - {None}
     first, last = {}, {}

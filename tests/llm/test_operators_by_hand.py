@@ -233,3 +233,21 @@ def test_article_marks_discard_no_content_outside_them():
     assert html_text.main_text(page) == "\n".join(story)
     siblings = "".join(f"<article><h2>Part {k}</h2><p>{p}</p></article>" for k, p in enumerate(story))
     assert html_text.main_text(f"<main>{links}{siblings}</main>") == "\n".join(f"Part {k}\n{p}" for k, p in enumerate(story))
+
+
+def test_wrappers_of_the_content_are_not_left_out():
+    story = [made_text(k, 60) for k in range(3)]
+    text, told = "\n".join(story), "".join(f"<p>{p}</p>" for p in story)
+    article = f"<article>{told}</article>"
+    around = "<nav><a>Home</a></nav>{}<div class='sidebar'><p>Some other pages</p></div><footer>The end of it</footer>"
+    for wrapper in ("<div class='has-sidebar'>{}</div>", "<div class='content-sidebar-wrap'>{}</div>", "<form>{}</form>",
+                    "<div class='sidebar'>{}</div>", "<form><div class='widget'>{}</div></form>"):
+        for content in (article, f"<div>{told}</div>"):
+            assert html_text.main_text(f"<body>{wrapper.format(around.format(content))}</body>") == text
+    # Comments and linked articles stay out, however long they are.
+    comments = f"<div id='comments'><article class='comment'><p>{made_text(9, 900)}</p></article></div>"
+    teasers = "<aside><article><p>Another story, told in a few words</p></article></aside>"
+    assert html_text.main_text(f"<body>{article}{teasers}{comments}</body>") == text
+    assert html_text.main_text(f"<body><div class='social'>{article}</div>{comments}</body>") == text
+    assert html_text.main_text("<nav><a>Home</a> <a>News</a></nav><footer>The end of it</footer>") == ""
+    assert html_text.main_text(f"<nav><a>Home</a></nav><div class='comments'>{article}</div>") == text

@@ -36,6 +36,9 @@ TOP = 2000
 UNKNOWN = "und"
 BLOCK_PHRASES = 1_000_000
 MARK_BITS = 26
+SLICE_BYTES = 4 << 20
+CHUNK_CODES = 1 << 16
+BATCH_CODES = 1 << 20
 TOP_GROUPS = 64
 
 # Ends of pieces, which no phrase crosses; as a byte that UTF-8 never has.
@@ -45,15 +48,18 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
 def numbered_texts(docs: DataFrame, salt: int) -> DataFrame:
-    """Texts of each slice as ``codes``, 0 between pieces, with their distinct ``words``; one row for each language."""
+    """Texts of each slice as ``codes`` with a 0 after each piece, by language, and the distinct ``words`` of each slice.
+
+    Codes come in rows of about ``CHUNK_CODES``, cut between pieces, so that tasks never have to hold many at once.
+    """
 
     def number(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             by_language: dict[str, list[bytes]] = {}
             for lang, text in zip(batch.column("lang").to_pylist(), raw(batch, "text")):
                 by_language.setdefault(lang, []).append(text)
             for lang, texts in by_language.items():
-                words = _END.join(texts).translate(_FOLD).replace(_END, b" " + _END + b" ").split()
+                words = (_END.join(texts) + _END).translate(_FOLD).replace(_END, b" " + _END + b" ").split()
                 counts = Counter(words)
                 counts.pop(_END, None)
                 prefix, key = lang.encode() + b"\0", salt.to_bytes(8, "big")
@@ -63,9 +69,12 @@ def numbered_texts(docs: DataFrame, salt: int) -> DataFrame:
                     names=["word", "code", "n"])
                 numbers[_END] = 0
                 codes = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+                ends = np.flatnonzero(codes == 0) + 1
+                cuts = np.unique(np.append(ends[np.searchsorted(ends, np.arange(CHUNK_CODES, len(codes), CHUNK_CODES))], len(codes)))
+                chunks = [part.tobytes() for part in np.split(codes, cuts[:-1])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang]), pa.array([codes.tobytes()], pa.binary()),
-                     pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), held)], names=["lang", "codes", "words"])
+                    [pa.array([lang] * len(chunks)), pa.array(chunks, pa.binary()),
+                     pa.ListArray.from_arrays(pa.array([0] + [len(held)] * len(chunks), pa.int32()), held)], names=["lang", "codes", "words"])
 
     rows = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     return rows.mapInArrow(number, "lang string, codes binary, words array<struct<word:binary,code:bigint,n:bigint>>")
@@ -107,9 +116,17 @@ class Marks:
 
 
 def _all_codes(batches):
+    """Codes of several rows at a time."""
+    held, size = [], 0
     for batch in batches:
         for codes in batch.column("codes"):
-            yield np.frombuffer(codes.as_buffer(), np.int64)
+            held.append(np.frombuffer(codes.as_buffer(), np.int64))
+            size += len(held[-1])
+            if size >= BATCH_CODES:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def busy_pairs(texts: DataFrame, frequent: Marks, least: int) -> Marks:

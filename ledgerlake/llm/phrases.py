@@ -37,8 +37,8 @@ UNKNOWN = "und"
 BLOCK_PHRASES = 1_000_000
 MARK_BITS = 26
 SLICE_BYTES = 4 << 20
-CHUNK_CODES = 1 << 16
-BATCH_CODES = 1 << 20
+CHUNK_CODES = 1 << 9
+BATCH_CHUNKS = 1 << 11
 TOP_GROUPS = 64
 
 # Ends of pieces, which no phrase crosses; as a byte that UTF-8 never has.
@@ -116,17 +116,14 @@ class Marks:
 
 
 def _all_codes(batches):
-    """Codes of several rows at a time."""
-    held, size = [], 0
+    """Codes of up to ``BATCH_CHUNKS`` rows at a time, which lie one after another in the batch."""
     for batch in batches:
-        for codes in batch.column("codes"):
-            held.append(np.frombuffer(codes.as_buffer(), np.int64))
-            size += len(held[-1])
-            if size >= BATCH_CODES:
-                yield np.concatenate(held)
-                held, size = [], 0
-    if held:
-        yield np.concatenate(held)
+        column = batch.column("codes")
+        _, bounds, data = column.buffers()
+        bounds = np.frombuffer(bounds, np.int32)[column.offset:column.offset + len(column) + 1] // 8
+        for at in range(0, len(column), BATCH_CHUNKS):
+            first, last = bounds[at], bounds[min(at + BATCH_CHUNKS, len(column))]
+            yield np.frombuffer(data, np.int64, last - first, 8 * first)
 
 
 def busy_pairs(texts: DataFrame, frequent: Marks, least: int) -> Marks:

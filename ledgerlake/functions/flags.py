@@ -10,7 +10,7 @@ from ledgerlake.functions.text import strip
 # Flag spellings, compared after stripping outer white space and lower-casing.
 TRUE_TOKENS = ("yes", "y", "true", "1", "1.0")
 FALSE_TOKENS = ("no", "n", "false", "0", "0.0")
-MISSING_FLAG_TOKENS = ("n/r", "-", "", "none", "nan", "null")
+MISSING_FLAG_TOKENS = ("n/r", "-", "", "none", "nan")
 
 
 def flag_token(c: str | Column) -> Column:
@@ -25,6 +25,9 @@ def coerce_flag(c: str | Column) -> Column:
 
 
 def is_unknown_flag(c: str | Column) -> Column:
-    """True for a non-null token that is neither a yes, a no nor a missing spelling."""
+    """True for a non-null token that is neither a yes, a no nor a missing spelling.
+
+    The text ``null`` is missing only as the CSV reader knows it, exactly spelled; read first, it never gets here.
+    """
     t = flag_token(c)
     return t.isNotNull() & ~t.isin(*TRUE_TOKENS, *FALSE_TOKENS, *MISSING_FLAG_TOKENS)

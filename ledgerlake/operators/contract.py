@@ -90,9 +90,9 @@ def inferred_type_tests(c: str) -> tuple[Column, Column, Column]:
 
 
 def inferred_type(all_int: Column, all_num: Column, all_bool: Column) -> Column:
-    """Name of the inferred type from the three tests; an empty input counts as all-integer."""
+    """Name of the inferred type from the three tests; a column without rows is text."""
     return (
-        F.when(F.coalesce(all_int, F.lit(True)), F.lit("bigint"))
+        F.when(all_int, F.lit("bigint"))
         .when(all_num, F.lit("double"))
         .when(all_bool, F.lit("boolean"))
         .otherwise(F.lit("string"))
@@ -176,7 +176,7 @@ def first_tokens(tokens: DataFrame, limit: int) -> DataFrame:
 def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resolution:
     """Run the one job that settles int widths and the inferred types of unlisted columns.
 
-    With ``flag_tokens > 0`` the same job also finds, per boolean-kind column, the smallest
+    With ``flag_tokens > 0`` a second job also finds, per boolean-kind column, the smallest
     ``flag_tokens`` unknown flag spellings and their counts (in :attr:`Resolution.unknown_flags`). Flags read
     the raw text here; a column that is also int-kind is judged after its int pass, by the caller.
     """
@@ -208,10 +208,10 @@ def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resoluti
     inferred = {}
     for c in unlisted:
         r = found.get(f"u:{c}")
-        if r is None or r["all_int"]:
-            inferred[c] = "bigint"
+        if r is None:
+            inferred[c] = "string"
         else:
-            inferred[c] = "double" if r["all_num"] else "boolean" if r["all_bool"] else "string"
+            inferred[c] = "bigint" if r["all_int"] else "double" if r["all_num"] else "boolean" if r["all_bool"] else "string"
     unknown = sorted((r["column_name"][2:], r["token"], r["occurrences"]) for r in rows)
     for c in (c for c, t in int_types.items() if t == "double"):
         log.warning("%s: column %r holds values that are not whole 64-bit integers; kept as double",

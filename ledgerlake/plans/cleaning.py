@@ -76,7 +76,7 @@ def benefit_flags(spark: SparkSession, source_dir: str) -> DataFrame:
     contract = load_contracts(spark, source_dir).get("benefits_benefit_general", Contract(""))
     df = _bronze(spark, source_dir, "benefits_benefit_general")
     flags = list(contract.of_kind("boolean"))
-    report = write_parquet(unexpected_flag_tokens(df, flags),
+    report = write_parquet(unexpected_flag_tokens(csv_scan(df), flags),
                            f"{warehouse_root(spark)}/reports/unknown_flag_tokens/benefits_benefit_general")
     for r in spark.read.parquet(report).groupBy("column_name").count().collect():
         log.warning("benefits_benefit_general: column %r holds unknown flag tokens (%d shown in %s)",
@@ -124,7 +124,7 @@ def benefit_flag_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Unknown flag spellings in the benefit provisions, the ten smallest per column."""
     contract = load_contracts(spark, source_dir).get("benefits_benefit_general", Contract(""))
     df = _bronze(spark, source_dir, "benefits_benefit_general")
-    return unexpected_flag_tokens(df, list(contract.of_kind("boolean")))
+    return unexpected_flag_tokens(csv_scan(df), list(contract.of_kind("boolean")))
 
 
 def finance_contract_stored(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerlake.operators.profiling import union_all
 from ledgerlake.operators.contract import csv_scan
 from ledgerlake.pensions import gold
 from ledgerlake.pensions.datasets import BENEFIT_GENERAL_SUMMARY, FINANCE_GRAIN, dataset, summary
-from ledgerlake.plans.silver import silver, silver_build, write_silver
+from ledgerlake.plans.silver import full_build, has_silver, silver, write_silver
 from ledgerlake.session import run_concurrently, warehouse_root
 from ledgerlake.sources.files import read_partitioned, row_count, write_parquet, write_partitioned
 
@@ -195,7 +195,7 @@ def run_finance_gold(spark: SparkSession, finance: DataFrame, warehouse: str) ->
 def finance_full_gold_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver finance panel, then its gold layer; returns the grain violations, read from stored silver."""
     warehouse = warehouse_root(spark)
-    path = write_silver(silver_build(spark, source_dir, "finance_full"), warehouse)
+    path = write_silver(full_build(spark, source_dir, "finance_full", warehouse), warehouse)
     return run_finance_gold(spark, spark.read.parquet(path), warehouse)
 
 
@@ -218,7 +218,7 @@ def run_benefit_gold(spark: SparkSession, benefits: DataFrame, warehouse: str) -
 
 def benefit_gold_job(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = warehouse_root(spark)
-    path = write_silver(silver_build(spark, source_dir, "benefits_benefit_general"), warehouse)
+    path = write_silver(full_build(spark, source_dir, "benefits_benefit_general", warehouse), warehouse)
     return run_benefit_gold(spark, spark.read.parquet(path), warehouse)
 
 
@@ -251,9 +251,13 @@ def run_gold(spark: SparkSession, warehouse: str, names=tuple(GOLD_JOBS)) -> Non
 
 
 def gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All gold tables from stored silver; returns rows per dimension, and per fact and fiscal year."""
+    """All gold tables from stored silver; returns rows per dimension, and per fact and fiscal year.
+
+    Silver is built only where the warehouse holds none yet.
+    """
     warehouse = warehouse_root(spark)
-    run_concurrently([lambda n=n: write_silver(silver_build(spark, source_dir, n), warehouse) for n in GOLD_JOBS])
+    run_concurrently([lambda n=n: write_silver(full_build(spark, source_dir, n, warehouse), warehouse)
+                      for n in GOLD_JOBS if not has_silver(spark, warehouse, n)])
     run_gold(spark, warehouse)
     read = lambda name: spark.read.parquet(f"{warehouse}/gold/{name}")
     counts = [read(d).agg(F.count(F.lit(1)).alias("rows")).select(

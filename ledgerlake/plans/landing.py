@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import normalize_header
-from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
+from ledgerlake.pensions.datasets import BRONZE_TABLES, dataset, read_table
 from ledgerlake.session import is_missing_path, run_concurrently, warehouse_root
 from ledgerlake.sources.files import read_csv, write_csv, write_parquet
 from ledgerlake.sources.ledger import (
@@ -235,6 +236,35 @@ def converted_bronze(spark: SparkSession, landing: Landing, dataset: str, sheet:
         "file_id", F.col("file_id").cast("bigint")).drop(ROW_NUMBER)
 
 
+def listed_sheets(spark: SparkSession, source_dir: str) -> dict[str, list[str]]:
+    """The sheets that feed each dataset, from the allow-list."""
+    sheets: dict[str, list[str]] = {}
+    for r in sorted(read_table(spark, source_dir, "sheet_manifest").select("dataset", "sheet").distinct().collect()):
+        sheets.setdefault(r["dataset"], []).append(r["sheet"])
+    return sheets
+
+
+def converted_lines(spark: SparkSession, landing: Landing, name: str, sheets: list[str]) -> DataFrame | None:
+    """Rows of a dataset that landing runs have converted, from all its sheets (None when there are none)."""
+    parts = [(s, converted_bronze(spark, landing, name, s)) for s in sheets]
+    parts = [t.withColumn("sheet", F.lit(s)) if dataset(name).sheet is not None else t for s, t in parts if t is not None]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
+
+
+def bronze_lines(spark: SparkSession, source_dir: str, landing: Landing, name: str,
+                 sheets: dict[str, list[str]] | None = None) -> DataFrame:
+    """All bronze rows of a dataset: the delivered ones and those that landing runs have converted in the warehouse.
+
+    Converted sheets may carry extra columns (notes, unnamed cells); columns are matched by name and a column missing on
+    one side reads as null.
+    """
+    delivered = dataset(name).read_bronze(spark, source_dir)
+    if sheets is None:
+        sheets = listed_sheets(spark, source_dir) if ledger_exists(spark, landing.ledger) else {}
+    converted = converted_lines(spark, landing, name, sheets.get(name, []))
+    return delivered if converted is None else delivered.unionByName(converted, allowMissingColumns=True)
+
+
 def sheet_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every delivered workbook's sheets sorted into found, missing and unlisted against the allow-list."""
     return select_sheets(read_table(spark, source_dir, "landing_files"), read_table(spark, source_dir, "sheet_manifest"))

@@ -43,8 +43,8 @@ def finance_null_pct(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def finance_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Surplus copies of whole rows in the finance panel (delivered text, ``file_id`` left out)."""
-    return duplicate_row_count(read_table(spark, source_dir, "finance_full_raw").drop("file_id"))
+    """Surplus copies of whole rows in the finance panel; missing tokens equal nulls."""
+    return duplicate_row_count(bronze_as_read(spark, source_dir, "finance_full_raw"))
 
 
 def empty_columns(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,48 +8,24 @@ converts nothing and rebuilds identical tables.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.contract import Contract
 from ledgerlake.operators.profiling import union_all
-from ledgerlake.pensions.datasets import DATASETS, load_contracts, read_table
-from ledgerlake.plans.landing import Landing, converted_bronze, run_landing
+from ledgerlake.pensions.datasets import DATASETS, load_contracts
+from ledgerlake.plans.landing import Landing, bronze_lines, listed_sheets, run_landing
 from ledgerlake.plans.quality import run_profile
 from ledgerlake.plans.silver import build_silver, write_silver
 from ledgerlake.session import run_concurrently, warehouse_root
 
 
-def combined_bronze(spark: SparkSession, source_dir: str, landing: Landing) -> dict[str, DataFrame]:
-    """Per dataset: the delivered bronze rows plus the rows converted into the bronze store.
-
-    Converted sheets may carry extra columns (notes, unnamed cells); columns are matched by name and a
-    column missing on one side reads as null.
-    """
-    manifest = read_table(spark, source_dir, "sheet_manifest").select("dataset", "sheet").distinct().collect()
-    sheets: dict[str, list[str]] = {}
-    for r in manifest:
-        sheets.setdefault(r["dataset"], []).append(r["sheet"])
-    pairs = [(name, sheet) for name in DATASETS for sheet in sorted(sheets.get(name, []))]
-    converted = dict(zip(pairs, run_concurrently(
-        [lambda n=n, s=s: converted_bronze(spark, landing, n, s) for n, s in pairs], max_workers=8)))
-    out = {}
-    for name, ds in DATASETS.items():
-        parts = [ds.read_bronze(spark, source_dir)]
-        for sheet in sorted(sheets.get(name, [])):
-            new = converted[(name, sheet)]
-            if new is not None:
-                parts.append(new.withColumn("sheet", F.lit(sheet)) if ds.sheet is not None else new)
-        out[name] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return out
-
-
 def run_refresh(spark: SparkSession, source_dir: str, warehouse: str) -> DataFrame:
     landing = Landing(warehouse)
     run_landing(spark, source_dir, landing)
-    bronze = combined_bronze(spark, source_dir, landing)
+    sheets = listed_sheets(spark, source_dir)
+    bronze = dict(zip(DATASETS, run_concurrently(
+        [lambda n=n: bronze_lines(spark, source_dir, landing, n, sheets) for n in DATASETS], max_workers=8)))
 
     tables: dict[str, DataFrame] = {}
     for name, ds in DATASETS.items():

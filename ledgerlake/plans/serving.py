@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.profiling import union_all
 from ledgerlake.pensions import gold
 from ledgerlake.plans.gold import run_benefit_gold, run_finance_gold
-from ledgerlake.plans.silver import silver_build, write_silver
+from ledgerlake.plans.silver import full_build, write_silver
 from ledgerlake.session import run_concurrently, warehouse_root
 
 SERVING_DATABASE = "pension_gold"
@@ -38,12 +38,12 @@ def serving_load(spark: SparkSession, source_dir: str) -> DataFrame:
     warehouse = warehouse_root(spark)
 
     def finance_layer():
-        finance = spark.read.parquet(write_silver(silver_build(spark, source_dir, "finance_full"), warehouse))
+        finance = spark.read.parquet(write_silver(full_build(spark, source_dir, "finance_full", warehouse), warehouse))
         return run_finance_gold(spark, finance, warehouse)
 
     def benefit_layer():
         benefits = spark.read.parquet(
-            write_silver(silver_build(spark, source_dir, "benefits_benefit_general"), warehouse))
+            write_silver(full_build(spark, source_dir, "benefits_benefit_general", warehouse), warehouse))
         return run_benefit_gold(spark, benefits, warehouse)
 
     run_concurrently([finance_layer, benefit_layer])

@@ -16,7 +16,8 @@ from ledgerlake.operators.profiling import union_all
 from ledgerlake.pensions.datasets import (
     BENEFIT_GENERAL_SUMMARY, DATASETS, FINANCE_FULL_SUMMARY, dataset, load_contracts, summary,
 )
-from ledgerlake.session import run_concurrently, warehouse_root
+from ledgerlake.plans.landing import Landing, bronze_lines
+from ledgerlake.session import is_missing_path, run_concurrently, warehouse_root
 from ledgerlake.sources.files import write_parquet
 
 log = logging.getLogger(__name__)
@@ -77,6 +78,16 @@ def silver(spark: SparkSession, source_dir: str, name: str, columns: list[str] |
     return silver_build(spark, source_dir, name, columns, contracts).table
 
 
+def full_build(spark: SparkSession, source_dir: str, name: str, warehouse: str,
+               contracts: dict[str, Contract] | None = None) -> SilverBuild:
+    """Silver table of one dataset from all its bronze lines, those that ``warehouse`` holds from landing runs included.
+
+    Jobs that write silver use this, so that none of them loses what an earlier run has landed.
+    """
+    contracts = contracts if contracts is not None else load_contracts(spark, source_dir)
+    return build_silver(bronze_lines(spark, source_dir, Landing(warehouse), name), contracts.get(name, Contract(name)))
+
+
 def write_silver(build: SilverBuild, warehouse: str) -> str:
     """Write the silver table (replacing the previous one) and its unknown-flag report.
 
@@ -93,10 +104,20 @@ def write_silver(build: SilverBuild, warehouse: str) -> str:
     return path
 
 
+def has_silver(spark: SparkSession, warehouse: str, name: str) -> bool:
+    """Whether the warehouse holds a silver table of the dataset."""
+    try:
+        spark.read.parquet(f"{warehouse}/silver/{name}")
+        return True
+    except Exception as error:
+        if is_missing_path(error):
+            return False
+        raise
+
+
 def _silver_job(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    build = silver_build(spark, source_dir, name)
-    path = write_silver(build, warehouse_root(spark))
-    return spark.read.parquet(path)
+    warehouse = warehouse_root(spark)
+    return spark.read.parquet(write_silver(full_build(spark, source_dir, name, warehouse), warehouse))
 
 
 def silver_finance_full(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -143,7 +164,7 @@ def run_silver(spark: SparkSession, source_dir: str, warehouse: str, name: str |
     contracts = load_contracts(spark, source_dir)
 
     def build_and_write(n: str):
-        return write_silver(silver_build(spark, source_dir, n, contracts=contracts), warehouse)
+        return write_silver(full_build(spark, source_dir, n, warehouse, contracts), warehouse)
 
     paths = run_concurrently([lambda n=n: build_and_write(n) for n in names])
     reports = []

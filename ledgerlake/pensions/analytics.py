@@ -370,3 +370,22 @@ def funded_ratio_yoy_change(current_finance: DataFrame) -> DataFrame:
     prev = ratios.select("equableid", "year", "funded_ratio", F.lag("year").over(w).alias("prev_year"),
                          F.lag("funded_ratio").over(w).alias("prev_funded_ratio"))
     return prev.withColumn("change", F.col("funded_ratio") - F.col("prev_funded_ratio"))
+
+
+def complete_years(funding: DataFrame) -> DataFrame:
+    """Each plan's yearly funding from its first to its last reported year, with missing years on a straight line.
+
+    ``funding`` has one row for each ``equableid`` and ``year`` with ``ava`` and ``aal``; a row that lacks either counts as
+    missing. Years outside those that silver dates can have are left out.
+    """
+    plan = Window.partitionBy("equableid").orderBy("year")
+    reported = funding.where("ava is not null and aal is not null and year between 1678 and 2261").select(
+        "equableid", F.col("year").cast("bigint").alias("year"), "ava", "aal")
+    following = reported.withColumn("next", F.lead(F.struct("year", "ava", "aal")).over(plan))
+    years = following.withColumn("gap", F.coalesce(F.col("next.year") - F.col("year") - 1, F.lit(0))).withColumn(
+        "step", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("gap"))))
+    filled = F.col("step") > 0
+    between = lambda c: F.when(filled, F.col(c) + (F.col(f"next.{c}") - F.col(c)) * F.col("step") / (F.col("gap") + 1)).otherwise(F.col(c))
+    return years.select("equableid", (F.col("year") + F.col("step")).alias("year"), between("ava").alias("ava"), between("aal").alias("aal"),
+                        filled.alias("filled"), F.when(filled, F.col("gap")).otherwise(0).cast("bigint").alias("gap_years")).select(
+        "equableid", "year", "ava", "aal", F.try_divide("ava", "aal").alias("funded_ratio"), "filled", "gap_years")

@@ -8,8 +8,10 @@ earlier lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.current import current_rows
+from ledgerlake.operators.name_matching import match_names
 from ledgerlake.pensions import analytics as A
 from ledgerlake.pensions.datasets import DATASETS, FINANCE_FULL_SUMMARY, load_contracts, read_table, summary
 from ledgerlake.pensions.gold import CONTRIBUTION_NAMES, dim_contributions
@@ -182,3 +184,15 @@ def shared_measure_reconciliation(spark: SparkSession, source_dir: str) -> DataF
 def funded_ratio_yoy_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Year-over-year change of each plan's funded ratio, from current finance lines."""
     return A.funded_ratio_yoy_change(current(spark, source_dir, "finance_full", ["ava", "aal"]))
+
+
+def funding_in_all_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each plan's funding for every fiscal year between its first and last; missing years are filled and marked."""
+    return A.complete_years(plan_funding_by_year(spark, source_dir))
+
+
+def plans_of_similar_name(spark: SparkSession, source_dir: str, threshold: float = 0.85) -> DataFrame:
+    """Pairs of plan ids whose names are nearly alike, as when a plan was entered twice."""
+    names = silver(spark, source_dir, "finance_contributions", ["equableid", "plan_fullname"])
+    pairs = match_names(names.select(F.col("equableid").alias("owner"), F.col("plan_fullname").alias("name")), threshold)
+    return pairs.withColumnsRenamed({"owner_a": "plan_a", "owner_b": "plan_b"})

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import raw, slices
 from ledgerlake.llm.linear import fit_svm, sigmoid
+from ledgerlake.llm.samples import sample_texts, text_key
 from ledgerlake.session import table_path
 
 UNKNOWN = "und"
@@ -107,15 +108,11 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of labelled rows; rows without either are left out.
 
-    The model is fitted on a bounded sample: about ``rows_per_language`` rows of each language, picked by a hash
-    of the text. Only their histograms reach the driver. Without any labelled row every text is ``und``.
+    The model is fitted on a bounded sample: up to ``rows_per_language`` distinct texts of each language. Only their
+    histograms reach the driver. Repeated rows count as one text. Without any labelled row every text is ``und``.
     """
     labelled = labelled.select("text", "lang").dropna()
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    pick = F.lit(False)
-    for lang, count in counts.items():
-        wanted = int(1_000_000 * min(1.0, rows_per_language / count))
-        pick = pick | ((F.col("lang") == lang) & (F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < wanted))
+    sample = sample_texts(labelled, labelled.select(text_key(), "lang"), "lang", rows_per_language)
 
     def features(batches):
         for batch in slices(batches, "text"):
@@ -125,7 +122,7 @@ def fit_language_model(labelled: DataFrame, rows_per_language: int = ROWS_PER_LA
             yield pa.RecordBatch.from_pydict({"lang": batch.column("lang").take(pa.array(known, pa.int64())),
                                               "x": pa.array([row.tobytes() for row in x], pa.binary())})
 
-    rows = labelled.filter(pick).mapInArrow(features, "lang string, x binary").collect()
+    rows = sample.select("text", "lang").mapInArrow(features, "lang string, x binary").collect()
     if not rows:
         return LanguageModel(None, {})
     x = np.frombuffer(b"".join(bytes(r["x"]) for r in rows), np.float32).reshape(len(rows), -1)

@@ -9,7 +9,7 @@ the longest that may be opened, and the cheapest outcome counts, so that all len
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,8 @@ from ledgerlake.session import stage, table_path
 LENGTHS = (2048, 4096, 8192, 16384)
 PIECES_PER_TASK = 100_000
 EXPECTED_FILL = 0.95
+FILL_BYTES = 32 << 20
+OUTPUT_ROWS = 500
 
 
 def sequence_cost(length: int) -> float:
@@ -110,35 +112,50 @@ def pack(docs: DataFrame, lengths: Sequence[int] = LENGTHS, pieces_per_task: int
     return _place(pieces, f"doc_id {dict(docs.dtypes)['doc_id']}, start int", lengths, pieces_per_task)
 
 
-def pack_texts(docs: DataFrame, lengths: Sequence[int] = LENGTHS, pieces_per_task: int = PIECES_PER_TASK) -> DataFrame:
+def pack_texts(docs: DataFrame, lengths: Sequence[int] = LENGTHS, fill_bytes: int = FILL_BYTES) -> DataFrame:
     """The packed sequences themselves, one row each, with every byte of every text.
 
     ``content`` holds the bytes of the pieces one after another. For each piece ``doc_ids`` has its document,
-    ``starts`` its first byte there and ``places`` its first byte in the sequence. Pieces are told apart by a number
-    of their own, so repeated and null ids keep their texts. A group is one sequence, so its size is bounded.
+    ``starts`` its first byte there and ``places`` its first byte in the sequence. Each task packs the texts it reads,
+    about ``fill_bytes`` at a time, so no text is moved or stored before it is packed. Repeated and null ids keep their
+    texts; null and empty texts have nothing to pack. Other columns are ignored.
     """
     longest = max(lengths)
-
-    def cut(batches):
-        for batch in slices(batches, "text"):
-            texts = raw(batch, "text")
-            at = [(row, start) for row, text in enumerate(texts) for start in range(0, len(text), longest)]
-            pieces = [texts[row][start:start + longest] for row, start in at]
+    kind = dict(docs.dtypes)["doc_id"]
+
+    def filled(ids: list, starts: list[int], pieces: list[bytes], first: int, id_type: pa.DataType) -> Iterator[pa.RecordBatch]:
+        """Sequences that hold these pieces, numbered from ``first`` on."""
+        chosen, places, final = best_fit(np.array([len(p) for p in pieces]), lengths)
+        order = np.lexsort((places, chosen))
+        cuts = np.append(np.flatnonzero(np.diff(chosen[order], prepend=-1)), len(order)).tolist()
+        for at in range(0, len(cuts) - 1, OUTPUT_ROWS):
+            held = [order[a:b].tolist() for a, b in zip(cuts[at:at + OUTPUT_ROWS], cuts[at + 1:at + OUTPUT_ROWS + 1])]
+            of = lambda values, value_type: pa.array([[values[k] for k in own] for own in held], pa.list_(value_type))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array([row for row, _ in at], pa.int64())),
-                 pa.array([start for _, start in at], pa.int32()), pa.array([len(p) for p in pieces], pa.int32()),
-                 pa.array(pieces, pa.binary())], names=["doc_id", "start", "size", "piece"])
-
-    # The numbers are stored with the pieces, since a second computation could number them differently.
-    pieces = stage(docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {dict(docs.dtypes)['doc_id']}, start int, size int, piece binary").withColumn(
-        "number", F.monotonically_increasing_id()), "pieces")
-    placed = _place(pieces.select("number", "size"), "number bigint", lengths, pieces_per_task).drop("size")
-    parts = placed.join(pieces, "number").groupBy("sequence_id", "sequence_length").agg(
-        F.sort_array(F.collect_list(F.struct("place", "doc_id", "start", "piece"))).alias("parts"))
-    content = F.aggregate("parts", F.lit(b"").cast("binary"), lambda whole, p: F.concat(whole, p["piece"]))
-    return parts.select("sequence_id", "sequence_length", content.alias("content"), F.col("parts.doc_id").alias("doc_ids"),
-                        F.col("parts.start").alias("starts"), F.col("parts.place").alias("places"))
+                [pa.array([first + int(chosen[own[0]]) for own in held], pa.int64()), pa.array([int(final[own[0]]) for own in held], pa.int32()),
+                 pa.array([b"".join(pieces[k] for k in own) for own in held], pa.binary()),
+                 of(ids, id_type), of(starts, pa.int32()), of(places, pa.int32())],
+                names=["sequence_id", "sequence_length", "content", "doc_ids", "starts", "places"])
+
+    def fill(batches):
+        first, size = TaskContext.get().partitionId() << 32, 0
+        ids, starts, pieces = [], [], []
+        for batch in slices(batches, "text"):
+            for doc, text in zip(batch.column("doc_id").to_pylist(), raw(batch, "text")):
+                for start in range(0, len(text), longest):
+                    ids.append(doc)
+                    starts.append(start)
+                    pieces.append(text[start:start + longest])
+                size += len(text)
+            if size >= fill_bytes:
+                yield from filled(ids, starts, pieces, first, batch.schema.field("doc_id").type)
+                first, size = first + len(pieces), 0
+                ids, starts, pieces = [], [], []
+        if pieces:
+            yield from filled(ids, starts, pieces, first, batch.schema.field("doc_id").type)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        fill, f"sequence_id bigint, sequence_length int, content binary, doc_ids array<{kind}>, starts array<int>, places array<int>")
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:

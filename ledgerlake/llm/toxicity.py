@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
 from math import log
 
 import numpy as np
@@ -23,11 +24,11 @@ from ledgerlake.llm.batches import offsets, raw, slices
 from ledgerlake.llm.decontamination import words
 from ledgerlake.llm.language import is_held_out
 from ledgerlake.llm.linear import fit_logistic, sigmoid
+from ledgerlake.llm.samples import sample_texts, text_key
 from ledgerlake.session import table_path
 
 LEXICON_DOCS = 4_000
 SEQUENCE_DOCS = 600
-MAX_CANDIDATES = 1_000
 CHANCE = 0.05 / 100_000
 PREDICT_FROM = 0.3
 
@@ -141,8 +142,8 @@ class Tagger:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Token kinds of all texts in a row, and where each text begins and the last ends."""
-        split = [np.fromiter(map(self.kinds.__getitem__, ws), np.int16, len(ws)) for ws in map(words, texts)]
-        return np.concatenate(split or [np.zeros(0, np.int16)]), offsets([len(s) for s in split])
+        split = [np.fromiter(map(self.kinds.__getitem__, ws), np.int32, len(ws)) for ws in map(words, texts)]
+        return np.concatenate(split or [np.zeros(0, np.int32)]), offsets([len(s) for s in split])
 
     def tag(self, kinds: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Features of each text (largest marginal, log of their sum) and the marginal of each token."""
@@ -160,22 +161,15 @@ class Tagger:
         return sigmoid(features @ self.calibration[:-1] + self.calibration[-1])
 
 
-def _sample(labelled: DataFrame, rows: int) -> DataFrame:
-    """About ``rows`` rows at most, half of each label where there are enough, picked by a hash of the text."""
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    share = lambda label: int(1_000_000 * min(1.0, rows / 2 / max(1, counts.get(label, 0))))
-    wanted = F.when(F.col("toxic") == 1, share(1)).otherwise(share(0))
-    return labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < wanted)
+def fit_tagger(docs: DataFrame, labels: DataFrame, lexicon_docs: int = LEXICON_DOCS, sequence_docs: int = SEQUENCE_DOCS) -> Tagger:
+    """Learn from the texts of ``docs`` that ``labels`` has by ``doc_id`` with ``toxic`` 1 or 0; nulls are left out.
 
-
-def fit_tagger(labelled: DataFrame, lexicon_docs: int = LEXICON_DOCS, sequence_docs: int = SEQUENCE_DOCS) -> Tagger:
-    """Learn from ``text`` and ``toxic`` (1 or 0); rows with a null are left out.
-
-    Candidate words are counted over about ``lexicon_docs`` documents, at most ``MAX_CANDIDATES`` are kept, and the
-    field and the calibration are fitted on about ``sequence_docs`` documents, of which only coded tokens reach the
-    driver. Without labelled rows every score is one half of the prediction threshold at most.
+    Candidate words are counted over up to ``lexicon_docs`` distinct texts, half of each label where there are enough, and
+    the field and the calibration are fitted on up to ``sequence_docs`` of them, of which only coded tokens reach the
+    driver. Repeated rows count as one text. Without labelled rows every score is one half of the prediction threshold at most.
     """
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
+    known = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    labelled = docs.select("doc_id", text_key()).filter("text is not null").join(known, "doc_id").select("key", "toxic").dropna()
 
     def distinct(batches):
         for batch in slices(batches, "text"):
@@ -184,7 +178,7 @@ def fit_tagger(labelled: DataFrame, lexicon_docs: int = LEXICON_DOCS, sequence_d
             yield pa.RecordBatch.from_arrays([pa.array([w for f in found for w in f], pa.binary()),
                                               pa.array(toxic, pa.int32())], names=["word", "toxic"])
 
-    sample = _sample(labelled, lexicon_docs)
+    sample = sample_texts(docs, labelled, "toxic", lexicon_docs // 2)
     total = sample.agg(F.avg("toxic").alias("share")).first()["share"]
     candidates: list[bytes] = []
     if total and total < 1:
@@ -193,7 +187,7 @@ def fit_tagger(labelled: DataFrame, lexicon_docs: int = LEXICON_DOCS, sequence_d
         counts = sample.mapInArrow(distinct, "word binary, toxic int").groupBy("word").agg(
             F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
         likely = counts.filter(rate > total).withColumn("gain", F.col("n") * gain).filter(F.col("gain") >= -log(CHANCE))
-        candidates = [bytes(r["word"]) for r in likely.orderBy(F.desc("gain"), "word").limit(MAX_CANDIDATES).collect()]
+        candidates = [bytes(r["word"]) for r in likely.orderBy(F.desc("gain"), "word").collect()]
     tagger = Tagger(Kinds({w: k + 1 for k, w in enumerate(candidates)}), Field(np.full(len(candidates) + 1, -6.0), np.zeros((2, 2))),
                     np.array([0.0, 0.0, -4.0]))
     if not candidates:
@@ -205,8 +199,9 @@ def fit_tagger(labelled: DataFrame, lexicon_docs: int = LEXICON_DOCS, sequence_d
             coded = [kinds[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(coded, pa.binary())], names=["toxic", "kinds"])
 
-    rows = _sample(labelled, sequence_docs).mapInArrow(code, "toxic int, kinds binary").collect()
-    kinds = [np.frombuffer(bytes(r["kinds"]), np.int16) for r in rows]
+    few = reduce(DataFrame.union, [sample.filter(F.col("toxic") == v).orderBy(text_key()).limit(sequence_docs // 2) for v in (0, 1)])
+    rows = few.mapInArrow(code, "toxic int, kinds binary").collect()
+    kinds = [np.frombuffer(bytes(r["kinds"]), np.int32) for r in rows]
     toxic = np.array([r["toxic"] for r in rows])
     full = [k for k in range(len(rows)) if len(kinds[k])]
     joined = np.concatenate([kinds[k] for k in full])
@@ -256,7 +251,6 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that learned from the labelled documents that aren't held out."""
     docs = spark.read.parquet(table_path(source_dir, "documents"))
     labels = spark.read.parquet(table_path(source_dir, "labels")).filter(~is_held_out())
-    known = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    found = score_toxicity(docs, fit_tagger(docs.select("doc_id", "text").join(known, "doc_id")))
+    found = score_toxicity(docs, fit_tagger(docs, labels))
     return found.select("doc_id", is_held_out().alias("held_out"), "score",
                         (F.col("score") >= PREDICT_FROM).cast("int").alias("predicted"), "spans")

@@ -200,11 +200,34 @@ def test_language_and_toxicity_learn_from_labelled_rows(spark, docs, nothing):
     odd = by_id(language.identify_language(docs, language.fit_language_model(known)))
     assert odd[30]["lang_pred"] == odd[31]["lang_pred"] == "und"
     assert language.identify_language(docs, language.fit_language_model(known.limit(0))).count() == docs.count()
-    scored = by_id(toxicity.score_toxicity(known, toxicity.fit_tagger(known)))
+    scored = by_id(toxicity.score_toxicity(known, toxicity.fit_tagger(known, known)))
     assert all((scored[k]["score"] >= 0.3) == bool(toxic) for k, _, _, toxic in rows)
     start, end, _ = scored[1]["spans"][0]
     assert rows[1][1][start:end] == "vilest"
-    assert toxicity.score_toxicity(docs, toxicity.fit_tagger(known.limit(0))).count() == docs.count()
+    assert toxicity.score_toxicity(docs, toxicity.fit_tagger(known.limit(0), known)).count() == docs.count()
+
+
+def test_copies_of_one_text_do_not_fill_the_sample(spark):
+    # Made-up documents: very many copies of a clean text, and few toxic ones.
+    rows = [(k, "plain words that say nothing bad at all", 0) for k in range(3000)]
+    rows += [(3000 + k, f"{made_text(k, 20)} vilest {made_text(k + 500, 20)}", 1) for k in range(60)]
+    rows += [(4000 + k, made_text(k + 900, 40), 0) for k in range(60)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = by_id(toxicity.score_toxicity(known, toxicity.fit_tagger(known, known, lexicon_docs=400, sequence_docs=200)))
+    toxic = [found[k]["score"] for k, _, label in rows if label]
+    clean = [found[k]["score"] for k, _, label in rows if not label]
+    assert min(toxic) > max(clean)
+
+
+def test_packed_texts_hold_every_byte(spark, docs, texts):
+    for fill_bytes in (1000, 1 << 20):
+        held = {}
+        for r in packing.pack_texts(docs, (64, 256), fill_bytes).collect():
+            assert len(r["content"]) <= r["sequence_length"]
+            for doc, start, at, end in zip(r["doc_ids"], r["starts"], r["places"], [*r["places"][1:], len(r["content"])]):
+                held.setdefault(doc, []).append((start, bytes(r["content"][at:end])))
+        joined = {doc: b"".join(piece for _, piece in sorted(pieces)).decode() for doc, pieces in held.items()}
+        assert {k: t for k, t in joined.items() if k is not None} == {k: t for k, t in texts.items() if t}
 
 
 def test_url_parts_rules_and_model(spark):

@@ -11,7 +11,8 @@ and they are never moved:
    are sorted deep-shallow: multikey quicksort on eight bytes at a time down to ``SHALLOW`` bytes, then a blind trie
    for each group that still agrees. Suffixes that agree in all ``LENGTH`` bytes are repeats of the earliest.
 4. An anchor with more than ``HOT_REGIONS`` such regions would overload the part it belongs to. Its suffixes are dealt
-   over all parts by a hash of their ``LENGTH`` bytes instead, each distinct one once for every slice of text.
+   over all parts by a hash of their ``LENGTH`` bytes instead, each distinct one once for every slice of text. Rows of
+   a document that share an id are told apart by a number of their own.
 
 Hashes travel as packed arrays, one for each slice of text and part, so their number of rows stays small. The number
 of parts follows the measured size of the text, with a few more so that a small input keeps all cores busy.
@@ -98,12 +99,14 @@ def _full_code(code: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     return code | (anchor.astype(np.uint64) & np.uint64((1 << 62 - _CODE_BITS) - 1)) << np.uint64(_CODE_BITS)
 
 
-def _shared_regions(table: pa.Table) -> pa.Table:
+def _shared_regions(table: pa.Table, hot_regions: int) -> pa.Table:
     """Of one part: which regions of which document repeat as a whole (full code), or may in part (with a mark)."""
     blobs = [[bytes(v) for v in table.column(c).to_pylist()] for c in ("anchors", "codes", "tails", "ids")]
     anchor = np.frombuffer(b"".join(blobs[0]), np.uint32)
     code = np.frombuffer(b"".join(blobs[1]), np.uint32).astype(np.uint64) << np.uint64(8) | np.frombuffer(b"".join(blobs[2]), np.uint8)
     ids = np.frombuffer(b"".join(blobs[3]), np.int64)
+    if not len(ids):
+        return pa.table({"id": pa.array([], pa.int64()), "found": pa.array([], pa.binary())})
     order = np.lexsort((ids, code, anchor))
     anchor, code, ids = anchor[order], code[order], ids[order]
     new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
@@ -114,7 +117,7 @@ def _shared_regions(table: pa.Table) -> pa.Table:
     several = (np.add.reduceat(new_code, at, dtype=np.int64) > 1) & (np.minimum.reduceat(ids, at) < np.maximum.reduceat(ids, at))
     whole = ids > first
     partly = ~whole & several[group]
-    hot = partly & (np.add.reduceat(partly, at, dtype=np.int64) > HOT_REGIONS)[group]
+    hot = partly & (np.add.reduceat(partly, at, dtype=np.int64) > hot_regions)[group]
     found = whole | partly
     mark = np.where(hot, _HOT, np.where(partly, _PARTLY, np.uint64(0)))
     ids, code = ids[found], (_full_code(code, anchor) | mark)[found]
@@ -201,48 +204,45 @@ def _sort_part(table: pa.Table) -> pa.Table:
 
 
 def _hot_strings(parts: int):
-    """Distinct strings at the starts of hot regions, for each slice: smallest and largest id, and all ids and starts."""
+    """Distinct strings at the starts of hot regions, packed for each slice and part, with all their places."""
     def strings(batches):
         for batch in slices(batches, "text", SLICE):
             texts = raw(batch, "text")
             spans = [(k, s["start"], s["end"] - LENGTH + 1) for k, of in enumerate(batch.column("hot").to_pylist()) for s in of]
-            row = np.repeat([k for k, _, _ in spans], [b - a for _, a, b in spans])
+            doc = np.repeat([k for k, _, _ in spans], [b - a for _, a, b in spans])
             start = np.concatenate([np.arange(a, b) for _, a, b in spans])
             text = np.frombuffer(b"".join(texts), np.uint8)
-            at = offsets([len(t) for t in texts])[row] + start
-            windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, LENGTH)[at])
-            ids = batch.column("id").to_numpy()[row]
+            windows = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, LENGTH)[offsets([len(t) for t in texts])[doc] + start])
             _, one, string = np.unique(windows.view(f"S{LENGTH}").ravel(), return_index=True, return_inverse=True)
-            order = np.lexsort((ids, string))
-            ids, start, cuts = ids[order], start[order].astype(np.int32), offsets(np.bincount(string))
-            yield pa.RecordBatch.from_arrays([
-                pa.array([crc32(windows[k]) % parts for k in one], pa.int32()), pa.array([windows[k].tobytes() for k in one], pa.binary()),
-                pa.array(ids[cuts[:-1]], pa.int64()), pa.array(ids[cuts[1:] - 1], pa.int64()),
-                pa.array([ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                pa.array([start[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
-                names=["part", "string", "low", "high", "ids", "starts"])
+            part = np.array([crc32(windows[k]) % parts for k in one])[string]
+            order = np.lexsort((string, part))
+            doc, start, string, part = doc[order], start[order], string[order], part[order]
+            ids, rows = batch.column("id").to_numpy()[doc], batch.column("row").to_numpy()[doc]
+            cuts = np.append(np.flatnonzero(np.diff(part, prepend=-1)), len(part))
+            packed = []
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                own, count = np.unique(string[a:b], return_counts=True)
+                packed.append({"part": int(part[a]), "strings": windows[one[own]].tobytes(), "counts": count.astype(np.int32).tobytes(),
+                               "ids": ids[a:b].tobytes(), "rows": rows[a:b].tobytes(), "starts": start[a:b].astype(np.int32).tobytes()})
+            yield pa.RecordBatch.from_pylist(packed, pa.schema([("part", pa.int32()), *[(c, pa.binary()) for c in (
+                "strings", "counts", "ids", "rows", "starts")]]))
     return strings
 
 
 def _sort_strings(table: pa.Table) -> pa.Table:
-    """Of one part: each string that several documents hold, with the smallest id."""
-    strings = table.column("string").to_pylist()
-    text = np.frombuffer(b"".join(map(bytes, strings)), np.uint8)
-    first = earliest(text, np.arange(len(strings)) * LENGTH, table.column("low").to_numpy())
-    repeated = np.flatnonzero(first < table.column("high").to_numpy())
-    found = {bytes(strings[k]): int(first[k]) for k in repeated}
-    return pa.table({"string": pa.array(list(found), pa.binary()), "first": pa.array(list(found.values()), pa.int64())})
-
-
-def _later_starts(batches):
-    """Where documents after the first one hold a string."""
-    for batch in batches:
-        ids, starts = ([np.frombuffer(bytes(v), kind) for v in batch.column(name).to_pylist()]
-                       for name, kind in (("ids", np.int64), ("starts", np.int32)))
-        for own, start, first in zip(ids, starts, batch.column("first").to_pylist()):
-            later = own > first
-            yield pa.RecordBatch.from_arrays([pa.array(own[later]), pa.array(start[later]), pa.array(start[later] + np.int32(LENGTH))],
-                                             names=["id", "start", "end"])
+    """Of one part: where documents after the first one hold its strings, as runs of neighbouring starts."""
+    text, count, ids, rows, starts = (np.frombuffer(b"".join(map(bytes, table.column(c).to_pylist())), kind) for c, kind in (
+        ("strings", np.uint8), ("counts", np.int32), ("ids", np.int64), ("rows", np.int64), ("starts", np.int32)))
+    least = np.minimum.reduceat(ids, offsets(count)[:-1])
+    later = ids > np.repeat(earliest(text, np.arange(len(count)) * LENGTH, least), count)
+    rows, starts = rows[later], starts[later]
+    order = np.lexsort((starts, rows))
+    rows, starts = rows[order], starts[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (np.diff(rows) != 0) | (np.diff(starts) != 1)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(rows))[:len(first)] - 1
+    return pa.table({"row": pa.array(rows[first]), "start": pa.array(starts[first]), "end": pa.array(starts[last] + np.int32(LENGTH))})
 
 
 def _exchange(parts: int):
@@ -323,7 +323,7 @@ def _cut(batches):
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, hot_regions: int = HOT_REGIONS) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes of every row of ``docs``.
 
     A null text is empty; a text under ``LENGTH`` bytes is kept whole. Rows that share an id are one document: none
@@ -335,28 +335,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     parts = LEAST_PARTS + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     packed = rows.select("id", "text").mapInArrow(
         _exchange(parts), "part int, anchors binary, codes binary, tails binary, ids binary")
-    shared = packed.groupBy("part").applyInArrow(_shared_regions, "id bigint, found binary")
+    shared = packed.groupBy("part").applyInArrow(
+        lambda table: _shared_regions(table, hot_regions), "id bigint, found binary")
     found = shared.groupBy("id").agg(F.collect_list("found").alias("found"))
     spans = "array<struct<start:int,end:int>>"
     located = stage(rows.join(found, "id", "left").mapInArrow(
         _locate(parts), f"doc_id {kind}, id bigint, text binary, spans {spans}, "
-        f"opened array<struct<code:bigint,part:int,start:int,size:int>>, hot {spans}"), "located")
+        f"opened array<struct<code:bigint,part:int,start:int,size:int>>, hot {spans}").withColumn(
+        "row", F.monotonically_increasing_id()), "located")
     opened = located.select("id", "text", F.explode("opened").alias("r")).select(
         "id", "r.code", "r.part", F.substring("text", F.col("r.start") + 1, F.col("r.size")).alias("region"))
     runs = opened.dropDuplicates(["id", "code"]).groupBy("part").applyInArrow(
         _sort_part, "id bigint, code bigint, first bigint, last bigint")
-    places = located.select("id", F.explode("opened").alias("r")).select("id", "r.code", "r.start").distinct()
+    places = located.select("id", "row", F.explode("opened").alias("r")).select("id", "row", "r.code", "r.start").distinct()
     start = F.col("start") + F.col("first")
     found_edges = runs.join(places, ["id", "code"]).select(
-        "id", start.cast("int").alias("start"), (F.col("start") + F.col("last") + LENGTH).cast("int").alias("end"))
-    strings = located.filter(F.size("hot") > 0).select("id", "text", "hot").mapInArrow(
-        _hot_strings(parts), "part int, string binary, low bigint, high bigint, ids binary, starts binary")
-    firsts = strings.select("part", "string", "low", "high").groupBy("part").applyInArrow(_sort_strings, "string binary, first bigint")
-    hot_edges = strings.select("string", "ids", "starts").join(firsts, "string").mapInArrow(_later_starts, "id bigint, start int, end int")
-    edges = stage(found_edges.union(hot_edges).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("edges")), "edges")
+        "row", start.cast("int").alias("start"), (F.col("start") + F.col("last") + LENGTH).cast("int").alias("end"))
+    strings = located.filter(F.size("hot") > 0).select("id", "row", "text", "hot").mapInArrow(
+        _hot_strings(parts), "part int, strings binary, counts binary, ids binary, rows binary, starts binary")
+    hot_edges = strings.groupBy("part").applyInArrow(_sort_strings, "row bigint, start int, end int")
+    edges = stage(found_edges.union(hot_edges).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("edges")), "edges")
     is_open = F.size("opened") + F.size("hot") > 0
     closed = located.filter(~is_open).select("doc_id", "text", "spans")
-    both = located.filter(is_open).join(edges, "id", "left").select(
+    both = located.filter(is_open).join(edges, "row", "left").select(
         "doc_id", "text", F.concat("spans", F.coalesce("edges", F.array().cast(spans))).alias("spans"))
     return closed.union(both).mapInArrow(
         _cut, f"doc_id {kind}, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

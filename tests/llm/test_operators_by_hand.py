@@ -274,3 +274,25 @@ def test_wrappers_of_the_content_are_not_left_out():
     assert html_text.main_text(f"<body><div class='social'>{article}</div>{comments}</body>") == text
     assert html_text.main_text("<nav><a>Home</a> <a>News</a></nav><footer>The end of it</footer>") == ""
     assert html_text.main_text(f"<nav><a>Home</a></nav><div class='comments'>{article}</div>") == text
+
+
+def repeats_by_hand(rows):
+    """``(bytes, removed, kept)`` of each row, for strings that also start in a row of smaller id."""
+    first = {}
+    for doc, text in rows:
+        for at in range(len(text) - 49):
+            first[text[at:at + 50]] = min(doc, first.get(text[at:at + 50], doc))
+    for doc, text in rows:
+        gone = {k for at in range(len(text) - 49) if first[text[at:at + 50]] < doc for k in range(at, at + 50)}
+        yield doc, len(text), len(gone), bytes(b for k, b in enumerate(text) if k not in gone)
+
+
+@pytest.mark.parametrize("hot_regions", [1000, 0])
+def test_repeats_in_small_tables_and_rows_that_share_an_id(spark, hot_regions):
+    base = made_text(1, 60)
+    tables = [[(1, "short")], [(1, base[:60])],
+              [(1, base), (2, made_text(2, 30) + base[40:200]), (2, base[100:300] + made_text(3, 20)), (3, base[:90] + "x" + base[91:])]]
+    for rows in tables:
+        found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), hot_regions).collect()
+        got = sorted((r["doc_id"], r["n_bytes"], r["n_removed"], bytes(r["kept"])) for r in found)
+        assert got == sorted(repeats_by_hand([(doc, text.encode()) for doc, text in rows]))

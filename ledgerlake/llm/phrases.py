@@ -175,12 +175,15 @@ class DoubleArrayTrie:
     def __init__(self, phrases: np.ndarray):
         """``phrases`` has a row of codes for each distinct phrase."""
         self.words, dense = np.unique(phrases, return_inverse=True)
-        dense = dense.reshape(phrases.shape)
+        # Frequent words get the smallest numbers, so that the children of a state lie close together.
+        self.numbers = np.empty(len(self.words), np.int32)
+        self.numbers[np.argsort(-np.bincount(dense.ravel()), kind="stable")] = np.arange(len(self.words))
+        dense = self.numbers[dense.reshape(phrases.shape)]
         order = np.lexsort(dense.T[::-1])
         self.phrases, dense = phrases[order], dense[order]
         width = len(self.words)
         # Both ends stay free, so that steps beyond them find no child. The root's children come first.
-        self.base, self.check = np.zeros(2 * width + 2, np.int64), np.full(2 * width + 2, -1, np.int64)
+        self.base, self.check = np.zeros(2 * width + 2, np.int32), np.full(2 * width + 2, -1, np.int32)
         self.check[1:width + 1] = 0
         state = dense[:, 0] + 1
         pick = np.random.default_rng(0)
@@ -192,7 +195,7 @@ class DoubleArrayTrie:
             children = np.diff(np.append(first, len(parent)))
             for at in np.argsort(-children, kind="stable")[:int((children > 1).sum())].tolist():
                 own = word[first[at]:first[at] + children[at]]
-                self._place(parent[first[at]], own, width, pick)
+                self._place(parent[first[at]], own, pick)
             single = first[children == 1]
             free = np.flatnonzero(self.check[1:-1] < 0)[:len(single)] + 1
             if len(free) < len(single):
@@ -204,11 +207,12 @@ class DoubleArrayTrie:
         self.leaves = state
 
     def _grow(self, room: int) -> None:
-        self.base = np.concatenate([self.base, np.zeros(room, np.int64)])
-        self.check = np.concatenate([self.check, np.full(room, -1, np.int64)])
+        self.base = np.concatenate([self.base, np.zeros(room, np.int32)])
+        self.check = np.concatenate([self.check, np.full(room, -1, np.int32)])
 
-    def _place(self, parent: int, words: np.ndarray, width: int, pick: np.random.Generator) -> None:
+    def _place(self, parent: int, words: np.ndarray, pick: np.random.Generator) -> None:
         """Children of one state where all their places are free: some random offsets are tried, then new room is made."""
+        words = np.sort(words)
         spread = words - words[0]
         for _ in range(4):
             starts = pick.integers(1, len(self.check) - 1 - spread[-1], 64) if len(self.check) - 2 > spread[-1] else np.zeros(0, np.int64)
@@ -218,14 +222,14 @@ class DoubleArrayTrie:
                 break
         else:
             start = len(self.check) - 1
-            self._grow(width)
+            self._grow(int(spread[-1]) + 1 + len(self.check) // 8)
         self.base[parent] = start - words[0]
         self.check[start + spread] = parent
 
     def count(self, codes: np.ndarray) -> np.ndarray:
         """How often each of ``phrases`` occurs in ``codes``."""
-        word = np.searchsorted(self.words, codes)
-        word[self.words[np.minimum(word, len(self.words) - 1)] != codes] = -1
+        found = np.minimum(np.searchsorted(self.words, codes), len(self.words) - 1)
+        word = np.where(self.words[found] == codes, self.numbers[found], -1)
         at = np.flatnonzero(word >= 0)
         state = word[at] + 1
         for k in range(1, self.phrases.shape[1]):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import coerce_timestamp, date_spelling
@@ -58,6 +58,18 @@ def _conformance_cells(df: DataFrame, contract: Contract) -> tuple[DataFrame | N
     return long_cells(df, entries, label="key"), chained
 
 
+def coerces_to_null(cleaned: Column, kind: Column, after_int: Column) -> Column:
+    """Whether the coercion of ``kind`` loses a cleaned value; ``after_int`` marks flags of a column that is int-kind as well."""
+    d = parse_number(cleaned)
+    return (
+        F.when(kind.isin("float", "int"), d.isNull())
+        # The flag pass of an int-and-flag column reads the int pass's result: only a parsed 0 or 1 survives.
+        .when(after_int, ~d.isin(0.0, 1.0) | d.isNull())
+        .when(kind == "boolean", coerce_flag(cleaned).isNull())
+        .otherwise(coerce_timestamp(cleaned).isNull())
+    )
+
+
 def conformance_counts(tables: list[tuple[DataFrame, Contract]]) -> DataFrame:
     """Per dataset, declared column and kind: cells, nulls after CSV reading, missing-token cells, rejected cells.
 
@@ -84,15 +96,8 @@ def conformance_counts(tables: list[tuple[DataFrame, Contract]]) -> DataFrame:
     kind = key.getItem(1)
     read = csv_missing_to_null("value")
     cleaned = null_sentinels(read)
-    d = parse_number(cleaned)
     after_int = F.col("key").isin(*chained) if chained else F.lit(False)
-    coerced_null = (
-        F.when(kind.isin("float", "int"), d.isNull())
-        # The flag pass of an int-and-flag column reads the int pass's result: only a parsed 0 or 1 survives.
-        .when(after_int, ~d.isin(0.0, 1.0) | d.isNull())
-        .when(kind == "boolean", coerce_flag(cleaned).isNull())
-        .otherwise(coerce_timestamp(cleaned).isNull())
-    )
+    coerced_null = coerces_to_null(cleaned, kind, after_int)
     counts = cells.groupBy("key").agg(
         F.count(F.lit(1)).alias("cells"),
         F.count_if(read.isNull()).alias("nulls"),
@@ -114,4 +119,4 @@ def date_format_mix(df: DataFrame, date_columns: list[str]) -> DataFrame:
     return cells.groupBy("column_name", "format").agg(F.count(F.lit(1)).alias("values"))
 
 
-__all__ = ["conformance_counts", "date_format_mix", "grain_violations", "unexpected_flag_tokens"]
+__all__ = ["coerces_to_null", "conformance_counts", "date_format_mix", "grain_violations", "unexpected_flag_tokens"]

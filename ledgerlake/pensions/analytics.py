@@ -26,6 +26,12 @@ RECONCILED_SOURCES = ("agginterest", "agginvest", "aggdemo", "aggassume", "aggbe
                       "agglegacy", "aggundoc")
 """Aggregate sources whose sum should equal the reported ``aggtotal``."""
 
+RATES = ("mem_nc", "mem_uaal", "mem_tot", "emp_nc", "emp_uaal", "emp_tot", "nc_tot", "uaal_tot", "fundedratio_actuarial",
+         "fundedratio_gasb", "fundedratio_mva", "arr", "discountrate", "adecaspercentofcoveredpayroll",
+         "paidcontributionaspercentofcover", "percentreqcontpaidcontpaidasper", "payrollgrowthassumption",
+         "inflationassumption_gasb", "returns_1year", "returns_3year", "returns_5year", "returns_10year")
+"""Rates of the finance panel that a plan reports either all as fractions or all in percent."""
+
 ASSET_CLASSES = ("equity", "fixedincome", "realestate", "altmisc", "privateequity", "hedgefund", "comd", "cash",
                  "other")
 """Asset classes of the allocation columns ``<class>allocationactual``."""
@@ -264,6 +270,21 @@ def rate_unit_check(finance: DataFrame) -> DataFrame:
     return agg.where("flagged").select("equableid", "rows", "percent_rows", "max_arr")
 
 
+def in_fractions(finance: DataFrame) -> DataFrame:
+    """The panel with the rates of lines that report in percent divided by 100, and ``in_percent`` to tell those lines.
+
+    A line is in percent if its ``arr`` or ``discountrate`` is above 1. A line with neither follows most of its plan's lines
+    that have one; without a majority it counts as fractions. Rows, copies and all other columns stay.
+    """
+    known = F.coalesce(finite_or_null("arr"), finite_or_null("discountrate")).isNotNull()
+    above = F.coalesce(finite_or_null("arr") > 1, F.lit(False)) | F.coalesce(finite_or_null("discountrate") > 1, F.lit(False))
+    habits = finance.where(known).groupBy("equableid").agg((2 * F.count_if(above) > F.count("*")).alias("_mostly"))
+    rows = finance.join(habits, "equableid", "left").withColumn(
+        "in_percent", F.when(known, above).otherwise(F.coalesce("_mostly", F.lit(False))))
+    scaled = lambda c: F.when(F.col("in_percent"), col(c) / 100).otherwise(col(c)).alias(c)
+    return rows.select(*[scaled(c) if c in RATES else col(c) for c in finance.columns], "in_percent")
+
+
 def uaal_identity_check(finance: DataFrame) -> DataFrame:
     """Each line's reported unfunded liability against liability minus assets."""
     expected = F.col("aal") - F.col("ava")

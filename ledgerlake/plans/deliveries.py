@@ -12,6 +12,7 @@ from ledgerlake.operators.contract import (
     Contract, Resolution, apply_contract, csv_scan, long_cells, resolve, truncate_timestamps,
 )
 from ledgerlake.operators.profiling import union_all
+from ledgerlake.operators.versions import line_versions
 from ledgerlake.pensions.datasets import DATASETS, load_contracts, read_table
 from ledgerlake.plans.landing import Landing, converted_lines, listed_sheets
 from ledgerlake.plans.refresh import run_refresh
@@ -23,6 +24,8 @@ from ledgerlake.sources.files import write_parquet
 log = logging.getLogger(__name__)
 
 MAX_DAYS = 8
+HISTORY_SUMMARY = ("equableid", "year", "month", "valid_from", "valid_to", "file_id", "ava", "aal", "uaal", "mva", "adec",
+                   "fundedratio_actuarial", "arr", "discountrate")
 
 
 def joint_type(stored: str | None, new: str, stored_empty, new_empty) -> str | None:
@@ -97,20 +100,26 @@ def column_contents(table: DataFrame, dataset: str, columns: list[str]) -> DataF
         "dataset", "column_name", "column_type", "value_count", "distinct_count")
 
 
-def incremental_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land delivered workbook files and add their lines to stored silver; returns what each declared column holds.
+def add_workbooks(spark: SparkSession, source_dir: str, warehouse: str, names: list[str] | None = None) -> dict[str, Contract]:
+    """Land delivered workbook files and add their lines to stored silver (all tables, or ``names``); returns the contracts.
 
     Without stored silver tables, a daily refresh builds them first. Workbooks that can't be read are reported and
     skipped. A rerun without new workbooks changes nothing.
     """
-    warehouse = warehouse_root(spark)
     if not all(has_silver(spark, warehouse, n) for n in DATASETS):
         run_refresh(spark, source_dir, warehouse)
     land_workbooks(spark, read_table(spark, source_dir, "workbook_files"), read_table(spark, source_dir, "sheet_manifest"),
                    Landing(warehouse))
     contracts, sheets = load_contracts(spark, source_dir), listed_sheets(spark, source_dir)
     run_concurrently([lambda n=n: add_deliveries(spark, source_dir, warehouse, n, contracts.get(n, Contract(n)), sheets.get(n, []))
-                      for n in DATASETS])
+                      for n in names or DATASETS])
+    return contracts
+
+
+def incremental_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add delivered workbook files to stored silver; returns what each declared column holds."""
+    warehouse = warehouse_root(spark)
+    contracts = add_workbooks(spark, source_dir, warehouse)
     contents = []
     for name in DATASETS:
         table = spark.read.parquet(f"{warehouse}/silver/{name}")
@@ -120,6 +129,19 @@ def incremental_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return union_all(contents)
 
 
+def plan_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every reported version of the finance panel's lines, written in full; returns the main funding measures.
+
+    :func:`ledgerlake.operators.versions.valid_at` reads the lines of any date from the stored history.
+    """
+    warehouse = warehouse_root(spark)
+    add_workbooks(spark, source_dir, warehouse, ["finance_full"])
+    dates = union_all([read_table(spark, source_dir, t).select("file_id", "modified_at") for t in ("landing_files", "workbook_files")])
+    panel = spark.read.parquet(f"{warehouse}/silver/finance_full")
+    path = write_parquet(line_versions(panel, dates, DATASETS["finance_full"].grain), f"{warehouse}/history/finance_full")
+    return spark.read.parquet(path).select(*HISTORY_SUMMARY)
+
+
 def overdue_deliveries(deliveries: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
     """Deliveries (``path``, ``modified_at``) whose successor of the same path came later than ``max_days``, or not at all.
 

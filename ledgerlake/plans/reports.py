@@ -17,6 +17,7 @@ from ledgerlake.pensions.datasets import DATASETS, FINANCE_FULL_SUMMARY, load_co
 from ledgerlake.pensions.gold import CONTRIBUTION_NAMES, dim_contributions
 from ledgerlake.plans.silver import silver
 from ledgerlake.session import warehouse_root
+from ledgerlake.sources.files import write_parquet
 
 
 def listings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,3 +197,12 @@ def plans_of_similar_name(spark: SparkSession, source_dir: str, threshold: float
     names = silver(spark, source_dir, "finance_contributions", ["equableid", "plan_fullname"])
     pairs = match_names(names.select(F.col("equableid").alias("owner"), F.col("plan_fullname").alias("name")), threshold)
     return pairs.withColumnsRenamed({"owner_a": "plan_a", "owner_b": "plan_b"})
+
+
+def panel_in_fractions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The finance panel with all rates as fractions, written in full; returns its keys and main rates."""
+    path = write_parquet(A.in_fractions(silver(spark, source_dir, "finance_full")), f"{warehouse_root(spark)}/reports/panel_in_fractions")
+    return spark.read.parquet(path).select(
+        "equableid", "year", "month", "file_id", "in_percent", "mem_tot", "emp_tot", "nc_tot", "uaal_tot", "fundedratio_actuarial",
+        "fundedratio_gasb", "fundedratio_mva", "arr", "discountrate", "percentreqcontpaidcontpaidasper", "payrollgrowthassumption",
+        "returns_1year", "returns_10year", "equityallocationactual")

@@ -5,11 +5,13 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.text import col, normalize_header, strip
+from ledgerlake.functions.numbers import fits_bigint
+from ledgerlake.functions.text import col, csv_missing_to_null, normalize_header, null_sentinels, strip
+from ledgerlake.operators.diagnostics import coerces_to_null
 from ledgerlake.pensions.datasets import read_table
 from ledgerlake.plans.landing import ROW_NUMBER, Landing, convert_listed, stored_columns
 from ledgerlake.session import stage, warehouse_root
@@ -80,6 +82,13 @@ def workbook_cells(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.join(files.select("file_id"), "file_id", "left_semi")
 
 
+def header_places(decoded: DataFrame) -> DataFrame:
+    """``file_id, sheet, column_name, place`` (from 1) of every header in decoded workbooks; blank headers are left out."""
+    return decoded.where("row_number = 1").select("file_id", "sheet", F.posexplode("cells").alias("at", "header")).where(
+        strip("header") != "").select("file_id", "sheet", normalize_header("header").alias("column_name"),
+                                      (F.col("at") + 1).cast("bigint").alias("place"))
+
+
 def column_changes(files: DataFrame, manifest: DataFrame, kinds: DataFrame) -> DataFrame:
     """Columns that a sheet gained, lost or moved since the previous readable delivery of the same path.
 
@@ -94,9 +103,7 @@ def column_changes(files: DataFrame, manifest: DataFrame, kinds: DataFrame) -> D
     pairs = held.select("file_id", "sheet", "dataset", F.max(F.struct("modified_at", "file_id")).over(earlier)["file_id"].alias(
         "previous_id")).where("previous_id is not null")
 
-    headers = decoded.where("row_number = 1").select("file_id", "sheet", F.posexplode("cells").alias("at", "header")).where(
-        strip("header") != "").select("file_id", "sheet", normalize_header("header").alias("column_name"),
-                                      (F.col("at") + 1).cast("bigint").alias("place"))
+    headers = header_places(decoded)
     nowhere = F.lit(None).cast("bigint")
     now = pairs.join(headers, ["file_id", "sheet"]).select(
         "file_id", "sheet", "dataset", "column_name", nowhere.alias("before"), F.col("place").alias("after"))
@@ -115,3 +122,38 @@ def column_changes(files: DataFrame, manifest: DataFrame, kinds: DataFrame) -> D
 def workbook_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each delivered sheet's columns differ from its previous delivery."""
     return column_changes(*[read_table(spark, source_dir, t) for t in ("workbook_files", "sheet_manifest", "column_kinds")])
+
+
+def column_letters(place: Column) -> Column:
+    """Name of a sheet's column, such as AB for the 28th; a sheet has no column beyond XFD."""
+    letter = lambda n: F.char(65 + n % 26)
+    tens = F.floor((place - 1) / 26)
+    hundreds = F.floor((tens - 1) / 26)
+    return F.concat_ws("", F.when(hundreds > 0, letter(hundreds - 1)), F.when(tens > 0, letter(tens - 1)), letter(place - 1))
+
+
+def cells_to_correct(cells: DataFrame, places: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Cells whose value cleaning would lose (``rejected``) or that turn a column of whole numbers into fractions (``not whole``).
+
+    ``cells`` are those of :func:`workbook_cells`, ``places`` those of :func:`header_places`. There is one row for each cell
+    and declared kind with a problem. Missing markers are no problem. Only the cell and its column's kinds decide.
+    """
+    declared = kinds.groupBy("dataset", "column_name").agg(F.collect_set("kind").alias("kinds")).select(
+        "dataset", "column_name", F.explode("kinds").alias("kind"), F.array_contains("kinds", "int").alias("has_int"))
+    cleaned, kind = null_sentinels(csv_missing_to_null("value")), F.col("kind")
+    lost = coerces_to_null(cleaned, kind, F.col("has_int") & (kind == "boolean"))
+    problem = F.when(lost, "rejected").when((kind == "int") & ~fits_bigint(cleaned), "not whole")
+    found = cells.join(declared, ["dataset", "column_name"]).where(cleaned.isNotNull()).withColumn("problem", problem).where(
+        "problem is not null")
+    return found.join(places, ["file_id", "sheet", "column_name"]).select(
+        "file_id", "sheet", F.concat(column_letters(F.col("place")), F.col("row_number").cast("string")).alias("cell"), "dataset",
+        "column_name", "kind", "problem", "value")
+
+
+def workbook_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the keepers of delivered workbooks should correct, each cell with its address in the sheet."""
+    files, manifest, kinds = [read_table(spark, source_dir, t) for t in ("workbook_files", "sheet_manifest", "column_kinds")]
+    headers = stage(decode_deliveries(_with_listed_sheets(files, manifest), headers_only=True), "workbook_headers")
+    found = cells_to_correct(workbook_cells(spark, source_dir), header_places(headers).distinct(), kinds)
+    return found.join(files.select("file_id", "path").distinct(), "file_id").select(
+        "file_id", "path", "sheet", "cell", "dataset", "column_name", "kind", "problem", "value")

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.arrays import let, match_spans
+from ledgerlake.llm.arrays import let, match_spans, without_spans
 from ledgerlake.session import stage, table_path
 
 SCOPE = 200
@@ -114,16 +114,7 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     base = F.filter("parts", lambda s: s["kind"] < len(BASE_KINDS))
     spans = F.sort_array(F.concat(base, F.coalesce("linked", F.array().cast(_SPANS))))
     text = F.col("row.text")
-
-    def replace(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        new = F.struct(span["end"].alias("at"), F.concat(state["text"], gap, F.lit(mask)).alias("text"))
-        longer = F.struct(F.greatest(span["end"], state["at"]).alias("at"), state["text"].alias("text"))
-        return F.when(span["start"] >= state["at"], new).otherwise(longer)
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    masked = let(spans, lambda s: F.when(F.size(s) == 0, text).otherwise(F.aggregate(
-        s, start, replace, lambda end: F.concat(end["text"], F.substring(text, end["at"] + 1, F.length(text))))))
+    masked = let(spans, lambda s: F.when(F.size(s) == 0, text).otherwise(without_spans(text, s, mask)))
     return row.join(linked, "key", "left").select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 

@@ -3,9 +3,10 @@
 Fixed rules reject texts that are too short or mostly repetition. Further signals (symbols, exclamation marks and
 repeated lines, each per 100 words) have no cutoff of their own: labelled documents choose it. For each length
 band and signal the cutoffs are tested from the loosest to the strictest, each by the exact binomial probability of
-seeing so few rejections among the good documents if the true rate were above the limit. Testing stops at the first
-cutoff that fails, so the order costs no correction; bands and signals share the error level (Bonferroni). A signal
-without enough good documents in a band gets no cutoff there and rejects nothing.
+seeing so few rejections among the good documents if the true rate were above the limit, of which each signal of a
+band has an equal part. Testing stops at the first cutoff that fails, so the order costs no correction; bands and
+signals share the error level (Bonferroni). A signal without enough good documents in a band gets no cutoff there and
+rejects nothing.
 
 Everything is built from Spark SQL functions.
 """
@@ -99,8 +100,8 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = FALSE_
                    error: float = ERROR_LEVEL) -> DataFrame:
     """Strictest safe cutoff of each signal in each length band: at most one row per band and signal.
 
-    ``limit`` bounds, for each signal, the share of good documents (``quality`` 1) that it rejects; all bounds
-    hold together with probability 1 - ``error``. Null ids are ignored; a document with several labels counts once,
+    ``limit`` bounds the share of good documents (``quality`` 1) that the signals together reject in a band, so each of
+    them may reject its part of it; all bounds hold together with probability 1 - ``error``. Null ids are ignored; a document with several labels counts once,
     as good only if all its labels are.
     """
     good = labels.filter("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")).filter("quality = 1")
@@ -109,7 +110,7 @@ def choose_cutoffs(measured: DataFrame, labels: DataFrame, limit: float = FALSE_
         F.count_if(F.col(s) > c).alias(f"{s}_{k}") for s in SIGNALS for k, c in enumerate(CUTOFFS)])
     tests = F.array(*[F.struct(F.lit(s).alias("signal"), F.lit(c).alias("cutoff"), F.col(f"{s}_{k}").alias("k"))
                       for s in SIGNALS for k, c in enumerate(CUTOFFS)])
-    safe = _chance_of_so_few(F.col("k"), F.col("n"), limit) <= error / (len(SIGNALS) * len(BAND_STARTS))
+    safe = _chance_of_so_few(F.col("k"), F.col("n"), limit / len(SIGNALS)) <= error / (len(SIGNALS) * len(BAND_STARTS))
     so_far = W.partitionBy("band", "signal").orderBy(F.desc("cutoff"))
     return (counts.select("band", "n", F.inline(tests)).withColumn("safe", F.min(safe).over(so_far))
             .filter("safe").groupBy("band", "signal").agg(F.min("cutoff").alias("cutoff")))

@@ -54,18 +54,23 @@ class TestSuffixes:
         vocabulary = sorted({w for _, ws in split for w in ws})
         self.rank = {w: i + 1 for i, w in enumerate(vocabulary)}
         self.kind = np.dtype(">u2" if len(vocabulary) < 1 << 16 else ">u4")
-        places: dict[int, dict[bytes, list[tuple[str | None, int]]]] = defaultdict(lambda: defaultdict(list))
-        for item_id, ws in split:
-            if not ws:
-                continue
-            ranks = self.encode(ws)
-            length = min(window, len(ws))
-            for at in range(len(ws) - length + 1):
-                places[length][ranks[at:at + length].tobytes()].append((item_id, at))
-        self.by_length = {
-            length: (np.array(list(found), dtype=f"S{length * self.kind.itemsize}"), list(found.values()))
-            for length, found in places.items()
-        }
+        self.ids = [item_id for item_id, _ in split]
+        sizes = np.array([len(ws) for _, ws in split], np.int64)
+        ranks, starts = self.encode([w for _, ws in split for w in ws]), offsets(sizes)
+        lengths = np.minimum(sizes, window)
+        self.by_length = {int(n): self._windows(ranks, starts, np.flatnonzero(lengths == n), int(n)) for n in np.unique(lengths[lengths > 0])}
+
+    def _windows(self, ranks: np.ndarray, starts: np.ndarray, items: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """Distinct windows of some items in order, where the places of each begin, and the places: item and first word."""
+        counts = starts[items + 1] - starts[items] - length + 1
+        item = np.repeat(items, counts).astype(np.int32)
+        at = (np.arange(len(item)) - np.repeat(offsets(counts)[:-1], counts)).astype(np.int32)
+        every = np.lib.stride_tricks.sliding_window_view(ranks, length)[starts[item] + at]
+        every = np.ascontiguousarray(every).view(f"S{length * self.kind.itemsize}").ravel()
+        order = np.argsort(every, kind="stable")
+        every = every[order]
+        first = np.flatnonzero(np.concatenate([[True], every[1:] != every[:-1]]))
+        return every[first], np.append(first, len(every)), item[order], at[order]
 
     def encode(self, ws: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.rank.get, ws, repeat(0)), dtype=self.kind, count=len(ws))
@@ -79,7 +84,7 @@ class TestSuffixes:
         starts = offsets(counts + 1)
         unknown = offsets(shard == 0)
         matches: list[list[dict]] = [[] for _ in texts]
-        for length, (windows, places) in self.by_length.items():
+        for length, (windows, bounds, items, firsts) in self.by_length.items():
             if len(shard) < length:
                 continue
             at = np.flatnonzero(unknown[length:] == unknown[:-length])
@@ -91,9 +96,10 @@ class TestSuffixes:
             diagonals = defaultdict(list)
             for w in np.flatnonzero(high > low):
                 found = suffixes[low[w]:high[w]]
+                places = [(self.ids[i], at) for i, at in zip(items[bounds[w]:bounds[w + 1]].tolist(), firsts[bounds[w]:bounds[w + 1]].tolist())]
                 for doc, position in zip((np.searchsorted(starts, found, "right") - 1).tolist(), found.tolist()):
                     position -= int(starts[doc])
-                    for item_id, item_at in places[w]:
+                    for item_id, item_at in places:
                         diagonals[doc, item_id, position - item_at].append(item_at)
             for (doc, item_id, shift), hits in diagonals.items():
                 hits = np.unique(hits)
@@ -103,14 +109,15 @@ class TestSuffixes:
         return counts, matches
 
 
-def _blocks(items: DataFrame, window: int, block_bytes: int) -> Iterator[TestSuffixes]:
+def _blocks(items: DataFrame, window: int, block_bytes: int) -> Iterator[tuple[TestSuffixes, bool]]:
+    """Blocks of test items, each with whether it is the last; one is built at a time, so that the driver holds no more."""
     items = items.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = 1 + size // block_bytes
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
     for k in range(count):
         rows = items.filter(part == k).collect()
-        yield TestSuffixes([(r[0], bytes(r[1] or b"")) for r in rows], window)
+        yield TestSuffixes([(r[0], bytes(r[1] or b"")) for r in rows], window), k == count - 1
 
 
 def _covered(matches: list[dict], n_words: int) -> int:
@@ -131,9 +138,7 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_
     """
     found = docs.select("doc_id", "text", F.lit(0).cast("bigint").alias("n_words"), F.lit(0).cast("bigint").alias("n_hit"),
                         F.array().cast(MATCHES).alias("matches"))
-    blocks = list(_blocks(items, window, block_bytes))
-    for k, block in enumerate(blocks):
-        last = k == len(blocks) - 1
+    for block, last in _blocks(items, window, block_bytes):
 
         def search(batches, block=block, last=last):
             for batch in slices(batches, "text"):
@@ -158,7 +163,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW,
 
     Without ``short_items`` only matches of a full window count: an item of a few words also occurs in clean texts.
     """
-    for block in _blocks(items, window, block_bytes):
+    for block, _ in _blocks(items, window, block_bytes):
         if not short_items:
             block.by_length = {length: found for length, found in block.by_length.items() if length == window}
 

@@ -5,13 +5,14 @@ that hold no text to read, such as scripts, are left out as they stream by. Menu
 are left out afterwards, unless such an element turns out to enclose the content of the page, as a layout wrapper does.
 Each line has a ratio of characters to tags. The ratios are smoothed with a Gaussian, and lines of at least one
 standard deviation form the content cluster. The text is the whole cluster, together with the lines between its
-members that share their parent. Where a member stands in an element marked as an article, that element's short lines
+members that share their parent; if most of a parent's text is chosen, all its lines belong to it. Where a member stands in an element marked as an article, that element's short lines
 belong to the text too.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -181,8 +182,13 @@ def main_text(page: str) -> str:
     for k in np.flatnonzero(chosen).tolist():
         first.setdefault(lines[k][3], k)
         last[lines[k][3]] = k
+    held, taken = Counter(), Counter()
+    for k, (text, _, _, parent) in enumerate(lines):
+        held[parent] += len(text)
+        taken[parent] += len(text) if first.get(parent, k + 1) <= k <= last.get(parent, -1) else 0
+    whole = {parent for parent in first if 2 * taken[parent] > held[parent]}
     return "\n".join(text for k, (text, _, article, parent) in enumerate(lines)
-                     if article in articles or first.get(parent, k + 1) <= k <= last.get(parent, -1))
+                     if article in articles or parent in whole or first.get(parent, k + 1) <= k <= last.get(parent, -1))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

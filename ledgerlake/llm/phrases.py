@@ -5,8 +5,8 @@ Every part of a frequent phrase is at least as frequent, so phrases are found fr
 1. Words become 63-bit numbers, a salted hash of language and word. The number of each distinct word is checked against
    all others, and the salt changed if two share one, so numbers stand for words exactly. The numbered texts are stored.
 2. Candidates of ``k`` words are those in the texts whose first and last ``k - 1`` words are frequent. Frequent phrases
-   are known by marks in a bitmap of fixed size; a mark set by chance only adds a candidate. Pairs of frequent words
-   would still be too many, so they need a hash bucket that is frequent as well.
+   are known by marks in a bitmap of fixed size; a mark set by chance only adds a candidate. Most phrases with frequent
+   parts are rare all the same, so the hash of a candidate has to occur often enough as well.
 3. Candidates are counted exactly. Blocks of bounded size become double-array tries, which are broadcast one after
    another. All places of a text advance through a trie together, one word at a time; a bincount of the states that
    they end in counts the phrases, and the counts of all tasks are added up.
@@ -40,6 +40,7 @@ SLICE_BYTES = 4 << 20
 CHUNK_CODES = 1 << 9
 BATCH_CHUNKS = 1 << 11
 TOP_GROUPS = 64
+HELD_HASHES = 1 << 22
 
 # Ends of pieces, which no phrase crosses; as a byte that UTF-8 never has.
 _END = b"\xff"
@@ -126,47 +127,77 @@ def _all_codes(batches):
             yield np.frombuffer(data, np.int64, last - first, 8 * first)
 
 
-def busy_pairs(texts: DataFrame, frequent: Marks, least: int) -> Marks:
-    """Marks of pairs of frequent words whose hash, all its pairs taken together, occurs often enough."""
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+def _phrases_at(codes: np.ndarray, size: int, frequent: Marks) -> tuple[np.ndarray, np.ndarray]:
+    """Where phrases of ``size`` words begin whose first and last ``size - 1`` words are marked, and their hashes."""
+    if len(codes) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    good = frequent[phrase_hashes(codes, size - 1)]
+    at = np.flatnonzero(good[:-1] & good[1:])
+    for k in range(size):
+        at = at[codes[at + k] > 0]
+    hashes = codes[at].astype(np.uint64)
+    for k in range(1, size):
+        hashes = _longer(hashes, codes[at + k])
+    return at, hashes
 
-    def tally(batches):
-        for codes in _all_codes(batches):
-            good = shared.value[codes.astype(np.uint64)] & (codes > 0)
-            pairs = phrase_hashes(codes, 2)[good[:-1] & good[1:]]
-            found, n = np.unique(pairs, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], names=["pair", "n"])
 
-    sums = texts.select("codes").mapInArrow(tally, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    return Marks(sums.filter(F.col("n") >= least).select(F.shiftright("pair", 63 - MARK_BITS).alias("slot")))
+def _totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sum of the counts of each."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - np.uint64(1)))
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
+
 
+def busy_phrases(texts: DataFrame, size: int, frequent: Marks, least: int) -> Marks:
+    """Marks of phrases with frequent parts whose hash, all its phrases taken together, occurs often enough.
 
-def candidates(texts: DataFrame, size: int, frequent: Marks, busy: Marks | None = None) -> DataFrame:
-    """Distinct phrases of ``size`` words, as ``phrase`` codes with their ``slot``, whose parts are marked as frequent."""
+    A task adds up the counts of its batches before it gives them away, and holds about ``HELD_HASHES`` at most.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def tally(batches):
+        rows = lambda hashes, n: pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n)], names=["hash", "n"])
+        keys, counts = [], []
+        for codes in _all_codes(batches):
+            found, n = np.unique(_phrases_at(codes, size, shared.value)[1], return_counts=True)
+            keys.append(found)
+            counts.append(n)
+            if sum(map(len, keys)) > HELD_HASHES:
+                found, n = _totals(keys, counts)
+                keys, counts = [found], [n]
+                if 2 * len(found) > HELD_HASHES:
+                    yield rows(found, n)
+                    keys, counts = [], []
+        if keys:
+            yield rows(*_totals(keys, counts))
+
+    sums = texts.select("codes").mapInArrow(tally, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    marks = Marks(sums.filter(F.col("n") >= least).select(F.shiftright("hash", 63 - MARK_BITS).alias("slot")))
+    shared.destroy()
+    return marks
+
+
+def candidates(texts: DataFrame, size: int, frequent: Marks, busy: Marks) -> DataFrame:
+    """Distinct phrases of ``size`` words, as stored ``phrase`` codes with their ``slot``, that are busy and have frequent parts."""
     shared = texts.sparkSession.sparkContext.broadcast((frequent, busy))
 
     def find(batches):
         parts, whole = shared.value
         for codes in _all_codes(batches):
-            if len(codes) < size:
-                continue
-            good = parts[phrase_hashes(codes, size - 1)]
-            at = np.flatnonzero(good[:-1] & good[1:])
-            for k in range(size):
-                at = at[codes[at + k] > 0]
-            hashes = codes[at].astype(np.uint64)
-            for k in range(1, size):
-                hashes = _longer(hashes, codes[at + k])
-            if whole is not None:
-                marked = whole[hashes]
-                at, hashes = at[marked], hashes[marked]
+            at, hashes = _phrases_at(codes, size, parts)
+            marked = whole[hashes]
+            at, hashes = at[marked], hashes[marked]
             # Equal hashes are checked for equal words by sorting whole phrases, not hashes alone.
             phrases, one = np.unique(np.stack([codes[at + k] for k in range(size)], 1), axis=0, return_index=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.FixedSizeListArray.from_arrays(pa.array(phrases.ravel()), size).cast(pa.list_(pa.int64())),
                  pa.array(_slots(hashes[one]))], names=["phrase", "slot"])
 
-    return texts.select("codes").mapInArrow(find, "phrase array<bigint>, slot bigint").distinct()
+    found = stage(texts.select("codes").mapInArrow(find, "phrase array<bigint>, slot bigint").distinct(), "candidates")
+    shared.destroy()
+    return found
 
 
 class DoubleArrayTrie:
@@ -280,9 +311,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     single = words.filter(F.col("f") >= least)
     found = [single.select(F.array("code").alias("phrase"), "f")]
     frequent = Marks(single.select(F.shiftright("code", 63 - MARK_BITS).alias("slot")))
-    busy = busy_pairs(texts, frequent, least)
     for size in range(2, longest + 1):
-        wanted = stage(candidates(texts, size, frequent, busy if size == 2 else None), "candidates")
+        wanted = candidates(texts, size, frequent, busy_phrases(texts, size, frequent, least))
         enough = stage(count_phrases(texts, wanted, block_phrases).filter(F.col("f") >= least).join(wanted, "phrase"), "frequent_phrases")
         if not enough.take(1):
             break

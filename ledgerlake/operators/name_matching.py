@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import WHITE_SPACE, col
 
 PIECE = 3
+FINGERPRINT_WORDS = 4
+SHARES = 8
 
 
 def plain_name(c: str | Column) -> Column:
@@ -21,22 +23,47 @@ def name_pieces(name: str) -> Column:
     return F.when(F.length(name) < PIECE, F.array(name)).otherwise(F.array_distinct(runs))
 
 
+def fingerprint(piece: str) -> list[Column]:
+    """Aggregates that make ``FINGERPRINT_WORDS`` longs of a set of pieces; each piece turns one of their bits over.
+
+    Pieces that two sets share turn the same bits, so the fingerprints differ in no more bits than the sets do in pieces.
+    """
+    bit = F.pmod(F.xxhash64(piece), F.lit(64 * FINGERPRINT_WORDS)).cast("int")
+    turned = lambda word: F.when(F.floor(bit / 64) == word, F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)).otherwise(F.lit(0).cast("long"))
+    return [F.bit_xor(turned(word)).alias(f"bits{word}") for word in range(FINGERPRINT_WORDS)]
+
+
 def similar_names(names: DataFrame, threshold: float) -> DataFrame:
     """``one``, ``other`` and ``similarity`` of all pairs of distinct names that share enough of their pieces.
 
     ``names`` has a ``name`` column without repeats. Two sets that are similar enough share one of their rarest pieces,
-    so only those are joined, and common pieces never meet. A name is also paired with itself.
+    so only those are joined, and common pieces never meet. Names that meet are first compared by their fingerprints,
+    which can't miss a similar pair, so that few pairs are left whose pieces have to be compared. A name is also paired
+    with itself.
     """
-    sets = names.select("name", name_pieces("name").alias("pieces")).withColumn("size", F.size("pieces"))
-    pieces = sets.select("name", "size", F.explode("pieces").alias("piece"))
+    # Few bytes mean much work here, so rows are dealt over all partitions whatever their size.
+    partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = names.repartition(partitions, "name")
+    # Exploding a column that holds the pieces would let Spark make them twice, for every row that the names come from.
+    pieces = dealt.select("name", F.explode(name_pieces("name")).alias("piece")).repartition(partitions, "piece")
     common = pieces.groupBy("piece").agg(F.count("*").alias("n"))
     needed = F.ceil(F.col("size") * F.lit(threshold) - 1e-9)
-    rare = pieces.join(common, "piece").groupBy("name", "size").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("ranked")).select(
-        F.col("name"), "size", F.explode(F.slice("ranked.piece", F.lit(1), (F.col("size") - needed + 1).cast("int"))).alias("piece"))
-    a, b = rare.alias("a"), rare.alias("b")
-    close = (F.col("a.name") < F.col("b.name")) & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9)
-    met = a.join(b, (F.col("a.piece") == F.col("b.piece")) & close).select(F.col("a.name").alias("one"), F.col("b.name").alias("other")).distinct()
-    held = lambda name: sets.select(F.col("name").alias(name), F.col("pieces").alias(name + "_pieces"))
+    words = [f"bits{word}" for word in range(FINGERPRINT_WORDS)]
+    rare = pieces.join(common, "piece").groupBy("name").agg(
+        F.count("*").alias("size"), F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("ranked"), *fingerprint("piece")).select(
+        "name", "size", *words, F.explode(F.slice("ranked.piece", F.lit(1), (F.col("size") - needed + 1).cast("int"))).alias("piece"))
+    # The names of one piece are split into shares, each of which meets all of them, so that no piece is left to one task.
+    a = rare.withColumn("share", F.pmod(F.xxhash64("name"), F.lit(SHARES))).repartition(partitions, "piece", "share").alias("a")
+    b = rare.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long")))).repartition(
+        partitions, "piece", "share").alias("b")
+    in_size = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * threshold - 1e-9
+    differing = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in words)
+    # Of all pieces of two similar sets, counted in each, this share at most is in one set only.
+    alike = differing <= (F.col("a.size") + F.col("b.size")) * ((1 - threshold) / (1 + threshold)) + 1e-9
+    same_piece = (F.col("a.piece") == F.col("b.piece")) & (F.col("a.share") == F.col("b.share"))
+    met = a.join(b, same_piece & in_size & alike & (F.col("a.name") < F.col("b.name"))).select(
+        F.col("a.name").alias("one"), F.col("b.name").alias("other")).distinct()
+    held = lambda name: dealt.select(F.col("name").alias(name), name_pieces("name").alias(name + "_pieces"))
     shared = F.size(F.array_intersect("one_pieces", "other_pieces"))
     pairs = met.join(held("one"), "one").join(held("other"), "other").withColumn(
         "similarity", shared / (F.size("one_pieces") + F.size("other_pieces") - shared)).where(F.col("similarity") >= threshold)

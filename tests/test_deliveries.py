@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 
 from ledgerlake.operators.contract import Contract
-from ledgerlake.operators.name_matching import match_names
+from ledgerlake.operators.name_matching import match_names, similar_names
 from ledgerlake.pensions.analytics import complete_years
 from ledgerlake.pensions.datasets import DATASETS
 from ledgerlake.plans import deliveries
@@ -79,3 +79,15 @@ def test_similar_names(spark):
     found = match_names(spark.createDataFrame(names, "owner long, name string"), 0.85)
     assert sorted((r[0], r[1], round(r[2], 3), r[3]) for r in found.collect()) == [
         (1, 2, 1.0, "city employees plan"), (1, 3, 0.944, "city employees plan"), (2, 3, 0.944, "city employees plan"), (4, 5, 1.0, "ab")]
+
+
+def test_names_that_only_share_rare_pieces_are_parted_inside_the_join(spark, capsys):
+    # Made-up plan names from a few syllables, so that many share their rarest pieces and few are alike.
+    parts = ["bar", "dor", "mir", "sal", "ton", "vel", "zel"]
+    texts = [f"{a}{b}{c} {kind} retirement plan" for a in parts for b in parts for c in parts[:3] for kind in ("teachers'", "judges'")] + ["ab", "ñu"]
+    found = similar_names(spark.createDataFrame([(t,) for t in texts], "name string"), 0.85)
+    pieces = {t: {t[i:i + 3] for i in range(len(t) - 2)} or {t} for t in texts}
+    alike = lambda a, b: len(pieces[a] & pieces[b]) / len(pieces[a] | pieces[b])
+    assert sorted(map(tuple, found.collect())) == sorted((a, b, alike(a, b)) for a in texts for b in texts if a <= b and alike(a, b) >= 0.85)
+    found.explain()
+    assert any("Join" in line and "bit_count" in line for line in capsys.readouterr().out.splitlines())

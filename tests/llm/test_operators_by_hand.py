@@ -138,7 +138,7 @@ def test_one_passage_in_many_contexts_is_dealt_over_all_parts(spark):
     n = 1500
     part = pa.table({"anchors": [np.full(n, 7, np.uint32).tobytes()], "codes": [np.arange(n, dtype=np.uint32).tobytes()],
                      "tails": [bytes(n)], "ids": [np.arange(n).tobytes()]})
-    codes = np.frombuffer(b"".join(repeated_text._shared_regions(part).column("found").to_pylist()), np.uint64)
+    codes = np.frombuffer(b"".join(repeated_text._shared_regions(part, repeated_text.HOT_REGIONS).column("found").to_pylist()), np.uint64)
     assert len(codes) == n and (codes >> np.uint64(62) == 3).all()
     # The same code under another anchor is another region.
     assert (codes >> np.uint64(40) & np.uint64(0x3FFFFF) == 7).all()

@@ -19,18 +19,26 @@ def line_versions(lines: DataFrame, dates: DataFrame, grain: list[str] | tuple[s
     Files are compared by a digest of a grain's lines that Spark sums inside each task, so no grain has to be gathered.
     """
     grain = list(grain)
-    values = [col(c) for c in lines.columns if c != "file_id"]
-    kept = lines.dropna(subset=grain).distinct()
-    # Two independent hashes of 64 bits, each summed exactly.
-    digest = lambda seed: F.sum(F.xxhash64(F.lit(seed), *[F.struct(v.isNull(), v) for v in values]).cast("decimal(20,0)"))
-    held = kept.groupBy(*map(col, grain), "file_id").agg(F.struct(F.count("*"), digest(1), digest(2)).alias("lines"))
+    kept = lines.dropna(subset=grain)
+    # Two independent hashes of 64 bits stand for a line, so that copies are found without moving whole lines. Columns of one
+    # type are hashed as an array, which keeps the code of wide tables short; hashes pass over nulls, so their places count too.
+    by_type: dict[str, list[str]] = {}
+    for c, t in lines.dtypes:
+        if c != "file_id":
+            by_type.setdefault(t, []).append(c)
+    values = [F.array(*map(col, names)) for names in by_type.values()]
+    nulls = [F.transform(v, lambda x: x.isNull()) for v in values]
+    hashes = [F.xxhash64(F.lit(seed), *nulls, *values).alias(f"hash {seed}") for seed in (1, 2)]
+    hashed = kept.select(*map(col, grain), "file_id", *hashes).distinct()
+    digest = lambda seed: F.sum(col(f"hash {seed}").cast("decimal(20,0)"))
+    held = hashed.groupBy(*map(col, grain), "file_id").agg(F.struct(F.count("*"), digest(1), digest(2)).alias("lines"))
     dated = held.join(dates.groupBy("file_id").agg(F.max("modified_at").alias("valid_from")), "file_id", "left")
     last = dated.groupBy(*map(col, grain), "valid_from").agg(F.max_by(F.struct("file_id", "lines"), "file_id").alias("last"))
     in_time = Window.partitionBy(*map(col, grain)).orderBy(F.asc_nulls_first("valid_from"))
     started = last.select(*map(col, grain), "valid_from", "last.*").withColumn("before", F.lag("lines").over(in_time)).where(
         ~F.col("lines").eqNullSafe(F.col("before")))
     versions = started.select(*map(col, grain), "file_id", "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"))
-    return kept.join(versions, [*grain, "file_id"]).select(*map(col, lines.columns), "valid_from", "valid_to")
+    return kept.join(versions, [*grain, "file_id"]).select(*map(col, lines.columns), "valid_from", "valid_to").distinct()
 
 
 def valid_at(history: DataFrame, moment) -> DataFrame:

@@ -27,6 +27,13 @@ def test_lines_of_any_date_are_those_of_the_latest_file(spark):
     assert [(r.file_id, r.valid_from, r.valid_to) for r in history.where("plan = 7").collect()] == [(3, day(3), None)]
 
 
+def test_whole_lines_are_compared_once(spark, capsys):
+    table = spark.createDataFrame([(1, 1, 2.0)], "plan long, file_id long, amount double")
+    line_versions(table, spark.createDataFrame([], "file_id long, modified_at timestamp"), ["plan"]).explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert len([line for line in plan.splitlines() if "Aggregate [" in line and "amount#" in line]) == 1
+
+
 def test_rates_in_fractions(spark):
     inf = float("inf")
     lines = [(1, 7.0, None, 80.0, 5.0), (1, None, 6.5, None, 5.0), (1, 0.07, 0.07, 1.2, 5.0), (1, None, inf, 90.0, 5.0),

@@ -30,7 +30,11 @@ def _build(year: Column, month: Column, day: Column, hour: Column, minute: Colum
 
 def coerce_timestamp(c: str | Column) -> Column:
     """Zone-less timestamp for ISO or M/d/yyyy text that names a real moment in 1678-2261; else null."""
-    s = strip(c)
+    return read_timestamp(strip(c))
+
+
+def read_timestamp(s: Column) -> Column:
+    """:func:`coerce_timestamp` of text that is stripped already."""
     iso = s.rlike(ISO_PATTERN)
     has_time = F.length(s) >= 19
     frac = F.when(F.length(s) > 20, F.rpad(F.substring(s, 21, 6), 6, "0")).otherwise(F.lit("0"))

@@ -15,6 +15,9 @@ NUMBER_PATTERN = r"(?i)^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf(init
 # An optionally signed run of digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
+# The same two up to the very end of the text, where ``$`` would let a line break follow.
+BARE_NUMBER, BARE_INTEGER = (p.removesuffix("$") + r"\z" for p in (NUMBER_PATTERN, INTEGER_PATTERN))
+
 # Exact decimal form used for integer checks: wide enough for every 64-bit integer, and exact where a
 # double would round beyond 2^53.
 EXACT = "decimal(38,18)"
@@ -58,6 +61,16 @@ def parse_integer(c: str | Column) -> Column:
     return number_text(c).try_cast(EXACT).try_cast("bigint")
 
 
+def read_number(v: Column) -> Column:
+    """:func:`parse_number`, faster where most texts are plain numbers as they stand: those are cast without stripping."""
+    return F.when(v.rlike(BARE_NUMBER), v.try_cast("double")).when(v.isNotNull(), parse_number(v))
+
+
+def read_integer(v: Column) -> Column:
+    """:func:`parse_integer`, faster where most texts are plain digits."""
+    return F.when(v.rlike(BARE_INTEGER), v.try_cast("bigint")).when(v.isNotNull(), parse_integer(v))
+
+
 def finite_or_null(c: str | Column) -> Column:
     """The double value when it is finite, else null; used by aggregates that skip infinities."""
     d = col(c)

@@ -24,12 +24,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import coerce_timestamp, truncate_to_millis
+from ledgerlake.functions.dates import coerce_timestamp, read_timestamp, truncate_to_millis
 from ledgerlake.functions.flags import coerce_flag, flag_token, is_unknown_flag
 from ledgerlake.functions.numbers import (
     NUMBER_PATTERN, INTEGER_PATTERN, fits_bigint, is_finite, is_whole, parse_integer, parse_number,
+    read_integer, read_number,
 )
-from ledgerlake.functions.text import col, csv_missing_to_null
+from ledgerlake.functions.text import col, csv_missing_to_null, strip
 
 log = logging.getLogger(__name__)
 
@@ -219,12 +220,46 @@ def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resoluti
     return Resolution(int_types, inferred, tuple(unknown))
 
 
+def array_name(target: str) -> str:
+    """Name of the array of values of one type. Normalised headers hold no space, so none can clash with it."""
+    return f"read as {target}"
+
+
+def alike_columns(df: DataFrame, contract: Contract, resolution: Resolution) -> dict[str, list[str]]:
+    """Text columns that a contract only turns into doubles, bigints or timestamps, by that type."""
+    groups: dict[str, list[str]] = {}
+    for c, t in df.dtypes:
+        kinds = contract.kinds_of(c)
+        if t == "string" and kinds in (("float",), ("int",), ("date",)):
+            target = {"float": "double", "int": resolution.int_types.get(c, "double"), "date": "timestamp_ntz"}[kinds[0]]
+            groups.setdefault(target, []).append(c)
+    return groups
+
+
+def read_alike(columns: list[str], target: str) -> Column:
+    """Array of the typed values of text columns that all become ``target``.
+
+    One expression serves all columns: with one for each, the generated code of a wide table is too long to be compiled to
+    machine code, and runs several times slower.
+    """
+    texts = F.array(*map(col, columns))
+    if target == "timestamp_ntz":
+        return F.transform(F.transform(texts, strip), read_timestamp)
+    return F.transform(texts, read_integer if target == "bigint" else read_number)
+
+
 def contract_columns(df: DataFrame, contract: Contract, resolution: Resolution) -> list[Column]:
-    """The projection that applies a resolved contract, one expression per input column, in input order."""
+    """The projection that applies a resolved contract, one expression per input column, in input order.
+
+    It reads :func:`alike_columns` from arrays, each named by :func:`array_name`.
+    """
     out = []
+    place = {c: col(array_name(t))[k] for t, names in alike_columns(df, contract, resolution).items() for k, c in enumerate(names)}
     for c, t in df.dtypes:
         kinds = contract.kinds_of(c)
-        if kinds:
+        if c in place:
+            out.append(place[c].alias(c))
+        elif kinds:
             value: Column = col(c)
             for k in kinds:
                 value = _coerce(value if k == kinds[0] else value.cast("string"), k,
@@ -240,7 +275,10 @@ def contract_columns(df: DataFrame, contract: Contract, resolution: Resolution)
 def apply_contract(df: DataFrame, contract: Contract, resolution: Resolution | None = None) -> DataFrame:
     """Apply ``contract`` to a text table: one aggregate to resolve types (unless given), one projection."""
     resolution = resolution or resolve(df, contract)
-    return df.select(*contract_columns(df, contract, resolution))
+    groups = alike_columns(df, contract, resolution)
+    grouped = {c for names in groups.values() for c in names}
+    arrays = [read_alike(names, t).alias(array_name(t)) for t, names in groups.items()]
+    return df.select(*[col(c) for c in df.columns if c not in grouped], *arrays).select(*contract_columns(df, contract, resolution))
 
 
 def truncate_timestamps(df: DataFrame) -> DataFrame:

@@ -33,6 +33,29 @@ def test_contract_kinds_order_and_passthrough(spark):
     ]
 
 
+def test_wide_tables_need_no_more_expressions_than_narrow_ones(spark, capsys):
+    def expressions(width: int) -> int:
+        columns = {kind: tuple(f"{kind}{k}" for k in range(width)) for kind in ("float", "int", "date")}
+        names = [c for cols in columns.values() for c in cols]
+        table = spark.createDataFrame([("1",) * len(names)], ", ".join(f"{c} string" for c in names))
+        apply_contract(table, Contract("t", columns)).explain("extended")
+        plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+        return plan.count("regexp_extract") + plan.count("RLIKE")
+
+    assert expressions(12) == expressions(2) > 0
+
+
+def test_columns_of_one_type_read_as_single_values_do(spark):
+    texts = ["1", " 2 ", "3\n", "\u20284\u2028", "5.0", "1e3", "+7", "-0", "6\r\n", "x", "1,000", "", None, "1 2", "9223372036854775808"]
+    whole = [1, 2, 3, 4, 5, 1000, 7, 0, 6, None, None, None, None, None]
+    rows = [(k, t, t, t if k < len(whole) else None) for k, t in enumerate(texts)]
+    out = apply_contract(spark.createDataFrame(rows, "k int, f string, g string, i string"), Contract("t", {"float": ("f", "g"), "int": ("i",)}))
+    assert out.dtypes[1:] == [("f", "double"), ("g", "double"), ("i", "bigint")]
+    found = out.orderBy("k").collect()
+    assert [r.i for r in found] == whole + [None]
+    assert [r.f for r in found] == [r.g for r in found] == whole + [2.0 ** 63]
+
+
 def test_int_column_with_fraction_stays_double(spark):
     df = spark.createDataFrame([("5",), ("6.5",), (None,)], "i string")
     contract = Contract("t", {"int": ("i",)})

@@ -37,10 +37,12 @@ UNKNOWN = "und"
 BLOCK_PHRASES = 1_000_000
 MARK_BITS = 26
 SLICE_BYTES = 4 << 20
-CHUNK_CODES = 1 << 9
-BATCH_CHUNKS = 1 << 11
+CHUNK_CODES = 1 << 7
+BATCH_CHUNKS = 1 << 12
+BATCH_ROWS = 1 << 16
 TOP_GROUPS = 64
-HELD_HASHES = 1 << 22
+HELD_HASHES = 1 << 21
+HELD_PHRASES = 1 << 18
 
 # Ends of pieces, which no phrase crosses; as a byte that UTF-8 never has.
 _END = b"\xff"
@@ -157,8 +159,12 @@ def busy_phrases(texts: DataFrame, size: int, frequent: Marks, least: int) -> Ma
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
+    def rows(hashes, n):
+        for at in range(0, len(hashes), BATCH_ROWS):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[at:at + BATCH_ROWS].astype(np.int64)), pa.array(n[at:at + BATCH_ROWS])], names=["hash", "n"])
+
     def tally(batches):
-        rows = lambda hashes, n: pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n)], names=["hash", "n"])
         keys, counts = [], []
         for codes in _all_codes(batches):
             found, n = np.unique(_phrases_at(codes, size, shared.value)[1], return_counts=True)
@@ -168,10 +174,10 @@ def busy_phrases(texts: DataFrame, size: int, frequent: Marks, least: int) -> Ma
                 found, n = _totals(keys, counts)
                 keys, counts = [found], [n]
                 if 2 * len(found) > HELD_HASHES:
-                    yield rows(found, n)
+                    yield from rows(found, n)
                     keys, counts = [], []
         if keys:
-            yield rows(*_totals(keys, counts))
+            yield from rows(*_totals(keys, counts))
 
     sums = texts.select("codes").mapInArrow(tally, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
     marks = Marks(sums.filter(F.col("n") >= least).select(F.shiftright("hash", 63 - MARK_BITS).alias("slot")))
@@ -179,21 +185,45 @@ def busy_phrases(texts: DataFrame, size: int, frequent: Marks, least: int) -> Ma
     return marks
 
 
+class SeenPhrases:
+    """Phrases that a task has listed already, up to about ``HELD_PHRASES`` of them; each is found by its hash."""
+
+    def __init__(self, size: int):
+        self.hashes, self.phrases = np.zeros(0, np.uint64), np.zeros((0, size), np.int64)
+
+    def new(self, codes: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct phrases that begin at the places ``at`` and are not held, and their hashes. They are held from now on."""
+        size = self.phrases.shape[1]
+        if len(self.hashes):
+            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            held = self.hashes[place] == hashes
+            # Equal hashes are checked for equal words.
+            for k in range(size):
+                held &= self.phrases[place, k] == codes[at + k]
+            at, hashes = at[~held], hashes[~held]
+        phrases, one = np.unique(np.stack([codes[at + k] for k in range(size)], 1), axis=0, return_index=True)
+        hashes = hashes[one]
+        if len(phrases) and len(self.hashes) < HELD_PHRASES:
+            both = np.concatenate([self.hashes, hashes])
+            order = np.argsort(both, kind="stable")
+            self.hashes, self.phrases = both[order], np.concatenate([self.phrases, phrases])[order]
+        return phrases, hashes
+
+
 def candidates(texts: DataFrame, size: int, frequent: Marks, busy: Marks) -> DataFrame:
     """Distinct phrases of ``size`` words, as stored ``phrase`` codes with their ``slot``, that are busy and have frequent parts."""
     shared = texts.sparkSession.sparkContext.broadcast((frequent, busy))
 
     def find(batches):
         parts, whole = shared.value
+        seen = SeenPhrases(size)
         for codes in _all_codes(batches):
             at, hashes = _phrases_at(codes, size, parts)
             marked = whole[hashes]
-            at, hashes = at[marked], hashes[marked]
-            # Equal hashes are checked for equal words by sorting whole phrases, not hashes alone.
-            phrases, one = np.unique(np.stack([codes[at + k] for k in range(size)], 1), axis=0, return_index=True)
+            phrases, hashes = seen.new(codes, at[marked], hashes[marked])
             yield pa.RecordBatch.from_arrays(
                 [pa.FixedSizeListArray.from_arrays(pa.array(phrases.ravel()), size).cast(pa.list_(pa.int64())),
-                 pa.array(_slots(hashes[one]))], names=["phrase", "slot"])
+                 pa.array(_slots(hashes))], names=["phrase", "slot"])
 
     found = stage(texts.select("codes").mapInArrow(find, "phrase array<bigint>, slot bigint").distinct(), "candidates")
     shared.destroy()
@@ -290,9 +320,11 @@ def count_phrases(texts: DataFrame, wanted: DataFrame, block_phrases: int = BLOC
                 total += trie.value.count(codes)
             found = np.flatnonzero(total)
             size = trie.value.phrases.shape[1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.FixedSizeListArray.from_arrays(pa.array(trie.value.phrases[found].ravel()), size).cast(pa.list_(pa.int64())),
-                 pa.array(total[found])], names=["phrase", "n"])
+            for at in range(0, len(found), BATCH_ROWS):
+                some = found[at:at + BATCH_ROWS]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.FixedSizeListArray.from_arrays(pa.array(trie.value.phrases[some].ravel()), size).cast(pa.list_(pa.int64())),
+                     pa.array(total[some])], names=["phrase", "n"])
 
         counted.append(stage(texts.select("codes").mapInArrow(tally, "phrase array<bigint>, n bigint").groupBy("phrase").agg(
             F.sum("n").alias("f")), "phrase_counts"))

@@ -68,3 +68,14 @@ def test_trie_counts_every_phrase():
         trie = phrases.DoubleArrayTrie(wanted)
         found = Counter(tuple(codes[at:at + size].tolist()) for at in range(len(codes) - size + 1))
         assert trie.count(codes).tolist() == [found[tuple(p)] for p in trie.phrases.tolist()]
+
+
+def test_phrases_are_listed_once_and_told_apart_by_their_words():
+    codes = np.array([5, 6, 7, 5, 6, 8, 5, 6])
+    seen = phrases.SeenPhrases(2)
+    listed = lambda at, hashes: seen.new(codes, np.array(at), np.array(hashes, np.uint64))[0].tolist()
+    assert listed([0, 3], [9, 9]) == [[5, 6]]
+    # The same hash for other words, as if two phrases had met in one.
+    assert listed([0, 1, 6], [9, 9, 9]) == [[6, 7]]
+    assert listed([3, 4], [9, 2]) == [[6, 8]]
+    assert listed([0, 4], [9, 2]) == []

@@ -225,12 +225,12 @@ def array_name(target: str) -> str:
     return f"read as {target}"
 
 
-def alike_columns(df: DataFrame, contract: Contract, resolution: Resolution) -> dict[str, list[str]]:
-    """Text columns that a contract only turns into doubles, bigints or timestamps, by that type."""
+def alike_columns(df: DataFrame, contract: Contract, resolution: Resolution, keys: tuple[str, ...] = ()) -> dict[str, list[str]]:
+    """Text columns, apart from ``keys``, that a contract only turns into doubles, bigints or timestamps, by that type."""
     groups: dict[str, list[str]] = {}
     for c, t in df.dtypes:
         kinds = contract.kinds_of(c)
-        if t == "string" and kinds in (("float",), ("int",), ("date",)):
+        if t == "string" and c not in keys and kinds in (("float",), ("int",), ("date",)):
             target = {"float": "double", "int": resolution.int_types.get(c, "double"), "date": "timestamp_ntz"}[kinds[0]]
             groups.setdefault(target, []).append(c)
     return groups
@@ -248,13 +248,13 @@ def read_alike(columns: list[str], target: str) -> Column:
     return F.transform(texts, read_integer if target == "bigint" else read_number)
 
 
-def contract_columns(df: DataFrame, contract: Contract, resolution: Resolution) -> list[Column]:
+def contract_columns(df: DataFrame, contract: Contract, resolution: Resolution, keys: tuple[str, ...] = ()) -> list[Column]:
     """The projection that applies a resolved contract, one expression per input column, in input order.
 
     It reads :func:`alike_columns` from arrays, each named by :func:`array_name`.
     """
     out = []
-    place = {c: col(array_name(t))[k] for t, names in alike_columns(df, contract, resolution).items() for k, c in enumerate(names)}
+    place = {c: col(array_name(t))[k] for t, names in alike_columns(df, contract, resolution, keys).items() for k, c in enumerate(names)}
     for c, t in df.dtypes:
         kinds = contract.kinds_of(c)
         if c in place:
@@ -272,13 +272,17 @@ def contract_columns(df: DataFrame, contract: Contract, resolution: Resolution)
     return out
 
 
-def apply_contract(df: DataFrame, contract: Contract, resolution: Resolution | None = None) -> DataFrame:
-    """Apply ``contract`` to a text table: one aggregate to resolve types (unless given), one projection."""
+def apply_contract(df: DataFrame, contract: Contract, resolution: Resolution | None = None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Apply ``contract`` to a text table: one aggregate to resolve types (unless given), one projection.
+
+    ``keys`` are columns that are often read or filtered without the others; each is typed on its own.
+    """
     resolution = resolution or resolve(df, contract)
-    groups = alike_columns(df, contract, resolution)
+    groups = alike_columns(df, contract, resolution, keys)
     grouped = {c for names in groups.values() for c in names}
     arrays = [read_alike(names, t).alias(array_name(t)) for t, names in groups.items()]
-    return df.select(*[col(c) for c in df.columns if c not in grouped], *arrays).select(*contract_columns(df, contract, resolution))
+    return df.select(*[col(c) for c in df.columns if c not in grouped], *arrays).select(
+        *contract_columns(df, contract, resolution, keys))
 
 
 def truncate_timestamps(df: DataFrame) -> DataFrame:

@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import col
 
 
+def line_hashes(df: DataFrame, columns: list[str] | None = None, read: Callable[[Column], Column] | None = None) -> list[Column]:
+    """Two independent hashes of 64 bits that stand for a whole line, so that copies are found without moving wide lines.
+
+    Columns of one type are hashed as an array, which keeps the code of wide tables short. ``read`` is applied to each value
+    first. Hashes pass over nulls, so the places of nulls count too.
+    """
+    by_type: dict[str, list[str]] = {}
+    for c, t in df.dtypes:
+        if columns is None or c in columns:
+            by_type.setdefault(t, []).append(c)
+    values = [F.array(*map(col, names)) for names in by_type.values()]
+    if read is not None:
+        values = [F.transform(v, read) for v in values]
+    nulls = [F.transform(v, lambda x: x.isNull()) for v in values]
+    return [F.xxhash64(F.lit(seed), *nulls, *values).alias(f"hash {seed}") for seed in (1, 2)]
+
+
 def dedupe_by_key(df: DataFrame, keys: list[str], tiebreak: list[str] | None = None) -> DataFrame:
     """One whole row per key (null keys form one group).
 

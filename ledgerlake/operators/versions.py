@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import col
+from ledgerlake.operators.dedupe import line_hashes
 
 
 def line_versions(lines: DataFrame, dates: DataFrame, grain: list[str] | tuple[str, ...]) -> DataFrame:
@@ -20,15 +21,7 @@ def line_versions(lines: DataFrame, dates: DataFrame, grain: list[str] | tuple[s
     """
     grain = list(grain)
     kept = lines.dropna(subset=grain)
-    # Two independent hashes of 64 bits stand for a line, so that copies are found without moving whole lines. Columns of one
-    # type are hashed as an array, which keeps the code of wide tables short; hashes pass over nulls, so their places count too.
-    by_type: dict[str, list[str]] = {}
-    for c, t in lines.dtypes:
-        if c != "file_id":
-            by_type.setdefault(t, []).append(c)
-    values = [F.array(*map(col, names)) for names in by_type.values()]
-    nulls = [F.transform(v, lambda x: x.isNull()) for v in values]
-    hashes = [F.xxhash64(F.lit(seed), *nulls, *values).alias(f"hash {seed}") for seed in (1, 2)]
+    hashes = line_hashes(lines, [c for c in lines.columns if c != "file_id"])
     hashed = kept.select(*map(col, grain), "file_id", *hashes).distinct()
     digest = lambda seed: F.sum(col(f"hash {seed}").cast("decimal(20,0)"))
     held = hashed.groupBy(*map(col, grain), "file_id").agg(F.struct(F.count("*"), digest(1), digest(2)).alias("lines"))

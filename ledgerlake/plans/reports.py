@@ -31,15 +31,12 @@ def current(spark: SparkSession, source_dir: str, name: str, columns: list[str]
 
     Exact copies are judged on the whole typed row, so all columns are read even when only ``columns`` (plus the
     grain and ``file_id``) are returned. A report that copies can't change, such as a maximum or a distinct count,
-    says so, and only its own columns are read.
+    says so; only its own columns are read then, and copies stay.
     """
     ds = DATASETS[name]
     read = None if copies_matter or columns is None else list(dict.fromkeys([*ds.grain, *columns]))
     typed = silver(spark, source_dir, name, read)
-    rows = current_rows(typed, listings(spark, source_dir), ds.grain)
-    if columns is None:
-        return rows
-    return rows.select(*dict.fromkeys([*ds.grain, *columns, "file_id"]))
+    return current_rows(typed, listings(spark, source_dir), ds.grain, columns, copies=not copies_matter)
 
 
 def latest_delivery_per_grain(spark: SparkSession, source_dir: str) -> DataFrame:

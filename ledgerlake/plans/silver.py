@@ -54,7 +54,8 @@ def build_silver(bronze: DataFrame, contract: Contract) -> SilverBuild:
     """CSV missing tokens to null, the contract applied, timestamps truncated to milliseconds."""
     text = csv_scan(bronze)
     resolution = resolve(text, contract, flag_tokens=10)
-    table = truncate_timestamps(apply_contract(text, contract, resolution))
+    keys = DATASETS[contract.dataset].grain if contract.dataset in DATASETS else ()
+    table = truncate_timestamps(apply_contract(text, contract, resolution, keys))
     return SilverBuild(contract.dataset, table, text, contract, resolution)
 
 

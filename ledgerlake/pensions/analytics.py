@@ -352,27 +352,29 @@ def shared_measure_reconciliation(panel: DataFrame, others: dict[str, DataFrame]
 
     Values agree if the two sides have at least one in common. ``measures`` names the columns to compare with each of
     ``others``; a column that a side lacks has no values there. Equal values are merged before plans are counted, so
-    repeated rows change nothing and no plan's lines meet in one task.
+    repeated rows change nothing and no plan's lines meet in one task. The panel is read once for all the others, and
+    numbers stand for datasets and measures until the counts are done.
     """
     key = ["equableid", "year"]
+    compared = [(name, m) for name in others for m in measures[name]]
 
-    def cells(df: DataFrame, dataset: str, in_panel: bool) -> DataFrame | None:
-        present = [m for m in measures[dataset] if m in df.columns]
-        if not present:
-            return None
-        wide = df.select(*key, *[F.col(m).cast("double").alias(m) for m in present])
-        return unpivot_columns(wide, key, present, "column_name", "value").where(is_finite(F.col("value"))).select(
-            F.lit(dataset).alias("dataset"), "column_name", *key, "value", F.lit(in_panel).alias("in_panel"))
-
-    sides = [cells(df, name, in_panel) for name, other in others.items() for df, in_panel in ((panel, True), (other, False))]
-    values = reduce(DataFrame.unionByName, [s for s in sides if s is not None])
-    group = ["dataset", "column_name", *key]
+    def cells(df: DataFrame, name: str | None) -> DataFrame:
+        """Finite values of the panel (no ``name``) or of one of the others."""
+        own = [F.col(m).cast("double") if m in df.columns and name in (None, other) else F.lit(None).cast("double")
+               for other, m in compared]
+        return df.select(*key, F.posexplode(F.array(*own)).alias("measure", "value")).where(is_finite(F.col("value"))).select(
+            "measure", *key, "value", F.lit(name is None).alias("in_panel"))
+
+    values = reduce(DataFrame.unionByName, [cells(panel, None), *(cells(df, name) for name, df in others.items())])
+    group = ["measure", *key]
     per_value = values.groupBy(*group, "value").agg(F.max("in_panel").alias("panel"), F.max(~F.col("in_panel")).alias("other"))
     per_plan = per_value.groupBy(*group).agg(
         F.max("panel").alias("panel"), F.max("other").alias("other"), F.max(F.col("panel") & F.col("other")).alias("common"))
-    return per_plan.groupBy("dataset", "column_name", "year").agg(
+    counts = per_plan.groupBy("measure", "year").agg(
         F.count_if("common").alias("agree"), F.count_if(F.col("panel") & F.col("other") & ~F.col("common")).alias("conflict"),
         F.count_if(~F.col("other")).alias("only_panel"), F.count_if(~F.col("panel")).alias("only_other"))
+    named = [F.array(*[F.lit(pair[k]) for pair in compared])[F.col("measure")].alias(c) for k, c in enumerate(("dataset", "column_name"))]
+    return counts.select(*named, "year", "agree", "conflict", "only_panel", "only_other")
 
 
 def funded_ratio_yoy_change(current_finance: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Wide tables: keys are read without typing the rest, and whole rows are compared by hashes. All rows are made up."""
 
+from pyspark.sql import functions as F
 
 from ledgerlake.operators.contract import Contract
 from ledgerlake.operators.current import current_rows
+from ledgerlake.pensions.analytics import shared_measure_reconciliation
 from ledgerlake.plans.silver import build_silver
 
 
@@ -30,3 +32,20 @@ def test_copies_are_judged_on_whole_rows_though_few_columns_are_returned(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 5.0, 1)] * 2
     assert found.columns == ["plan", "value", "file_id"]
     assert current_rows(rows, files, ["plan"], ["value"], copies=True).count() == 3
+
+
+def test_panel_is_read_once_for_all_other_datasets(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        reads.add(1)
+        return x
+
+    panel = spark.createDataFrame([(1, 2020, 1.0, 2.0)], "equableid int, year int, ava double, arr double").withColumn(
+        "ava", F.udf(counted, "double")("ava"))
+    one = spark.createDataFrame([(1, 2020, 1.0)], "equableid int, year int, ava double")
+    two = spark.createDataFrame([(1, 2020, 5.0, 3.0), (2, 2020, 5.0, None)], "equableid int, year int, arr double, ava double")
+    found = shared_measure_reconciliation(panel, {"one": one, "two": two}, {"one": ["ava"], "two": ["ava", "arr"]})
+    assert sorted(map(tuple, found.collect())) == [
+        ("one", "ava", 2020, 1, 0, 0, 0), ("two", "arr", 2020, 0, 1, 0, 1), ("two", "ava", 2020, 0, 1, 0, 0)]
+    assert reads.value == 1

@@ -7,13 +7,15 @@ so a value repeated across a third of the table costs no more than any other.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import col
-from ledgerlake.operators.contract import inferred_type, inferred_type_tests, long_cells
+from ledgerlake.operators.contract import inferred_type, inferred_type_tests
+from ledgerlake.operators.dedupe import line_hashes
 
 PROFILE_SCHEMA = (
     "table_name string, column_name string, rows bigint, columns bigint, inferred_type string, "
@@ -21,23 +23,25 @@ PROFILE_SCHEMA = (
 )
 
 
-def column_stats(df: DataFrame, table_name: str) -> DataFrame:
+def column_stats(df: DataFrame, table_name: str, read: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row per column: table_name, column_name, rows, columns, inferred_type, nulls.
 
     One pass: the table is read in long form (column, value) and aggregated per column; every row gives
     each column one cell, so a column's cell count is the table's row count. A table without rows still
-    reports every column (with zero rows).
+    reports every column (with zero rows). ``read`` is applied to each cell first, by one expression for all columns.
     """
     cols = df.columns
     if not cols:
         return df.sparkSession.createDataFrame([], PROFILE_SCHEMA)
-    cells = long_cells(df, [(c, col(c)) for c in cols])
+    cells = df.select(F.posexplode(F.array(*map(col, cols))).alias("place", "value"))
+    if read is not None:
+        cells = cells.select("place", read(F.col("value")).alias("value"))
     a, n, b = inferred_type_tests("value")
-    per_column = cells.groupBy("column_name").agg(
+    per_column = cells.groupBy("place").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"),
         a.alias("a"), n.alias("n"), b.alias("b"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(per_column, "column_name", "left").select(
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "place int, column_name string")
+    return names.join(per_column, "place", "left").select(
         F.lit(table_name).alias("table_name"),
         "column_name",
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
@@ -74,19 +78,20 @@ def profile_empty_columns(df: DataFrame, table_name: str) -> DataFrame:
     return stats.where(F.col("nulls") == F.col("rows")).select("table_name", "column_name")
 
 
-def duplicate_row_count(df: DataFrame) -> DataFrame:
+def duplicate_row_count(df: DataFrame, read: Callable[[Column], Column] | None = None) -> DataFrame:
     """One row: surplus copies of whole rows (three equal rows count 2; nulls equal nulls).
 
-    Grouping by every column aggregates partially before the shuffle, so heavy repetition shrinks early.
+    Hashes stand for whole rows. Grouping by them aggregates partially before the shuffle, so heavy repetition shrinks
+    early. ``read`` is applied to each value first.
     """
-    counts = df.groupBy(*[col(c) for c in df.columns]).count()
+    counts = df.select(*line_hashes(df, read=read)).groupBy("hash 1", "hash 2").count()
     return counts.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
-def profile_table(df: DataFrame, table_name: str) -> DataFrame:
+def profile_table(df: DataFrame, table_name: str, read: Callable[[Column], Column] | None = None) -> DataFrame:
     """The full report for one table: shape, type, null percent, emptiness and duplicate count per column."""
-    stats = column_stats(df, table_name)
-    dups = duplicate_row_count(df)
+    stats = column_stats(df, table_name, read)
+    dups = duplicate_row_count(df, read)
     return stats.crossJoin(dups).select(
         "table_name",
         "column_name",

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.functions.text import csv_missing_to_null
 from ledgerlake.operators.contract import csv_scan
 from ledgerlake.operators.profiling import (
     duplicate_row_count, profile_empty_columns, profile_null_pct, profile_shape, profile_table, profile_types,
@@ -55,7 +56,7 @@ def empty_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """The combined report: one row per table and column."""
-    return union_all([profile_table(as_read(df), name) for name, df in tables.items()])
+    return union_all([profile_table(df.drop("file_id"), name, csv_missing_to_null) for name, df in tables.items()])
 
 
 def run_profile(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.text import csv_missing_to_null
 from ledgerlake.operators.contract import Contract
 from ledgerlake.operators.current import current_rows
+from ledgerlake.operators.profiling import column_stats, duplicate_row_count
 from ledgerlake.pensions.analytics import shared_measure_reconciliation
 from ledgerlake.plans.silver import build_silver
 
@@ -34,6 +36,15 @@ def test_copies_are_judged_on_whole_rows_though_few_columns_are_returned(spark):
     assert current_rows(rows, files, ["plan"], ["value"], copies=True).count() == 3
 
 
+def test_profile_of_cells_as_read(spark):
+    rows = spark.createDataFrame([("1", "NA"), ("1", None), ("NA", "1"), (None, "1"), ("2", "1")], "a string, b string")
+    duplicates = duplicate_row_count(rows, csv_missing_to_null)
+    assert duplicates.first()[0] == 2
+    assert "groupBy" not in plan(duplicates) and "Aggregate [hash 1" in plan(duplicates)
+    found = {r["column_name"]: (r["rows"], r["nulls"], r["inferred_type"]) for r in column_stats(rows, "t", csv_missing_to_null).collect()}
+    assert found == {"a": (5, 2, "double"), "b": (5, 2, "double")}
+
+
 def test_panel_is_read_once_for_all_other_datasets(spark):
     reads = spark.sparkContext.accumulator(0)
 

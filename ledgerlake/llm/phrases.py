@@ -4,12 +4,15 @@ Every part of a frequent phrase is at least as frequent, so phrases are found fr
 
 1. Words become 63-bit numbers, a salted hash of language and word. The number of each distinct word is checked against
    all others, and the salt changed if two share one, so numbers stand for words exactly. The numbered texts are stored.
-2. Candidates of ``k`` words are those in the texts whose first and last ``k - 1`` words are frequent. Frequent phrases
-   are known by marks in a bitmap of fixed size; a mark set by chance only adds a candidate. Most phrases with frequent
-   parts are rare all the same, so the hash of a candidate has to occur often enough as well.
-3. Candidates are counted exactly. Blocks of bounded size become double-array tries, which are broadcast one after
-   another. All places of a text advance through a trie together, one word at a time; a bincount of the states that
-   they end in counts the phrases, and the counts of all tasks are added up.
+2. Phrases of ``k`` words are counted by their hash where their first and last ``k - 1`` words are frequent. Frequent
+   phrases are known by marks in a bitmap of fixed size; a mark set by chance only adds a hash to count.
+3. The words of each frequent hash are listed by one part of the texts that holds it, not by all of them: most parts hold
+   most frequent phrases, so lists of every part would grow with the number of parts times that of phrases.
+4. The listed phrases are counted again, by their words. Blocks of bounded size become double-array tries, which are
+   broadcast one after another. All places of a text advance through a trie together, one word at a time. A phrase never
+   occurs more often than its hash. So if all phrases together occur as often as all hashes, every single count is exact,
+   and one number from each task is enough to know it. Otherwise two phrases share a hash, and all starts anew with
+   another salt.
 
 A phrase scores by its weakest cut in two: how often it occurs against how often its parts would meet by chance.
 Phrases that occur only inside one longer candidate are left out.
@@ -20,11 +23,12 @@ from __future__ import annotations
 from collections import Counter
 from functools import reduce
 from hashlib import blake2b
-from itertools import count
+from itertools import count, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.batches import raw, slices
@@ -43,6 +47,7 @@ BATCH_ROWS = 1 << 16
 TOP_GROUPS = 64
 HELD_HASHES = 1 << 21
 HELD_PHRASES = 1 << 18
+TURN_BITS = 10
 
 # Ends of pieces, which no phrase crosses; as a byte that UTF-8 never has.
 _END = b"\xff"
@@ -54,6 +59,7 @@ def numbered_texts(docs: DataFrame, salt: int) -> DataFrame:
     """Texts of each slice as ``codes`` with a 0 after each piece, by language, and the distinct ``words`` of each slice.
 
     Codes come in rows of about ``CHUNK_CODES``, cut between pieces, so that tasks never have to hold many at once.
+    ``part`` numbers the parts of the texts that are stored together.
     """
 
     def number(batches):
@@ -80,7 +86,8 @@ def numbered_texts(docs: DataFrame, salt: int) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array([0] + [len(held)] * len(chunks), pa.int32()), held)], names=["lang", "codes", "words"])
 
     rows = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    return rows.mapInArrow(number, "lang string, codes binary, words array<struct<word:binary,code:bigint,n:bigint>>")
+    numbered = rows.mapInArrow(number, "lang string, codes binary, words array<struct<word:binary,code:bigint,n:bigint>>")
+    return numbered.withColumn("part", F.spark_partition_id())
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -88,6 +95,16 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(63 - MARK_BITS)).astype(np.int64)
 
 
+def _turns(hashes: np.ndarray, part: int) -> np.ndarray:
+    """Turn of a part to list each phrase. The first of those that hold it lists it; hashes differ in who comes first."""
+    return (hashes >> np.uint64(63 - TURN_BITS)).astype(np.int64) ^ int(part)
+
+
+def _turn_slots(hashes, turns):
+    """Place of a phrase and a turn in a bitmap; takes arrays or columns. Independent of the phrase's own place."""
+    return (hashes % (1 << MARK_BITS) + turns * 40_503) % (1 << MARK_BITS)
+
+
 def _longer(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """Hashes (63 bits) of phrases that go on by one word."""
     mixed = (hashes ^ (hashes >> np.uint64(29))) * _ODD + codes.astype(np.uint64)
@@ -113,27 +130,26 @@ class Marks:
         bits[found.column("at").to_numpy()] = found.column("bits").to_numpy()
         self.bits = bits.view(np.uint8)
 
-    def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
-        slots = _slots(hashes)
+    def __getitem__(self, slots: np.ndarray) -> np.ndarray:
         return (self.bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def _all_codes(batches):
-    """Codes of up to ``BATCH_CHUNKS`` rows at a time, which lie one after another in the batch."""
+    """Part and codes of up to ``BATCH_CHUNKS`` rows of one part at a time, which lie one after another in the batch."""
     for batch in batches:
-        column = batch.column("codes")
+        column, parts = batch.column("codes"), batch.column("part").to_numpy()
         _, bounds, data = column.buffers()
         bounds = np.frombuffer(bounds, np.int32)[column.offset:column.offset + len(column) + 1] // 8
-        for at in range(0, len(column), BATCH_CHUNKS):
-            first, last = bounds[at], bounds[min(at + BATCH_CHUNKS, len(column))]
-            yield np.frombuffer(data, np.int64, last - first, 8 * first)
+        cuts = np.union1d(np.arange(0, len(column), BATCH_CHUNKS), np.flatnonzero(np.diff(parts)) + 1).astype(np.int64)
+        for at, end in pairwise([*cuts.tolist(), len(column)]):
+            yield parts[at], np.frombuffer(data, np.int64, bounds[end] - bounds[at], 8 * bounds[at])
 
 
 def _phrases_at(codes: np.ndarray, size: int, frequent: Marks) -> tuple[np.ndarray, np.ndarray]:
     """Where phrases of ``size`` words begin whose first and last ``size - 1`` words are marked, and their hashes."""
     if len(codes) < size:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    good = frequent[phrase_hashes(codes, size - 1)]
+    good = frequent[_slots(phrase_hashes(codes, size - 1))]
     at = np.flatnonzero(good[:-1] & good[1:])
     for k in range(size):
         at = at[codes[at + k] > 0]
@@ -152,37 +168,40 @@ def _totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
-def busy_phrases(texts: DataFrame, size: int, frequent: Marks, least: int) -> Marks:
-    """Marks of phrases with frequent parts whose hash, all its phrases taken together, occurs often enough.
+def busy_phrases(texts: DataFrame, size: int, frequent: Marks, least: int) -> DataFrame:
+    """Each ``hash`` of phrases with frequent parts that occurs often enough, how often (``n``), and the first ``turn`` to list it.
 
     A task adds up the counts of its batches before it gives them away, and holds about ``HELD_HASHES`` at most.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def rows(hashes, n):
+    def rows(part, hashes, n):
         for at in range(0, len(hashes), BATCH_ROWS):
+            some = hashes[at:at + BATCH_ROWS]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[at:at + BATCH_ROWS].astype(np.int64)), pa.array(n[at:at + BATCH_ROWS])], names=["hash", "n"])
+                [pa.array(some.astype(np.int64)), pa.array(n[at:at + BATCH_ROWS]), pa.array(_turns(some, part))], names=["hash", "n", "turn"])
 
     def tally(batches):
-        keys, counts = [], []
-        for codes in _all_codes(batches):
-            found, n = np.unique(_phrases_at(codes, size, shared.value)[1], return_counts=True)
-            keys.append(found)
-            counts.append(n)
-            if sum(map(len, keys)) > HELD_HASHES:
-                found, n = _totals(keys, counts)
-                keys, counts = [found], [n]
-                if 2 * len(found) > HELD_HASHES:
-                    yield from rows(found, n)
-                    keys, counts = [], []
-        if keys:
-            yield from rows(*_totals(keys, counts))
-
-    sums = texts.select("codes").mapInArrow(tally, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    marks = Marks(sums.filter(F.col("n") >= least).select(F.shiftright("hash", 63 - MARK_BITS).alias("slot")))
+        for part, batch in groupby(_all_codes(batches), itemgetter(0)):
+            keys, counts = [], []
+            for _, codes in batch:
+                found, n = np.unique(_phrases_at(codes, size, shared.value)[1], return_counts=True)
+                keys.append(found)
+                counts.append(n)
+                if sum(map(len, keys)) > HELD_HASHES:
+                    found, n = _totals(keys, counts)
+                    keys, counts = [found], [n]
+                    if 2 * len(found) > HELD_HASHES:
+                        yield from rows(part, found, n)
+                        keys, counts = [], []
+            if keys:
+                yield from rows(part, *_totals(keys, counts))
+
+    sums = texts.select("part", "codes").mapInArrow(tally, "hash bigint, n bigint, turn bigint").groupBy("hash").agg(
+        F.sum("n").alias("n"), F.min("turn").alias("turn"))
+    busy = stage(sums.filter(F.col("n") >= least), "busy_phrases")
     shared.destroy()
-    return marks
+    return busy
 
 
 class SeenPhrases:
@@ -210,22 +229,36 @@ class SeenPhrases:
         return phrases, hashes
 
 
-def candidates(texts: DataFrame, size: int, frequent: Marks, busy: Marks) -> DataFrame:
-    """Distinct phrases of ``size`` words, as stored ``phrase`` codes with their ``slot``, that are busy and have frequent parts."""
-    shared = texts.sparkSession.sparkContext.broadcast((frequent, busy))
+def _slot(hashes: str) -> Column:
+    """``_slots`` of a column."""
+    return F.shiftright(hashes, 63 - MARK_BITS).alias("slot")
 
-    def find(batches):
-        parts, whole = shared.value
-        seen = SeenPhrases(size)
-        for codes in _all_codes(batches):
-            at, hashes = _phrases_at(codes, size, parts)
-            marked = whole[hashes]
-            phrases, hashes = seen.new(codes, at[marked], hashes[marked])
-            yield pa.RecordBatch.from_arrays(
-                [pa.FixedSizeListArray.from_arrays(pa.array(phrases.ravel()), size).cast(pa.list_(pa.int64())),
-                 pa.array(_slots(hashes))], names=["phrase", "slot"])
 
-    found = stage(texts.select("codes").mapInArrow(find, "phrase array<bigint>, slot bigint").distinct(), "candidates")
+def marks_of_busy(busy: DataFrame) -> tuple[Marks, Marks]:
+    """Marks of busy hashes, and of each with the turn that lists it."""
+    return Marks(busy.select(_slot("hash"))), Marks(busy.select(_turn_slots(F.col("hash"), F.col("turn")).alias("slot")))
+
+
+def own_phrases(batches, size: int, frequent: Marks, busy: Marks, turns: Marks):
+    """``phrase`` codes and ``hash`` of the busy phrases that are for the part of these batches to list."""
+    seen = SeenPhrases(size)
+    for part, codes in _all_codes(batches):
+        at, hashes = _phrases_at(codes, size, frequent)
+        marked = busy[_slots(hashes)]
+        at, hashes = at[marked], hashes[marked]
+        own = turns[_turn_slots(hashes.astype(np.int64), _turns(hashes, part))]
+        phrases, hashes = seen.new(codes, at[own], hashes[own])
+        yield pa.RecordBatch.from_arrays(
+            [pa.FixedSizeListArray.from_arrays(pa.array(phrases.ravel()), size).cast(pa.list_(pa.int64())),
+             pa.array(hashes.astype(np.int64))], names=["phrase", "hash"])
+
+
+def listed_phrases(texts: DataFrame, size: int, frequent: Marks, busy: DataFrame) -> DataFrame:
+    """The ``phrase`` codes of each ``busy`` hash, stored with ``hash`` and ``n``."""
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, *marks_of_busy(busy)))
+    found = texts.select("part", "codes").mapInArrow(
+        lambda batches: own_phrases(batches, size, *shared.value), "phrase array<bigint>, hash bigint")
+    found = stage(found.join(busy.select("hash", "n"), "hash").distinct(), "listed_phrases")
     shared.destroy()
     return found
 
@@ -303,10 +336,10 @@ class DoubleArrayTrie:
         return np.bincount(state, minlength=len(self.check))[self.leaves]
 
 
-def count_phrases(texts: DataFrame, wanted: DataFrame, block_phrases: int = BLOCK_PHRASES) -> DataFrame:
-    """``phrase`` and its exact number of occurrences ``f``, for those of the stored ``wanted`` phrases that occur."""
+def count_phrases(texts: DataFrame, wanted: DataFrame, block_phrases: int = BLOCK_PHRASES) -> int:
+    """How often the stored ``wanted`` phrases, all of one length, occur in all; compared by their words."""
     blocks = 1 + wanted.count() // block_phrases
-    counted = []
+    occurrences = 0
     for block in range(blocks):
         held = wanted.filter(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block).select("phrase").toArrow().column("phrase")
         if not len(held):
@@ -315,21 +348,29 @@ def count_phrases(texts: DataFrame, wanted: DataFrame, block_phrases: int = BLOC
         trie = texts.sparkSession.sparkContext.broadcast(DoubleArrayTrie(phrases))
 
         def tally(batches, trie=trie):
-            total = np.zeros(len(trie.value.phrases), np.int64)
-            for codes in _all_codes(batches):
-                total += trie.value.count(codes)
-            found = np.flatnonzero(total)
-            size = trie.value.phrases.shape[1]
-            for at in range(0, len(found), BATCH_ROWS):
-                some = found[at:at + BATCH_ROWS]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.FixedSizeListArray.from_arrays(pa.array(trie.value.phrases[some].ravel()), size).cast(pa.list_(pa.int64())),
-                     pa.array(total[some])], names=["phrase", "n"])
+            total = sum(int(trie.value.count(codes).sum()) for _, codes in _all_codes(batches))
+            yield pa.RecordBatch.from_arrays([pa.array([total])], names=["n"])
 
-        counted.append(stage(texts.select("codes").mapInArrow(tally, "phrase array<bigint>, n bigint").groupBy("phrase").agg(
-            F.sum("n").alias("f")), "phrase_counts"))
+        occurrences += texts.select("part", "codes").mapInArrow(tally, "n bigint").agg(F.sum("n")).first()[0]
         trie.destroy()
-    return reduce(DataFrame.union, counted) if counted else texts.sparkSession.createDataFrame([], "phrase array<bigint>, f bigint")
+    return occurrences
+
+
+def longer_phrases(texts: DataFrame, single: DataFrame, least: int, longest: int, block_phrases: int) -> list[DataFrame] | None:
+    """Frequent phrases (``phrase, f``) of each length from two words on, or None if two phrases share a hash."""
+    found = []
+    frequent = Marks(single.select(_slot("code")))
+    for size in range(2, longest + 1):
+        busy = busy_phrases(texts, size, frequent, least)
+        hashes, occurrences = busy.agg(F.count("*"), F.sum("n")).first()
+        if not hashes:
+            break
+        listed = listed_phrases(texts, size, frequent, busy)
+        if listed.count() != hashes or count_phrases(texts, listed, block_phrases) != occurrences:
+            return None
+        found.append(listed.select("phrase", F.col("n").alias("f")))
+        frequent = Marks(listed.select(_slot("hash")))
+    return found
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST,
@@ -338,19 +379,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, longest: int = L
     for salt in count():
         texts = stage(numbered_texts(docs, salt), "numbered_texts")
         words = stage(texts.select("lang", F.inline("words")).groupBy("lang", "word", "code").agg(F.sum("n").alias("f")), "words")
-        if not words.groupBy("code").count().filter("count > 1").take(1):
-            break
-    single = words.filter(F.col("f") >= least)
-    found = [single.select(F.array("code").alias("phrase"), "f")]
-    frequent = Marks(single.select(F.shiftright("code", 63 - MARK_BITS).alias("slot")))
-    for size in range(2, longest + 1):
-        wanted = candidates(texts, size, frequent, busy_phrases(texts, size, frequent, least))
-        enough = stage(count_phrases(texts, wanted, block_phrases).filter(F.col("f") >= least).join(wanted, "phrase"), "frequent_phrases")
-        if not enough.take(1):
-            break
-        found.append(enough.select("phrase", "f"))
-        frequent = Marks(enough)
-    return words, reduce(DataFrame.union, found)
+        if words.groupBy("code").count().filter("count > 1").take(1):
+            continue
+        single = words.filter(F.col("f") >= least)
+        found = longer_phrases(texts, single, least, longest, block_phrases)
+        if found is not None:
+            return words, reduce(DataFrame.union, found, single.select(F.array("code").alias("phrase"), "f"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, longest: int = LONGEST, top: int = TOP,

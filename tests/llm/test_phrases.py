@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import phrases
+from ledgerlake.session import stage
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -79,3 +81,39 @@ def test_phrases_are_listed_once_and_told_apart_by_their_words():
     assert listed([0, 1, 6], [9, 9, 9]) == [[6, 7]]
     assert listed([3, 4], [9, 2]) == [[6, 8]]
     assert listed([0, 4], [9, 2]) == []
+
+
+def test_each_phrase_is_listed_by_one_part(spark):
+    pick = random.Random(5)
+    words = [f"w{k}" for k in range(12)]
+    rows = [("en", " ".join(pick.choice(words) for _ in range(400))) for _ in range(64)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 8), "lang string, text string")
+    texts = stage(phrases.numbered_texts(docs, 0))
+    single = texts.select(F.inline("words")).select("code").distinct()
+    frequent = phrases.Marks(single.select(phrases._slot("code")))
+    busy = phrases.busy_phrases(texts, 2, frequent, 20)
+    listed = []
+    for part in range(8):
+        batches = texts.filter(F.col("part") == part).select("part", "codes").toArrow().to_batches()
+        listed.append(sum(map(len, phrases.own_phrases(batches, 2, frequent, *phrases.marks_of_busy(busy)))))
+    # Every part holds every pair of words.
+    assert sum(listed) == busy.count() == 144
+    assert max(listed) < 72
+
+
+@pytest.mark.parametrize("together", [True, False])
+def test_phrases_that_share_a_hash_are_noticed(spark, together):
+    a, b, c = 11 << 50, 5 << 40, 12 << 50
+    mixed = lambda x: (x ^ x >> 29) * int(phrases._ODD)
+    d = (b + mixed(a) - mixed(c)) % (1 << 64)
+    while d >> 63 or not d:
+        c += 1 << 45
+        d = (b + mixed(a) - mixed(c)) % (1 << 64)
+    pairs = np.array([[a, b], [c, d]])
+    assert len({int(phrases.phrase_hashes(pair, 2)[0]) for pair in pairs}) == 1
+    chunks = [np.tile(np.append(pair, 0), 6).tobytes() for pair in pairs]
+    rows = [(0, chunks[0] + chunks[1])] if together else [(0, chunks[0]), (1, chunks[1])]
+    single = spark.createDataFrame([(x,) for x in (a, b, c, d)], "code long")
+    found = lambda rows: phrases.longer_phrases(spark.createDataFrame(rows, "part int, codes binary"), single, 5, 5, 1000)
+    assert found(rows) is None
+    assert [tuple(r) for r in found([(0, chunks[0])])[0].collect()] == [([a, b], 6)]

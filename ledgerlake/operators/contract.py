@@ -19,9 +19,10 @@ aggregation and returns one row, whatever the size of the table.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import coerce_timestamp, read_timestamp, truncate_to_millis
@@ -81,13 +82,26 @@ def csv_scan(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*exprs)
 
 
-def inferred_type_tests(c: str) -> tuple[Column, Column, Column]:
-    """Aggregates telling whether a text column reads as bigint, double or boolean under CSV inference."""
+def text_type(c: str) -> Column:
+    """Type that a single text reads as under CSV inference: bigint, double, boolean or string; null if it is missing."""
     v = col(c)
-    all_int = F.bool_and(v.isNotNull() & v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull())
-    all_num = F.bool_and(v.isNull() | v.rlike(NUMBER_PATTERN))
-    all_bool = F.bool_and(v.isNull() | v.isin(*BOOLEAN_TEXT))
-    return all_int, all_num, all_bool
+    return (
+        F.when(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull(), "bigint")
+        .when(v.rlike(NUMBER_PATTERN), "double")
+        .when(v.isin(*BOOLEAN_TEXT), "boolean")
+        .when(v.isNotNull(), "string")
+    )
+
+
+def inferred_type_tests(c: str) -> tuple[Column, Column, Column]:
+    """Aggregates telling whether a text column reads as bigint, double or boolean, from the :func:`text_type` of its cells."""
+    t = col(c)
+    return F.bool_and(t.eqNullSafe("bigint")), F.bool_and(t.isNull() | t.isin("bigint", "double")), F.bool_and(t.isNull() | (t == "boolean"))
+
+
+def count_misfits(value: str, type_name: str) -> Column:
+    """Number of texts that are numbers but not whole 64-bit integers; those known to be integers aren't parsed again."""
+    return F.count_if((col(type_name) != "bigint") & ~fits_bigint(value))
 
 
 def inferred_type(all_int: Column, all_num: Column, all_bool: Column) -> Column:
@@ -174,9 +188,12 @@ def first_tokens(tokens: DataFrame, limit: int) -> DataFrame:
             .withColumn("n", F.row_number().over(w)).where(F.col("n") <= limit).drop("n"))
 
 
-def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resolution:
+def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0, stats: Mapping[str, Row] | None = None) -> Resolution:
     """Run the one job that settles int widths and the inferred types of unlisted columns.
 
+    ``stats`` holds ``misfits`` and ``inferred_type`` of columns whose text has been read before, as
+    :func:`~ledgerlake.operators.profiling.column_stats` gives them; only other columns are read for this.
+
     With ``flag_tokens > 0`` a second job also finds, per boolean-kind column, the smallest
     ``flag_tokens`` unknown flag spellings and their counts (in :attr:`Resolution.unknown_flags`). Flags read
     the raw text here; a column that is also int-kind is judged after its int pass, by the caller.
@@ -187,33 +204,20 @@ def resolve(df: DataFrame, contract: Contract, flag_tokens: int = 0) -> Resoluti
     unlisted = [c for c, t in df.dtypes if t == "string" and c not in listed]
     flag_cols = [c for c in contract.of_kind("boolean") if c in present and "int" not in contract.kinds_of(c)] \
         if flag_tokens else []
-    if not int_cols and not unlisted and not flag_cols:
-        return Resolution({}, {})
-    entries = [(f"i:{c}", _stage_text(c, contract.kinds_of(c), "int")) for c in int_cols]
-    entries += [(f"u:{c}", col(c)) for c in unlisted]
-    entries += [(f"b:{c}", col(c)) for c in flag_cols]
-    cells = long_cells(df, entries)
-    is_flag = F.col("column_name").startswith("b:")
-    token = F.when(is_flag & is_unknown_flag("value"), flag_token("value"))
-    all_int, all_num, all_bool = inferred_type_tests("value")
-    tests = cells.where(~is_flag).groupBy("column_name").agg(
-        F.count_if(~fits_bigint("value")).alias("misfits"),
-        all_int.alias("all_int"), all_num.alias("all_num"), all_bool.alias("all_bool"))
-    found = {r["column_name"]: r for r in tests.collect()} if int_cols or unlisted else {}
-    rows = first_tokens(cells.where(is_flag & token.isNotNull()).select("column_name", token.alias("token")),
-                        flag_tokens).collect() if flag_cols else []
-    int_types = {}
-    for c in int_cols:
-        r = found.get(f"i:{c}")
-        int_types[c] = "bigint" if r is None or r["misfits"] == 0 else "double"
-    inferred = {}
-    for c in unlisted:
-        r = found.get(f"u:{c}")
-        if r is None:
-            inferred[c] = "string"
-        else:
-            inferred[c] = "bigint" if r["all_int"] else "double" if r["all_num"] else "boolean" if r["all_bool"] else "string"
-    unknown = sorted((r["column_name"][2:], r["token"], r["occurrences"]) for r in rows)
+    # An int column that is float-kind as well is judged by the text its float pass leaves, which no stats describe.
+    found = {c: r for c, r in (stats or {}).items() if contract.kinds_of(c)[:1] != ("float",)}
+    if entries := [(c, _stage_text(c, contract.kinds_of(c), "int")) for c in [*int_cols, *unlisted] if c not in found]:
+        tests = long_cells(df, entries).withColumn("type", text_type("value")).groupBy("column_name").agg(
+            count_misfits("value", "type").alias("misfits"), inferred_type(*inferred_type_tests("type")).alias("inferred_type"))
+        found |= {r["column_name"]: r for r in tests.collect()}
+    rows = []
+    if flag_cols:
+        cells = long_cells(df, [(c, col(c)) for c in flag_cols]).where(is_unknown_flag("value"))
+        rows = first_tokens(cells.select("column_name", flag_token("value").alias("token")), flag_tokens).collect()
+    # A table without rows gives no tests.
+    int_types = {c: "bigint" if c not in found or found[c]["misfits"] == 0 else "double" for c in int_cols}
+    inferred = {c: found[c]["inferred_type"] if c in found else "string" for c in unlisted}
+    unknown = sorted((r["column_name"], r["token"], r["occurrences"]) for r in rows)
     for c in (c for c, t in int_types.items() if t == "double"):
         log.warning("%s: column %r holds values that are not whole 64-bit integers; kept as double",
                     contract.dataset, c)

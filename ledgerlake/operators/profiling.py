@@ -7,24 +7,27 @@ so a value repeated across a third of the table costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import col
-from ledgerlake.operators.contract import inferred_type, inferred_type_tests
+from ledgerlake.operators.contract import count_misfits, inferred_type, inferred_type_tests, text_type
 from ledgerlake.operators.dedupe import line_hashes
 
 PROFILE_SCHEMA = (
     "table_name string, column_name string, rows bigint, columns bigint, inferred_type string, "
-    "nulls bigint"
+    "nulls bigint, misfits bigint"
 )
 
 
-def column_stats(df: DataFrame, table_name: str, read: Callable[[Column], Column] | None = None) -> DataFrame:
-    """One row per column: table_name, column_name, rows, columns, inferred_type, nulls.
+def column_stats(df: DataFrame, table_name: str, read: Callable[[Column], Column] | None = None,
+                 int_columns: Collection[str] = ()) -> DataFrame:
+    """One row per column: table_name, column_name, rows, columns, inferred_type, nulls, misfits.
+
+    ``misfits`` are the numbers of an ``int_columns`` column that are not whole 64-bit integers; it is 0 for other columns.
 
     One pass: the table is read in long form (column, value) and aggregated per column; every row gives
     each column one cell, so a column's cell count is the table's row count. A table without rows still
@@ -36,10 +39,12 @@ def column_stats(df: DataFrame, table_name: str, read: Callable[[Column], Column
     cells = df.select(F.posexplode(F.array(*map(col, cols))).alias("place", "value"))
     if read is not None:
         cells = cells.select("place", read(F.col("value")).alias("value"))
-    a, n, b = inferred_type_tests("value")
+    a, n, b = inferred_type_tests("type")
+    is_int = F.col("place").isin([k for k, c in enumerate(cols) if c in int_columns])
+    cells = cells.select("place", F.when(is_int, F.col("value")).alias("number"), text_type("value").alias("type"))
     per_column = cells.groupBy("place").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("value").isNull()).alias("nulls"),
-        a.alias("a"), n.alias("n"), b.alias("b"))
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("type").isNull()).alias("nulls"),
+        a.alias("a"), n.alias("n"), b.alias("b"), count_misfits("number", "type").alias("misfits"))
     names = df.sparkSession.createDataFrame(list(enumerate(cols)), "place int, column_name string")
     return names.join(per_column, "place", "left").select(
         F.lit(table_name).alias("table_name"),
@@ -48,6 +53,7 @@ def column_stats(df: DataFrame, table_name: str, read: Callable[[Column], Column
         F.lit(len(cols)).cast("bigint").alias("columns"),
         inferred_type(F.col("a"), F.col("n"), F.col("b")).alias("inferred_type"),
         F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.col("misfits"), F.lit(0)).cast("bigint").alias("misfits"),
     )
 
 
@@ -88,9 +94,13 @@ def duplicate_row_count(df: DataFrame, read: Callable[[Column], Column] | None =
     return counts.agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
-def profile_table(df: DataFrame, table_name: str, read: Callable[[Column], Column] | None = None) -> DataFrame:
-    """The full report for one table: shape, type, null percent, emptiness and duplicate count per column."""
-    stats = column_stats(df, table_name, read)
+def profile_table(df: DataFrame, table_name: str, read: Callable[[Column], Column] | None = None,
+                  stats: DataFrame | None = None) -> DataFrame:
+    """The full report for one table: shape, type, null percent, emptiness and duplicate count per column.
+
+    ``stats`` are the stored :func:`column_stats` of several tables, this one among them.
+    """
+    stats = column_stats(df, table_name, read) if stats is None else stats.where(F.col("table_name") == table_name)
     dups = duplicate_row_count(df, read)
     return stats.crossJoin(dups).select(
         "table_name",

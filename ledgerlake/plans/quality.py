@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlake.functions.text import csv_missing_to_null
 from ledgerlake.operators.contract import csv_scan
 from ledgerlake.operators.profiling import (
-    duplicate_row_count, profile_empty_columns, profile_null_pct, profile_shape, profile_table, profile_types,
+    column_stats, duplicate_row_count, profile_empty_columns, profile_null_pct, profile_shape, profile_table, profile_types,
     union_all,
 )
 from ledgerlake.pensions.datasets import BRONZE_TABLES, read_table
@@ -54,14 +54,23 @@ def empty_columns(spark: SparkSession, source_dir: str) -> DataFrame:
                       for t in ("finance_full_raw", "unfunded_liabilities_raw")])
 
 
-def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+def store_column_stats(spark: SparkSession, tables: dict[str, DataFrame], int_columns: dict[str, set[str]], warehouse: str) -> DataFrame:
+    """Column statistics of the given bronze tables, stored for the profile and for typing; ``int_columns`` are by table."""
+    stats = [column_stats(df.drop("file_id"), name, csv_missing_to_null, int_columns.get(name, ())) for name, df in tables.items()]
+    return spark.read.parquet(write_parquet(union_all(stats), f"{warehouse}/staging/column_stats"))
+
+
+def profile_tables(tables: dict[str, DataFrame], stats: DataFrame | None = None) -> DataFrame:
     """The combined report: one row per table and column."""
-    return union_all([profile_table(df.drop("file_id"), name, csv_missing_to_null) for name, df in tables.items()])
+    return union_all([profile_table(df.drop("file_id"), name, csv_missing_to_null, stats) for name, df in tables.items()])
+
 
+def run_profile(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str, stats: DataFrame | None = None) -> DataFrame:
+    """Profile the given bronze tables and store the report; findings never fail the run.
 
-def run_profile(spark: SparkSession, tables: dict[str, DataFrame], warehouse: str) -> DataFrame:
-    """Profile the given bronze tables and store the report; findings never fail the run."""
-    path = write_parquet(profile_tables(tables), f"{warehouse}/reports/bronze_profile")
+    With ``stats`` from :func:`store_column_stats`, the tables are only read for their duplicates.
+    """
+    path = write_parquet(profile_tables(tables, stats), f"{warehouse}/reports/bronze_profile")
     return spark.read.parquet(path)
 
 

@@ -8,14 +8,14 @@ converts nothing and rebuilds identical tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.contract import Contract
 from ledgerlake.operators.profiling import union_all
 from ledgerlake.pensions.datasets import DATASETS, load_contracts
 from ledgerlake.plans.landing import Landing, bronze_lines, listed_sheets, run_landing
-from ledgerlake.plans.quality import run_profile
+from ledgerlake.plans.quality import run_profile, store_column_stats
 from ledgerlake.plans.silver import build_silver, write_silver
 from ledgerlake.session import run_concurrently, warehouse_root
 
@@ -32,11 +32,18 @@ def run_refresh(spark: SparkSession, source_dir: str, warehouse: str) -> DataFra
         df = bronze[name]
         tables[ds.bronze_table] = df if ds.bronze_table not in tables else \
             tables[ds.bronze_table].unionByName(df, allowMissingColumns=True)
-    run_profile(spark, tables, warehouse)
-
     contracts = load_contracts(spark, source_dir)
+    contract = {name: contracts.get(name, Contract(name)) for name in DATASETS}
+    # A table that feeds one dataset has just that dataset's rows, so its column statistics settle the silver types as well.
+    alone = {ds.bronze_table: name for name, ds in DATASETS.items() if ds.sheet is None}
+    stats = store_column_stats(spark, tables, {t: set(contract[n].of_kind("int")) for t, n in alone.items()}, warehouse)
+    run_profile(spark, tables, warehouse, stats)
+
+    known: dict[str, dict[str, Row]] = {name: {} for name in DATASETS}
+    for r in stats.where(F.col("table_name").isin(*alone)).collect():
+        known[alone[r["table_name"]]][r["column_name"]] = r
     run_concurrently([
-        lambda name=name: write_silver(build_silver(bronze[name], contracts.get(name, Contract(name))), warehouse)
+        lambda name=name: write_silver(build_silver(bronze[name], contract[name], known[name]), warehouse)
         for name in DATASETS
     ])
     return union_all([

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.contract import (
@@ -50,10 +51,13 @@ class SilverBuild:
         return found.unionByName(unexpected_flag_tokens(staged, chained))
 
 
-def build_silver(bronze: DataFrame, contract: Contract) -> SilverBuild:
-    """CSV missing tokens to null, the contract applied, timestamps truncated to milliseconds."""
+def build_silver(bronze: DataFrame, contract: Contract, stats: Mapping[str, Row] | None = None) -> SilverBuild:
+    """CSV missing tokens to null, the contract applied, timestamps truncated to milliseconds.
+
+    ``stats`` are column statistics of just these rows, if there are any already (see :func:`resolve`).
+    """
     text = csv_scan(bronze)
-    resolution = resolve(text, contract, flag_tokens=10)
+    resolution = resolve(text, contract, flag_tokens=10, stats=stats)
     keys = DATASETS[contract.dataset].grain if contract.dataset in DATASETS else ()
     table = truncate_timestamps(apply_contract(text, contract, resolution, keys))
     return SilverBuild(contract.dataset, table, text, contract, resolution)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import csv_missing_to_null
-from ledgerlake.operators.contract import Contract
+from ledgerlake.operators.contract import Contract, resolve
 from ledgerlake.operators.current import current_rows
 from ledgerlake.operators.profiling import column_stats, duplicate_row_count
 from ledgerlake.pensions.analytics import shared_measure_reconciliation
@@ -60,3 +60,26 @@ def test_panel_is_read_once_for_all_other_datasets(spark):
     assert sorted(map(tuple, found.collect())) == [
         ("one", "ava", 2020, 1, 0, 0, 0), ("two", "arr", 2020, 0, 1, 0, 1), ("two", "ava", 2020, 0, 1, 0, 0)]
     assert reads.value == 1
+
+
+def test_column_statistics_settle_types_without_another_read(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        reads.add(1)
+        return x
+
+    lines = [("1", "2", "1.5", "7", None, "x", "True", "maybe"), (None, " 6.0", "3", "9223372036854775808", None, "1", None, "yes"),
+             ("NA", "some", "1e3", "2", "NA", None, "false", None), ("1", "2", "1.5", "7", None, "x", "True", "maybe")]
+    rows = spark.createDataFrame(lines, "whole string, spaced string, part string, wide string, empty string, words string, truth string, flag string")
+    rows = rows.withColumns({c: F.udf(counted)(c) for c in rows.columns})
+    contract = Contract("d", {"float": ("part",), "int": ("whole", "spaced", "part", "wide", "flag"), "boolean": ("flag",)})
+    for table in (rows, rows.where("false")):
+        read = table.select(*[csv_missing_to_null(c).alias(c) for c in table.columns])
+        found = column_stats(table, "t", csv_missing_to_null, contract.of_kind("int")).collect()
+        expected, before = resolve(read, contract, 10), reads.value
+        assert resolve(read.drop("part"), contract, 10, {r["column_name"]: r for r in found}).inferred == expected.inferred
+        assert reads.value == before > 0
+        assert resolve(read, contract, 10, {r["column_name"]: r for r in found}) == expected
+    expected = resolve(rows, contract)
+    assert expected.int_types == {"whole": "bigint", "spaced": "bigint", "part": "double", "wide": "double", "flag": "bigint"}

contract_conformance_report: clean each cell once, and plain numbers not at all

Symptom: The report used far more CPU time than reading and checking its cells takes.
Evidence: One stage took nearly all of it, 1904 CPU seconds a GB on 0.09 GB; its plan repeated the cleaning of a cell for every count and every coercion, and split each cell's text key by a pattern to find the column's kind.
Fix: Cells are numbered instead of labelled, cleaned in one step each, and those that are plain numbers in a column of numbers are settled by one pattern match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2919 -> 589 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 224 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 16192 -> 2534 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.20 -> 5.20 GB, longest task 269 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2898 -> 784 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 171 -> 64 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import coerce_timestamp, date_spelling
 from ledgerlake.functions.flags import coerce_flag, flag_token, is_unknown_flag
-from ledgerlake.functions.numbers import parse_number
+from ledgerlake.functions.numbers import BARE_NUMBER, parse_number
 from ledgerlake.functions.text import col, csv_missing_to_null, null_sentinels
-from ledgerlake.operators.contract import Contract, long_cells
+from ledgerlake.operators.contract import KINDS, Contract
 
 MAX_REPORTED_TOKENS = 10
 """Unknown flag tokens reported per column: the smallest ones in code-point order."""
@@ -45,19 +47,6 @@ CONFORMANCE_SCHEMA = ("dataset string, column_name string, kind string, cells bi
                       "missing_tokens bigint, rejected bigint")
 
 
-def _conformance_cells(df: DataFrame, contract: Contract) -> tuple[DataFrame | None, list[str]]:
-    entries = []
-    for kind in ("float", "int", "boolean", "date"):
-        for c in contract.of_kind(kind):
-            if c in df.columns:
-                entries.append((f"{contract.dataset}|{kind}|{c}", col(c)))
-    chained = [f"{contract.dataset}|boolean|{c}" for c in contract.of_kind("boolean")
-               if "int" in contract.kinds_of(c) and c in df.columns]
-    if not entries:
-        return None, chained
-    return long_cells(df, entries, label="key"), chained
-
-
 def coerces_to_null(cleaned: Column, kind: Column, after_int: Column) -> Column:
     """Whether the coercion of ``kind`` loses a cleaned value; ``after_int`` marks flags of a column that is int-kind as well."""
     d = parse_number(cleaned)
@@ -75,39 +64,38 @@ def conformance_counts(tables: list[tuple[DataFrame, Contract]]) -> DataFrame:
 
     Each ``DataFrame`` is raw bronze text. Rejected cells are non-missing text that the kind's coercion
     turns into null; a column declared both int and boolean is judged as a flag after its int pass. The
-    cells of every table are stacked in long form and counted by one aggregate.
+    cells of every table are stacked in long form and counted by one aggregate. Most cells are plain numbers
+    in columns of numbers; one pattern match settles those, and only the others are cleaned and coerced.
     """
-    parts, chained = [], []
+    declared, parts = [], []
     for df, contract in tables:
-        cells, chain = _conformance_cells(df, contract)
-        chained += chain
-        if cells is not None:
-            parts.append(cells)
+        found = [(contract.dataset, c, kind) for kind in KINDS for c in contract.of_kind(kind) if c in df.columns]
+        if found:
+            cells = df.select(F.posexplode(F.array(*[col(c) for _, c, _ in found])).alias("place", "value"))
+            parts.append(cells.withColumn("place", F.col("place") + len(declared)))
+            declared += [(*f, f[2] == "boolean" and "int" in contract.kinds_of(f[1])) for f in found]
     if not parts:
         return tables[0][0].sparkSession.createDataFrame([], CONFORMANCE_SCHEMA) if tables else None
-    # Columns of a table without rows have no cells, but they are reported too.
-    declared = [f"{t.dataset}|{kind}|{c}" for df, t in tables for kind in ("float", "int", "boolean", "date")
-                for c in t.of_kind(kind) if c in df.columns]
-    keys = parts[0].sparkSession.range(1).select(F.explode(F.array(*map(F.lit, declared))).alias("key"))
-    cells = parts[0]
-    for p in parts[1:]:
-        cells = cells.unionByName(p)
-    key = F.split("key", "[|]")
-    kind = key.getItem(1)
-    read = csv_missing_to_null("value")
-    cleaned = null_sentinels(read)
-    after_int = F.col("key").isin(*chained) if chained else F.lit(False)
-    coerced_null = coerces_to_null(cleaned, kind, after_int)
-    counts = cells.groupBy("key").agg(
+    kind, after_int = (F.array(*[F.lit(d[k]) for d in declared])[F.col("place")] for k in (2, 3))
+    is_number = kind.isin("float", "int") & F.col("value").rlike(BARE_NUMBER)
+    cells = (
+        reduce(DataFrame.unionByName, parts)
+        .withColumn("plain", F.coalesce(is_number, F.lit(False)))
+        .withColumn("read", F.when(~F.col("plain"), csv_missing_to_null("value")))
+        .withColumn("cleaned", null_sentinels("read"))
+    )
+    read, cleaned = F.col("read"), F.col("cleaned")
+    counts = cells.groupBy("place").agg(
         F.count(F.lit(1)).alias("cells"),
-        F.count_if(read.isNull()).alias("nulls"),
+        F.count_if(~F.col("plain") & read.isNull()).alias("nulls"),
         F.count_if(read.isNotNull() & cleaned.isNull()).alias("missing_tokens"),
-        F.count_if(cleaned.isNotNull() & coerced_null).alias("rejected"),
-    )
-    return keys.join(counts, "key", "left").na.fill(0).select(
-        key.getItem(0).alias("dataset"), key.getItem(2).alias("column_name"), key.getItem(1).alias("kind"),
-        "cells", "nulls", "missing_tokens", "rejected",
+        F.count_if(cleaned.isNotNull() & coerces_to_null(cleaned, kind, after_int)).alias("rejected"),
     )
+    # Columns of a table without rows have no cells, but they are reported too.
+    names = F.array(*[F.struct(F.lit(d).alias("dataset"), F.lit(c).alias("column_name"), F.lit(k).alias("kind")) for d, c, k, _ in declared])
+    keys = parts[0].sparkSession.range(1).select(F.posexplode(names).alias("place", "name")).select("place", "name.*")
+    return keys.join(counts, "place", "left").na.fill(0).select(
+        "dataset", "column_name", "kind", "cells", "nulls", "missing_tokens", "rejected")
 
 
 def date_format_mix(df: DataFrame, date_columns: list[str]) -> DataFrame:

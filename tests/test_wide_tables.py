@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import csv_missing_to_null
 from ledgerlake.operators.contract import Contract, resolve
 from ledgerlake.operators.current import current_rows
+from ledgerlake.operators.diagnostics import conformance_counts
 from ledgerlake.operators.profiling import column_stats, duplicate_row_count
 from ledgerlake.pensions.analytics import shared_measure_reconciliation
 from ledgerlake.plans.silver import build_silver
@@ -83,3 +84,16 @@ def test_column_statistics_settle_types_without_another_read(spark):
         assert resolve(read, contract, 10, {r["column_name"]: r for r in found}) == expected
     expected = resolve(rows, contract)
     assert expected.int_types == {"whole": "bigint", "spaced": "bigint", "part": "double", "wide": "double", "flag": "bigint"}
+
+
+def test_each_cell_is_read_and_cleaned_once_for_its_conformance(spark):
+    cells = ["1.5", " 7 ", "7\n", "NA", "", None, "-", " n/r", "$5", "inf", "Yes", "0", "2", "3/4/2020", "2020-02-30"]
+    rows = spark.createDataFrame([(c,) * 5 for c in cells], "x string, n string, b string, both string, t string")
+    contract = Contract("d", {"float": ("x",), "int": ("n", "both"), "boolean": ("b", "both"), "date": ("t", "absent")})
+    found = conformance_counts([(rows, contract), (rows.where("false").select("n"), Contract("empty", {"int": ("n",)}))])
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found.collect()} == {
+        ("d", "x", "float"): (15, 3, 2, 4), ("d", "n", "int"): (15, 3, 2, 4), ("d", "both", "int"): (15, 3, 2, 4),
+        ("d", "b", "boolean"): (15, 3, 2, 8), ("d", "both", "boolean"): (15, 3, 2, 9), ("d", "t", "date"): (15, 3, 2, 9),
+        ("empty", "n", "int"): (0, 0, 0, 0)}
+    # The plan holds the missing tokens of CSV files once for each table, not for each count and coercion.
+    assert plan(found).count("#N/A N/A") == 2
